@@ -14,6 +14,14 @@ Subpackages:
 - ``streaming``: Structured Streaming versions of the load and the running totals.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run on executors (workbook and CSV decoding, key folding) are
+# shipped by value, so workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 from parlake.session import build_session, checkpoint_root
 from parlake.model import Tables
 
