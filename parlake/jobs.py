@@ -219,3 +219,182 @@ def key_collisions_ci(spark, folder):
 def audit_warehouse(spark, folder):
     t = _t(spark, folder)
     return reports.audit_warehouse(t.borrower_table, t.loan_table, t.payment_schedule, t.loan_payment)
+
+
+# Landing batch: sources, binding, conforming ------------------------------------------
+
+from parlake.functions.conform import MODES
+from parlake.operators import load as loading
+from parlake.operators import sinks, validate
+from parlake.operators.bind import bind_by_name as _bind_by_name
+from parlake.operators.bind import bind_by_position as _bind_by_position
+from parlake.session import checkpoint_root, scratch_path
+from parlake.sources import batch as batches
+from parlake.sources import landed, sheets
+from pyspark.sql import functions as F
+
+
+def _batch(spark, folder) -> batches.Batch:
+    return batches.Batch.from_folder(spark, folder)
+
+
+def _staged(spark, folder):
+    t = _t(spark, folder)
+    return {target: t.read(name) for target, (name, _) in batches.STAGED.items()}
+
+
+def _stored(spark, folder):
+    t = _t(spark, folder)
+    return {name: t.read(name) for name in ("borrower_table", "loan_table", "payment_schedule", "loan_payment")}
+
+
+def _loaded_rows(spark, folder):
+    """Data rows of the loading sources, computed once (lineage cut by a checkpoint)."""
+    checkpoint_root(spark)
+    return batches.classified_sources(_batch(spark, folder))[1].checkpoint()
+
+
+def scan_sheet_grid(spark, folder):
+    return sheets.scan_sheet_grid(_t(spark, folder).sheet_exports)
+
+
+def select_sheet_range(spark, folder, tab=sheets.DEFAULT_TAB, max_rows=sheets.DEFAULT_MAX_ROWS,
+                       max_cols=sheets.DEFAULT_MAX_COLS):
+    return sheets.select_sheet_range(_t(spark, folder).sheet_exports, tab, max_rows, max_cols)
+
+
+def promote_header(spark, folder):
+    return sheets.promote_header(select_sheet_range(spark, folder))
+
+
+def _landed_of(spark, folder, mime):
+    t = _t(spark, folder)
+    paths = t.source_manifest.where(F.col("mime_type") == mime).select("path")
+    return t.landed_files.join(paths, "path", "left_semi")
+
+
+def scan_csv(spark, folder):
+    rows = landed.decode_csv(_landed_of(spark, folder, batches.CSV_MIME))
+    return rows.where(F.col("error").isNull()).select("path", "position", "cells")
+
+
+def scan_xlsx(spark, folder):
+    rows = landed.decode_xlsx(_landed_of(spark, folder, batches.XLSX_MIME))
+    return rows.where(F.col("error").isNull()).select("path", "position", "cells")
+
+
+def dispatch_by_mime(spark, folder):
+    return batches.dispatch_by_mime(_t(spark, folder).source_manifest)
+
+
+def route_to_table(spark, folder):
+    return batches.route_to_table(_t(spark, folder).source_manifest)
+
+
+def source_status(spark, folder):
+    return batches.source_status(_batch(spark, folder))
+
+
+def preview_rows(spark, folder, n=5):
+    return batches.preview_rows(_batch(spark, folder), n)
+
+
+def bind_by_position(spark, folder):
+    return _bind_by_position(_loaded_rows(spark, folder))
+
+
+def bind_by_name(spark, folder):
+    return _bind_by_name(_loaded_rows(spark, folder))
+
+
+def parse_mixed_dates(spark, folder):
+    return validate.parse_mixed_dates(_staged(spark, folder))
+
+
+def conform_types(spark, folder, mode="null"):
+    if mode not in MODES:
+        raise ValueError(mode)
+    return validate.conform_types(_loaded_rows(spark, folder), loading.DEFAULT_LOAD_TS, mode)
+
+
+def coerce_date_columns(spark, folder):
+    return validate.coerce_date_columns(_loaded_rows(spark, folder), loading.DEFAULT_LOAD_TS)
+
+
+def validate_source(spark, folder):
+    return validate.validate_source(_staged(spark, folder))
+
+
+def infer_source_types(spark, folder):
+    return validate.infer_source_types(_staged(spark, folder))
+
+
+# Keyed load ---------------------------------------------------------------------------
+
+def _dry_run(spark, folder):
+    return loading.LoadRun(_batch(spark, folder), None, dry=True, stored=_stored(spark, folder))
+
+
+def _real_run(spark, folder, load_ts=loading.DEFAULT_LOAD_TS):
+    """A load into a fresh warehouse that extends the folder's tables as a snapshot."""
+    wh = loading.Warehouse(spark, scratch_path(spark, "warehouse"), base=folder)
+    run = loading.LoadRun(_batch(spark, folder), wh, load_ts)
+    run.run()
+    return run
+
+
+def dedupe_first_wins(spark, folder):
+    return loading.dedupe_first_wins(_loaded_rows(spark, folder))
+
+
+def enforce_foreign_keys(spark, folder):
+    return loading.enforce_foreign_keys(_dry_run(spark, folder))
+
+
+def skip_existing_keys(spark, folder):
+    return loading.skip_existing_keys(_loaded_rows(spark, folder), _stored(spark, folder))
+
+
+def resent_key_changes(spark, folder):
+    return loading.resent_key_changes(_dry_run(spark, folder), _stored(spark, folder))
+
+
+def load_warehouse(spark, folder, load_ts=loading.DEFAULT_LOAD_TS):
+    return _real_run(spark, folder, load_ts).outcomes()
+
+
+def load_borrowers(spark, folder):
+    return _real_run(spark, folder).table_outcomes("borrower_table")
+
+
+def load_loans(spark, folder):
+    return _real_run(spark, folder).table_outcomes("loan_table")
+
+
+def load_schedule(spark, folder):
+    return _real_run(spark, folder).table_outcomes("payment_schedule")
+
+
+def load_payments(spark, folder):
+    return _real_run(spark, folder).table_outcomes("loan_payment")
+
+
+def reject_report(spark, folder):
+    return _real_run(spark, folder).rejects()
+
+
+def reconcile_load(spark, folder):
+    return _real_run(spark, folder).reconcile()
+
+
+def write_jdbc(spark, folder, url=None):
+    """Copy the warehouse tables into a database (an in-process one when no URL is given)."""
+    import uuid
+    url = url or f"jdbc:derby:memory:parlake_{uuid.uuid4().hex[:8]};create=true"
+    return sinks.write_jdbc(_stored(spark, folder), url)
+
+
+def partition_payments_by_month(spark, folder, out=None):
+    return sinks.partition_payments_by_month(
+        _t(spark, folder).loan_payment, out or scratch_path(spark, "payments_by_month")
+    )

@@ -222,3 +222,59 @@ TABLE_KEYS = {t.name: t.key for t in WAREHOUSE}
 def _side_by_side(a: DataFrame, b: DataFrame) -> DataFrame:
     """Put two one-row aggregates on one row (joined on a constant)."""
     return a.withColumn("_one", F.lit(1)).join(b.withColumn("_one", F.lit(1)), "_one").drop("_one")
+
+
+# DuckDB statements of the simple reports, used by tests as independent checks.
+TOP_PAYING_BORROWERS_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY total_paid DESC, borrower_id) AS INTEGER) AS rank,
+       borrower_id, total_paid
+FROM (
+    SELECT l.borrower_id, CAST(COALESCE(SUM(p.amount_paid), 0) AS DECIMAL(25,4)) AS total_paid
+    FROM loan_payment p JOIN loan_table l ON p.loan_id = l.loan_id
+    WHERE l.borrower_id IS NOT NULL
+    GROUP BY l.borrower_id
+) t
+ORDER BY total_paid DESC, borrower_id
+LIMIT 10
+"""
+
+LOANS_NEARING_MATURITY_SQL = """
+SELECT loan_id, borrower_id, maturity_date,
+       CAST(date_diff('day', DATE '2025-05-31', maturity_date) AS INTEGER) AS days_to_maturity
+FROM loan_table
+WHERE maturity_date BETWEEN DATE '2025-05-31' AND DATE '2025-05-31' + INTERVAL 30 DAY
+"""
+
+LOANS_BY_GEOGRAPHY_SQL = """
+WITH j AS (
+    SELECT b.state, b.city, b.zip_code, l.loan_amount
+    FROM loan_table l LEFT JOIN borrower_table b ON l.borrower_id = b.borrower_id
+)
+SELECT 'state' AS level, state AS value, COUNT(*) AS n_loans,
+       CAST(SUM(loan_amount) AS DECIMAL(35,2)) AS loan_amount FROM j GROUP BY state
+UNION ALL
+SELECT 'city', city, COUNT(*), CAST(SUM(loan_amount) AS DECIMAL(35,2)) FROM j GROUP BY city
+UNION ALL
+SELECT 'zip_code', zip_code, COUNT(*), CAST(SUM(loan_amount) AS DECIMAL(35,2)) FROM j GROUP BY zip_code
+"""
+
+PAYMENTS_BEFORE_RELEASE_SQL = """
+SELECT p.payment_id, p.loan_id, p.date_paid, l.date_of_release,
+       CAST(date_diff('day', p.date_paid, l.date_of_release) AS INTEGER) AS days_before
+FROM loan_payment p JOIN loan_table l ON p.loan_id = l.loan_id
+WHERE p.date_paid < l.date_of_release
+"""
+
+BORROWERS_WITHOUT_LOANS_SQL = """
+SELECT b.borrower_id, b.state, b.city, b.zip_code, b.created_at
+FROM borrower_table b
+WHERE NOT EXISTS (SELECT 1 FROM loan_table l WHERE l.borrower_id = b.borrower_id)
+"""
+
+LOANS_WITHOUT_SCHEDULE_SQL = """
+SELECT l.loan_id, l.borrower_id, l.loan_amount,
+       (SELECT COUNT(*) FROM loan_payment p WHERE p.loan_id = l.loan_id) AS n_payments,
+       (SELECT CAST(SUM(amount_paid) AS DECIMAL(25,4)) FROM loan_payment p WHERE p.loan_id = l.loan_id) AS total_paid
+FROM loan_table l
+WHERE NOT EXISTS (SELECT 1 FROM payment_schedule s WHERE s.loan_id = l.loan_id)
+"""
