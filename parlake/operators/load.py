@@ -32,6 +32,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from parlake.model import TABLES, WAREHOUSE, TableDef, conform_to
 from parlake.operators.bind import ROW_ID, bind_rows, conform_rows
@@ -55,6 +56,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (and its folders) on the cluster's file system."""
+    p, fs = _jvm_path(spark, path)
+    fs.create(p, True).close()
+
+
 class Warehouse:
     """The four warehouse tables as Parquet folders below ``root``.
 
@@ -140,6 +147,7 @@ class LoadRun:
         self._stored = stored or {}
         self._classified: dict[str, DataFrame] = {}
         self._sources = None
+        self._active: set[str] | None = None
         self.run_dir = None
         self.run_name = run_name
         self.reuse_committed = reuse_committed
@@ -159,7 +167,7 @@ class LoadRun:
             return base
         attempt = 0
         path = base
-        while path_exists(self.spark, os.path.join(path, "_committed", "_SUCCESS")):
+        while path_exists(self.spark, os.path.join(path, "_COMMITTED")):
             attempt += 1
             path = f"{base}-{attempt}"
         return path
@@ -206,11 +214,35 @@ class LoadRun:
         loaded = self.classify(t.parent_table).where(F.col("outcome") == "loaded").select(pk)
         return self.stored(t.parent_table).select(pk).unionByName(loaded)
 
+    def active_tables(self) -> set[str]:
+        """Target tables that have at least one loading source in this run.
+
+        The status table has one row per manifest source, so this reads at most four
+        distinct names back to the driver.
+        """
+        if self._active is None:
+            loaded = self.status().where(F.col("status") == "loaded")
+            self._active = {r[0] for r in loaded.select("target_table").distinct().collect()}
+        return self._active
+
+    def _empty_classification(self, target: str) -> DataFrame:
+        t = TABLES[target]
+        fields = [
+            T.StructField("source_path", T.StringType()), T.StructField("load_seq", T.IntegerType()),
+            T.StructField("position", T.LongType()), T.StructField("target_table", T.StringType()),
+            T.StructField("record_key", T.StringType()), *t.schema.fields,
+            T.StructField("outcome", T.StringType()),
+        ]
+        return self.spark.createDataFrame([], T.StructType(fields))
+
     def classify(self, target: str) -> DataFrame:
         if target not in self._classified:
-            self._classified[target] = self._frozen(
-                f"classified/{target}", lambda: self._classify(target)
-            )
+            if target not in self.active_tables():
+                self._classified[target] = self._empty_classification(target)
+            else:
+                self._classified[target] = self._frozen(
+                    f"classified/{target}", lambda: self._classify(target)
+                )
         return self._classified[target]
 
     def _classify(self, target: str) -> DataFrame:
@@ -265,9 +297,7 @@ class LoadRun:
 
     @property
     def committed(self) -> bool:
-        return self.run_dir is not None and path_exists(
-            self.spark, os.path.join(self.run_dir, "_committed", "_SUCCESS")
-        )
+        return self.run_dir is not None and path_exists(self.spark, os.path.join(self.run_dir, "_COMMITTED"))
 
     def run(self) -> DataFrame:
         """Load every table, parents first; returns outcome counts per table.
@@ -280,12 +310,11 @@ class LoadRun:
         if self.committed:
             return self.outcomes()
         for t in WAREHOUSE:
-            self.classify(t.name)
-            self.apply(t.name)
+            if t.name in self.active_tables():
+                self.classify(t.name)
+                self.apply(t.name)
         self._frozen("rejects", self._rejects)
-        self.spark.createDataFrame([(self.load_ts,)], "load_ts timestamp").write.mode("overwrite").parquet(
-            os.path.join(self.run_dir, "_committed")
-        )
+        touch(self.spark, os.path.join(self.run_dir, "_COMMITTED"))
         return self.outcomes()
 
     def all_classified(self) -> DataFrame:

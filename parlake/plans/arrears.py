@@ -380,3 +380,75 @@ def dpd_quantiles_approx(
         F.col("q")[1].cast("int").alias("p90"),
         F.col("q")[2].cast("int").alias("p99"),
     )
+
+
+# DuckDB statements of the arrears rules at as_of 2025-05-31, used by tests as
+# independent checks. Settlement is found by a plain range join (every payment day at
+# or after which the running payments reach the instalment's running dues).
+_KEPT_SQL = """
+kept_inst AS (
+    SELECT loan_id, schedule_id, expected_payment_date AS due, expected_payment_amount AS amt
+    FROM payment_schedule
+    WHERE loan_id IS NOT NULL AND expected_payment_date IS NOT NULL
+      AND expected_payment_amount > 0 AND expected_payment_date <= DATE '2025-05-31'
+),
+kept_pay AS (
+    SELECT loan_id, date_paid, amount_paid FROM loan_payment
+    WHERE date_paid IS NOT NULL AND amount_paid IS NOT NULL AND date_paid <= DATE '2025-05-31'
+),
+cum_inst AS (
+    SELECT *, SUM(amt) OVER (PARTITION BY loan_id ORDER BY due, schedule_id
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_due
+    FROM kept_inst
+),
+paid AS (SELECT loan_id, SUM(amount_paid) AS paid_total FROM kept_pay GROUP BY loan_id)
+"""
+
+OVERDUE_LOANS_SQL = "WITH " + _KEPT_SQL + """
+SELECT c.loan_id,
+       CAST(SUM(c.amt) - COALESCE(MAX(p.paid_total), 0) AS DECIMAL(25,4)) AS arrears,
+       CAST(date_diff('day', MIN(CASE WHEN c.cum_due > COALESCE(p.paid_total, 0) THEN c.due END),
+                      DATE '2025-05-31') AS INTEGER) AS days_past_due
+FROM cum_inst c LEFT JOIN paid p ON c.loan_id = p.loan_id
+GROUP BY c.loan_id
+HAVING SUM(c.amt) - COALESCE(MAX(p.paid_total), 0) > 0
+"""
+
+PAR_DAYS_FIFO_SQL = "WITH " + _KEPT_SQL + """,
+pay_days AS (
+    SELECT loan_id, day, SUM(paid) OVER (PARTITION BY loan_id ORDER BY day
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_paid
+    FROM (SELECT loan_id, date_paid AS day, SUM(amount_paid) AS paid FROM kept_pay GROUP BY 1, 2)
+),
+settled AS (
+    SELECT c.schedule_id, MIN(d.day) AS settled_date
+    FROM cum_inst c JOIN pay_days d ON d.loan_id = c.loan_id AND d.cum_paid >= c.cum_due
+    GROUP BY c.schedule_id
+)
+SELECT c.loan_id, c.schedule_id, c.due AS expected_payment_date, s.settled_date,
+       CAST(GREATEST(date_diff('day', c.due, COALESCE(s.settled_date, DATE '2025-05-31')), 0) AS INTEGER)
+           AS par_days
+FROM cum_inst c LEFT JOIN settled s ON c.schedule_id = s.schedule_id
+"""
+
+AMOUNT_AT_RISK_DAILY_SQL = "WITH " + _KEPT_SQL + """,
+events AS (
+    SELECT loan_id, due AS day, amt AS due, 0 AS paid FROM kept_inst
+    UNION ALL
+    SELECT loan_id, date_paid, 0, amount_paid FROM kept_pay
+),
+days AS (SELECT loan_id, day, SUM(due) AS due, SUM(paid) AS paid FROM events GROUP BY 1, 2),
+running AS (
+    SELECT loan_id, day,
+           SUM(due) OVER w - SUM(paid) OVER w AS balance,
+           LEAD(day) OVER (PARTITION BY loan_id ORDER BY day) AS next_day
+    FROM days
+    WINDOW w AS (PARTITION BY loan_id ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT loan_id, CAST(d AS DATE) AS day, CAST(balance AS DECIMAL(25,4)) AS amount_at_risk
+FROM running,
+     LATERAL unnest(generate_series(CAST(day AS TIMESTAMP),
+                                    CAST(COALESCE(next_day - 1, DATE '2025-05-31') AS TIMESTAMP),
+                                    INTERVAL 1 DAY)) AS t(d)
+WHERE balance > 0
+"""
