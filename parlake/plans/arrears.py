@@ -452,3 +452,98 @@ FROM running,
                                     INTERVAL 1 DAY)) AS t(d)
 WHERE balance > 0
 """
+
+PORTFOLIO_AT_RISK_SQL = "WITH " + _KEPT_SQL + """,
+valid_inst AS (
+    SELECT loan_id, expected_payment_date AS due, expected_payment_amount AS amt FROM payment_schedule
+    WHERE loan_id IS NOT NULL AND expected_payment_date IS NOT NULL AND expected_payment_amount > 0
+),
+sched AS (SELECT loan_id, SUM(amt) AS scheduled_total FROM valid_inst GROUP BY 1),
+over AS (
+    SELECT c.loan_id, SUM(c.amt) - COALESCE(MAX(p.paid_total), 0) AS arrears,
+           date_diff('day', MIN(CASE WHEN c.cum_due > COALESCE(p.paid_total, 0) THEN c.due END),
+                     DATE '2025-05-31') AS days_past_due
+    FROM cum_inst c LEFT JOIN paid p ON c.loan_id = p.loan_id
+    GROUP BY c.loan_id HAVING SUM(c.amt) - COALESCE(MAX(p.paid_total), 0) > 0
+),
+loans AS (
+    SELECT s.loan_id, GREATEST(s.scheduled_total - COALESCE(p.paid_total, 0), 0) AS outstanding,
+           COALESCE(o.arrears, 0) AS arrears,
+           CASE WHEN o.loan_id IS NULL THEN 'current' WHEN o.days_past_due <= 30 THEN '1-30'
+                WHEN o.days_past_due <= 60 THEN '31-60' WHEN o.days_past_due <= 90 THEN '61-90'
+                ELSE 'over_90' END AS bucket
+    FROM sched s LEFT JOIN paid p ON s.loan_id = p.loan_id LEFT JOIN over o ON s.loan_id = o.loan_id
+),
+agg AS (
+    SELECT b.bucket, COUNT(l.loan_id) AS n_loans, COALESCE(SUM(l.arrears), 0) AS arrears,
+           COALESCE(SUM(l.outstanding), 0) AS outstanding
+    FROM (VALUES ('current'), ('1-30'), ('31-60'), ('61-90'), ('over_90')) b(bucket)
+    LEFT JOIN loans l ON l.bucket = b.bucket GROUP BY 1
+)
+SELECT bucket, n_loans, CAST(arrears AS DECIMAL(25,4)) AS arrears, CAST(outstanding AS DECIMAL(25,4)) AS outstanding,
+       CASE WHEN SUM(outstanding) OVER () > 0
+            THEN CAST(CAST(outstanding AS DECIMAL(25,4)) AS DOUBLE)
+                 / CAST(CAST(SUM(outstanding) OVER () AS DECIMAL(38,4)) AS DOUBLE) END AS share
+FROM agg
+"""
+
+LOANS_PAID_IN_FULL_SQL = "WITH " + _KEPT_SQL + """,
+valid_inst AS (
+    SELECT loan_id, expected_payment_date AS due, expected_payment_amount AS amt FROM payment_schedule
+    WHERE loan_id IS NOT NULL AND expected_payment_date IS NOT NULL AND expected_payment_amount > 0
+),
+sched AS (SELECT loan_id, SUM(amt) AS scheduled_total, MAX(due) AS last_due FROM valid_inst GROUP BY 1),
+pay_days AS (
+    SELECT loan_id, day, SUM(paid) OVER (PARTITION BY loan_id ORDER BY day
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_paid
+    FROM (SELECT loan_id, date_paid AS day, SUM(amount_paid) AS paid FROM kept_pay GROUP BY 1, 2)
+)
+SELECT s.loan_id, CAST(s.scheduled_total AS DECIMAL(25,2)) AS scheduled_total,
+       CAST(p.paid_total AS DECIMAL(25,4)) AS paid_total,
+       (SELECT MIN(d.day) FROM pay_days d WHERE d.loan_id = s.loan_id AND d.cum_paid >= s.scheduled_total) AS paid_off_date,
+       s.last_due AS last_due_date,
+       (SELECT MIN(d.day) FROM pay_days d WHERE d.loan_id = s.loan_id AND d.cum_paid >= s.scheduled_total) < s.last_due AS early
+FROM sched s JOIN paid p ON s.loan_id = p.loan_id
+WHERE p.paid_total >= s.scheduled_total
+"""
+
+EXPECTED_COLLECTIONS_SQL = "WITH " + _KEPT_SQL + """,
+all_inst AS (
+    SELECT loan_id, schedule_id, expected_payment_date AS due, expected_payment_amount AS amt,
+           SUM(expected_payment_amount) OVER (PARTITION BY loan_id ORDER BY expected_payment_date, schedule_id
+                                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_due
+    FROM payment_schedule
+    WHERE loan_id IS NOT NULL AND expected_payment_date IS NOT NULL AND expected_payment_amount > 0
+),
+left_to_pay AS (
+    SELECT i.loan_id, CAST(date_trunc('month', i.due) AS DATE) AS month,
+           LEAST(GREATEST(i.cum_due - COALESCE(p.paid_total, 0), 0), i.amt) AS expected
+    FROM all_inst i LEFT JOIN paid p ON i.loan_id = p.loan_id
+    WHERE i.due >= DATE '2025-06-01'
+),
+per_loan AS (SELECT loan_id, month, SUM(expected) AS expected FROM left_to_pay GROUP BY 1, 2 HAVING SUM(expected) > 0)
+SELECT month, COUNT(*) AS n_loans, CAST(SUM(expected) AS DECIMAL(25,4)) AS expected FROM per_loan GROUP BY 1
+"""
+
+LOAN_BALANCE_AS_OF_SQL = "WITH " + _KEPT_SQL + """,
+valid_inst AS (
+    SELECT loan_id, expected_payment_date AS due, expected_payment_amount AS amt FROM payment_schedule
+    WHERE loan_id IS NOT NULL AND expected_payment_date IS NOT NULL AND expected_payment_amount > 0
+),
+sched AS (
+    SELECT loan_id, SUM(amt) AS scheduled_total,
+           MIN(CASE WHEN due > DATE '2025-05-31' THEN due END) AS next_due_date
+    FROM valid_inst GROUP BY 1
+),
+due_now AS (SELECT loan_id, SUM(amt) AS due_total FROM kept_inst GROUP BY 1)
+SELECT l.loan_id,
+       CAST(COALESCE(s.scheduled_total, 0) AS DECIMAL(25,2)) AS scheduled_total,
+       CAST(COALESCE(p.paid_total, 0) AS DECIMAL(25,4)) AS paid_total,
+       CAST(GREATEST(COALESCE(s.scheduled_total, 0) - COALESCE(p.paid_total, 0), 0) AS DECIMAL(26,4)) AS outstanding,
+       CAST(GREATEST(COALESCE(d.due_total, 0) - COALESCE(p.paid_total, 0), 0) AS DECIMAL(25,4)) AS arrears,
+       s.next_due_date
+FROM loan_table l
+LEFT JOIN sched s ON l.loan_id = s.loan_id
+LEFT JOIN paid p ON l.loan_id = p.loan_id
+LEFT JOIN due_now d ON l.loan_id = d.loan_id
+"""
