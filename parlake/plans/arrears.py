@@ -414,7 +414,7 @@ GROUP BY c.loan_id
 HAVING SUM(c.amt) - COALESCE(MAX(p.paid_total), 0) > 0
 """
 
-PAR_DAYS_FIFO_SQL = "WITH " + _KEPT_SQL + """,
+_FIFO_CTES = """,
 pay_days AS (
     SELECT loan_id, day, SUM(paid) OVER (PARTITION BY loan_id ORDER BY day
                                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_paid
@@ -424,11 +424,107 @@ settled AS (
     SELECT c.schedule_id, MIN(d.day) AS settled_date
     FROM cum_inst c JOIN pay_days d ON d.loan_id = c.loan_id AND d.cum_paid >= c.cum_due
     GROUP BY c.schedule_id
+),
+fifo AS (
+    SELECT c.loan_id, c.schedule_id, c.due AS expected_payment_date, s.settled_date,
+           CAST(GREATEST(date_diff('day', c.due, COALESCE(s.settled_date, DATE '2025-05-31')), 0) AS INTEGER)
+               AS par_days
+    FROM cum_inst c LEFT JOIN settled s ON c.schedule_id = s.schedule_id
+),
+over AS (
+    SELECT c.loan_id, CAST(SUM(c.amt) - COALESCE(MAX(p.paid_total), 0) AS DECIMAL(25,4)) AS arrears,
+           CAST(date_diff('day', MIN(CASE WHEN c.cum_due > COALESCE(p.paid_total, 0) THEN c.due END),
+                          DATE '2025-05-31') AS INTEGER) AS days_past_due
+    FROM cum_inst c LEFT JOIN paid p ON c.loan_id = p.loan_id
+    GROUP BY c.loan_id HAVING SUM(c.amt) - COALESCE(MAX(p.paid_total), 0) > 0
+),
+sched AS (
+    SELECT loan_id, SUM(expected_payment_amount) AS scheduled_total FROM payment_schedule
+    WHERE loan_id IS NOT NULL AND expected_payment_date IS NOT NULL AND expected_payment_amount > 0
+    GROUP BY 1
+),
+states AS (
+    SELECT l.loan_id, b.state FROM loan_table l LEFT JOIN borrower_table b ON l.borrower_id = b.borrower_id
 )
-SELECT c.loan_id, c.schedule_id, c.due AS expected_payment_date, s.settled_date,
-       CAST(GREATEST(date_diff('day', c.due, COALESCE(s.settled_date, DATE '2025-05-31')), 0) AS INTEGER)
-           AS par_days
-FROM cum_inst c LEFT JOIN settled s ON c.schedule_id = s.schedule_id
+"""
+
+PAR_DAYS_FIFO_SQL = "WITH " + _KEPT_SQL + _FIFO_CTES + "SELECT * FROM fifo"
+
+PAYMENT_BEHAVIOR_SQL = "WITH " + _KEPT_SQL + _FIFO_CTES + """
+SELECT l.borrower_id,
+       COUNT(*) FILTER (WHERE f.settled_date IS NOT NULL AND f.par_days = 0) AS n_on_time,
+       COUNT(*) FILTER (WHERE f.settled_date IS NOT NULL AND f.par_days > 0) AS n_late,
+       COUNT(*) FILTER (WHERE f.settled_date IS NULL) AS n_open,
+       MAX(f.par_days) AS worst_delay
+FROM fifo f JOIN loan_table l ON f.loan_id = l.loan_id
+WHERE l.borrower_id IS NOT NULL
+GROUP BY l.borrower_id
+"""
+
+PORTFOLIO_AT_RISK_BY_STATE_SQL = "WITH " + _KEPT_SQL + _FIFO_CTES + """,
+loans AS (
+    SELECT s.loan_id, st.state, o.days_past_due,
+           CAST(GREATEST(s.scheduled_total - COALESCE(p.paid_total, 0), 0) AS DECIMAL(25,4)) AS outstanding
+    FROM sched s LEFT JOIN paid p ON s.loan_id = p.loan_id LEFT JOIN over o ON s.loan_id = o.loan_id
+    LEFT JOIN states st ON s.loan_id = st.loan_id
+),
+agg AS (
+    SELECT state, COUNT(*) AS n_loans, CAST(SUM(outstanding) AS DECIMAL(25,4)) AS outstanding,
+           CAST(SUM(CASE WHEN days_past_due > 30 THEN outstanding ELSE 0 END) AS DECIMAL(25,4)) AS outstanding_par30
+    FROM loans GROUP BY state
+)
+SELECT *, CASE WHEN outstanding <> 0 THEN CAST(outstanding_par30 AS DOUBLE) / CAST(outstanding AS DOUBLE) END
+    AS par30_ratio
+FROM agg
+"""
+
+BORROWER_EXPOSURE_SQL = "WITH " + _KEPT_SQL + _FIFO_CTES + """,
+loans AS (
+    SELECT l.loan_id, l.borrower_id, l.loan_amount,
+           GREATEST(COALESCE(s.scheduled_total, 0) - COALESCE(p.paid_total, 0), 0) AS outstanding,
+           COALESCE(o.arrears, 0) AS arrears, COALESCE(o.days_past_due, 0) AS dpd
+    FROM loan_table l LEFT JOIN sched s ON l.loan_id = s.loan_id LEFT JOIN paid p ON l.loan_id = p.loan_id
+    LEFT JOIN over o ON l.loan_id = o.loan_id
+    WHERE l.borrower_id IS NOT NULL
+)
+SELECT x.borrower_id, b.state, COUNT(*) AS n_loans, CAST(SUM(x.loan_amount) AS DECIMAL(35,2)) AS loan_amount,
+       CAST(SUM(x.outstanding) AS DECIMAL(25,4)) AS outstanding, CAST(SUM(x.arrears) AS DECIMAL(25,4)) AS arrears,
+       CAST(MAX(x.dpd) AS INTEGER) AS max_days_past_due
+FROM loans x LEFT JOIN borrower_table b ON x.borrower_id = b.borrower_id
+GROUP BY x.borrower_id, b.state
+"""
+
+PAYMENT_GAPS_SQL = "WITH " + _KEPT_SQL + _FIFO_CTES + """,
+last_paid AS (SELECT loan_id, MAX(date_paid) AS d FROM kept_pay GROUP BY 1)
+SELECT o.loan_id, o.arrears, o.days_past_due, lp.d AS last_payment_date,
+       CAST(date_diff('day', lp.d, DATE '2025-05-31') AS INTEGER) AS days_since_payment
+FROM over o LEFT JOIN last_paid lp ON o.loan_id = lp.loan_id
+WHERE lp.d IS NULL OR lp.d <= DATE '2025-04-01'
+"""
+
+OVERPAID_LOANS_SQL = "WITH " + _KEPT_SQL + _FIFO_CTES + """
+SELECT p.loan_id, CAST(COALESCE(s.scheduled_total, 0) AS DECIMAL(25,2)) AS scheduled_total,
+       CAST(p.paid_total AS DECIMAL(25,4)) AS paid_total,
+       CAST(p.paid_total - COALESCE(s.scheduled_total, 0) AS DECIMAL(26,4)) AS excess
+FROM paid p LEFT JOIN sched s ON p.loan_id = s.loan_id
+WHERE p.paid_total > COALESCE(s.scheduled_total, 0)
+"""
+
+LOANS_NEVER_PAID_SQL = "WITH " + _KEPT_SQL + """
+SELECT l.loan_id, l.borrower_id, l.date_of_release,
+       CAST(COALESCE(k.amt, 0) AS DECIMAL(25,2)) AS amount_due, COALESCE(k.n, 0) AS n_instalments_due
+FROM loan_table l
+LEFT JOIN (SELECT loan_id, SUM(amt) AS amt, COUNT(*) AS n FROM kept_inst GROUP BY 1) k ON l.loan_id = k.loan_id
+WHERE NOT EXISTS (SELECT 1 FROM loan_payment p WHERE p.loan_id = l.loan_id)
+"""
+
+MATURITY_PROFILE_SQL = "WITH " + _KEPT_SQL + _FIFO_CTES + """
+SELECT CAST(date_trunc('month', l.maturity_date) AS DATE) AS month, COUNT(*) AS n_loans,
+       CAST(SUM(l.loan_amount) AS DECIMAL(35,2)) AS loan_amount,
+       CAST(SUM(GREATEST(COALESCE(s.scheduled_total, 0) - COALESCE(p.paid_total, 0), 0)) AS DECIMAL(26,4)) AS outstanding,
+       COUNT(*) FILTER (WHERE l.maturity_date <= DATE '2025-05-31') AS n_matured
+FROM loan_table l LEFT JOIN sched s ON l.loan_id = s.loan_id LEFT JOIN paid p ON l.loan_id = p.loan_id
+GROUP BY 1
 """
 
 AMOUNT_AT_RISK_DAILY_SQL = "WITH " + _KEPT_SQL + """,
@@ -547,3 +643,13 @@ LEFT JOIN sched s ON l.loan_id = s.loan_id
 LEFT JOIN paid p ON l.loan_id = p.loan_id
 LEFT JOIN due_now d ON l.loan_id = d.loan_id
 """
+
+
+AMOUNT_AT_RISK_DAILY_BY_BORROWER_SQL = (
+    "WITH daily AS (" + AMOUNT_AT_RISK_DAILY_SQL + """)
+SELECT l.borrower_id, d.day, CAST(SUM(d.amount_at_risk) AS DECIMAL(25,4)) AS amount_at_risk,
+       COUNT(*) AS n_loans_at_risk
+FROM daily d JOIN loan_table l ON d.loan_id = l.loan_id
+WHERE l.borrower_id IS NOT NULL
+GROUP BY l.borrower_id, d.day
+""")

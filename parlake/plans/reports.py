@@ -278,3 +278,55 @@ SELECT l.loan_id, l.borrower_id, l.loan_amount,
 FROM loan_table l
 WHERE NOT EXISTS (SELECT 1 FROM payment_schedule s WHERE s.loan_id = l.loan_id)
 """
+
+
+PAYMENTS_DRILLDOWN_SQL = """
+SELECT b.state, b.city, b.zip_code, CAST(GROUPING(b.state, b.city, b.zip_code) AS INTEGER) AS grouping_level,
+       COUNT(*) AS n_payments, CAST(SUM(p.amount_paid) AS DECIMAL(25,4)) AS total_paid
+FROM loan_payment p
+LEFT JOIN loan_table l ON p.loan_id = l.loan_id
+LEFT JOIN borrower_table b ON l.borrower_id = b.borrower_id
+GROUP BY ROLLUP (b.state, b.city, b.zip_code)
+"""
+
+DUPLICATE_PAYMENT_SUSPECTS_SQL = """
+SELECT loan_id, date_paid, amount_paid, COUNT(*) AS n_payments, list_sort(list(payment_id)) AS payment_ids
+FROM loan_payment WHERE date_paid IS NOT NULL AND amount_paid IS NOT NULL
+GROUP BY 1, 2, 3 HAVING COUNT(*) >= 2
+"""
+
+SCHEDULE_VS_LOAN_TERMS_SQL = """
+SELECT l.loan_id, s.n AS n_instalments, CAST(s.tot AS DECIMAL(25,2)) AS scheduled_total,
+       CAST(l.loan_amount - l.downpayment AS DECIMAL(26,2)) AS financed,
+       CAST(CAST(s.tot AS DECIMAL(25,2)) - (l.loan_amount - l.downpayment) AS DECIMAL(27,2)) AS difference,
+       s.last_due AS last_due_date, l.maturity_date, l.term, l.payment_frequency
+FROM loan_table l JOIN (
+    SELECT loan_id, COUNT(*) AS n, SUM(expected_payment_amount) AS tot, MAX(expected_payment_date) AS last_due
+    FROM payment_schedule WHERE loan_id IS NOT NULL GROUP BY 1
+) s ON l.loan_id = s.loan_id
+"""
+
+AUDIT_WAREHOUSE_SQL = """
+SELECT 'borrower_table' AS table_name, COUNT(*) AS n_rows, COUNT(*) FILTER (WHERE borrower_id IS NULL) AS n_null_key,
+       COUNT(borrower_id) - COUNT(DISTINCT borrower_id) AS n_duplicate_key,
+       CAST(NULL AS BIGINT) AS n_null_parent, CAST(NULL AS BIGINT) AS n_orphan
+FROM borrower_table
+UNION ALL
+SELECT 'loan_table', COUNT(*), COUNT(*) FILTER (WHERE loan_id IS NULL), COUNT(loan_id) - COUNT(DISTINCT loan_id),
+       COUNT(*) FILTER (WHERE borrower_id IS NULL),
+       COUNT(*) FILTER (WHERE borrower_id IS NOT NULL AND NOT EXISTS (
+           SELECT 1 FROM borrower_table b WHERE b.borrower_id = loan_table.borrower_id))
+FROM loan_table
+UNION ALL
+SELECT 'payment_schedule', COUNT(*), COUNT(*) FILTER (WHERE schedule_id IS NULL),
+       COUNT(schedule_id) - COUNT(DISTINCT schedule_id), COUNT(*) FILTER (WHERE loan_id IS NULL),
+       COUNT(*) FILTER (WHERE loan_id IS NOT NULL AND NOT EXISTS (
+           SELECT 1 FROM loan_table l WHERE l.loan_id = payment_schedule.loan_id))
+FROM payment_schedule
+UNION ALL
+SELECT 'loan_payment', COUNT(*), COUNT(*) FILTER (WHERE payment_id IS NULL),
+       COUNT(payment_id) - COUNT(DISTINCT payment_id), COUNT(*) FILTER (WHERE loan_id IS NULL),
+       COUNT(*) FILTER (WHERE loan_id IS NOT NULL AND NOT EXISTS (
+           SELECT 1 FROM loan_table l WHERE l.loan_id = loan_payment.loan_id))
+FROM loan_payment
+"""

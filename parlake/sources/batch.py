@@ -117,8 +117,10 @@ def _staged_rows(batch: Batch) -> DataFrame:
 
 
 def _grid_rows(batch: Batch) -> DataFrame:
+    """Kept grid rows; position is row_index + 1 and an empty cell reads as NULL."""
     kept = sheets.select_sheet_range(batch.sheet_exports, batch.tab, batch.max_rows, batch.max_cols)
-    return kept.select("path", (F.col("row_index") + 1).cast("bigint").alias("position"), "cells")
+    cells = F.transform("cells", lambda c: F.when(c != "", c))
+    return kept.select("path", (F.col("row_index") + 1).cast("bigint").alias("position"), cells.alias("cells"))
 
 
 def _landed_rows(batch: Batch, readers: DataFrame) -> DataFrame:
