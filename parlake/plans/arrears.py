@@ -252,7 +252,7 @@ def loans_paid_in_full(schedule: DataFrame, payments: DataFrame, as_of=DEFAULT_A
 def loans_never_paid(loans: DataFrame, schedule: DataFrame, payments: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Loans with no payment row at all, with what has fallen due by ``as_of``."""
     unpaid = loans.select("loan_id", "borrower_id", "date_of_release").join(
-        payments.select("loan_id"), "loan_id", "left_anti"
+        payments.select("loan_id").distinct(), "loan_id", "left_anti"
     )
     due = kept_instalments(schedule, as_of).groupBy("loan_id").agg(
         F.sum("expected_payment_amount").alias("amount_due"),

@@ -81,11 +81,13 @@ def loan_details(loans: DataFrame, schedule: DataFrame, payments: DataFrame) ->
     """Every instalment paired with each late or undated payment of its loan.
 
     An instalment whose loan has no payment at all keeps one row with NULL payment
-    columns; a loan that has payments, none of them late or undated, keeps none.
+    columns; a loan that has payments, none of them late or undated, keeps none. The
+    payment keys are made distinct before the anti-join, which combines map-side, so a
+    loan holding many payments sends one row per task into that join.
     """
     inst = _instalments(loans, schedule, with_amount=True)
     paired = _pairs(inst, payments)
-    unpaid = inst.join(payments.select("loan_id"), "loan_id", "left_anti").select(
+    unpaid = inst.join(payments.select("loan_id").distinct(), "loan_id", "left_anti").select(
         *inst.columns,
         F.lit(None).cast("string").alias("payment_id"),
         F.lit(None).cast("date").alias("date_paid"),

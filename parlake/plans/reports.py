@@ -84,7 +84,7 @@ def payments_drilldown(borrowers: DataFrame, loans: DataFrame, payments: DataFra
 def loans_without_schedule(loans: DataFrame, schedule: DataFrame, payments: DataFrame) -> DataFrame:
     """Loans with no instalment at all, with what has been paid on them."""
     bare = loans.select("loan_id", "borrower_id", "loan_amount").join(
-        schedule.select("loan_id"), "loan_id", "left_anti"
+        schedule.select("loan_id").distinct(), "loan_id", "left_anti"
     )
     paid = payments.groupBy("loan_id").agg(
         F.count(F.lit(1)).alias("n_payments"), F.sum("amount_paid").alias("total_paid")
@@ -138,7 +138,7 @@ def payments_before_release(loans: DataFrame, payments: DataFrame) -> DataFrame:
 def borrowers_without_loans(borrowers: DataFrame, loans: DataFrame) -> DataFrame:
     """Stored borrowers that no loan refers to (exact comparison)."""
     return borrowers.join(
-        loans.where(F.col("borrower_id").isNotNull()).select("borrower_id"), "borrower_id", "left_anti"
+        loans.where(F.col("borrower_id").isNotNull()).select("borrower_id").distinct(), "borrower_id", "left_anti"
     ).select("borrower_id", "state", "city", "zip_code", "created_at")
 
 
