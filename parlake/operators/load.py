@@ -456,3 +456,26 @@ def enforce_foreign_keys(run: LoadRun) -> DataFrame:
         )
         out = df if out is None else out.unionByName(df)
     return out
+
+
+def create_warehouse(spark: SparkSession, database: str, location: str) -> DataFrame:
+    """Create the database and the four typed tables over ``location``/<table>, if absent.
+
+    The tables are Parquet tables in the session catalog whose folders are the ones a
+    :class:`Warehouse` rooted at ``location`` appends to; the statement can be rerun.
+    Parquet tables take no key constraints, so keys are enforced by the load.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for t in WAREHOUSE:
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS `{database}`.`{t.name}` ({t.ddl()}) "
+            f"USING parquet LOCATION '{os.path.join(location, t.name)}'"
+        )
+    return spark.createDataFrame([(database, t.name, t.key) for t in WAREHOUSE],
+                                 "database string, table_name string, key string")
+
+
+def refresh_catalog(spark: SparkSession, database: str) -> None:
+    """Make catalog tables see files appended since they were last read."""
+    for t in WAREHOUSE:
+        spark.catalog.refreshTable(f"`{database}`.`{t.name}`")

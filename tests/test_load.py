@@ -147,3 +147,17 @@ def test_first_wins_in_source_order(spark):
     assert got[("borrower_table", "B1")] == (2, 2)
     assert got[("loan_table", "L8")] == (2, 2)
     assert got[("loan_payment", "P1")] == (2, 2)
+
+
+def test_create_warehouse_then_load(spark, tmp_path):
+    from parlake.operators.load import create_warehouse, refresh_catalog
+
+    root = str(tmp_path / "catalog_wh")
+    create_warehouse(spark, "lending_test", root)
+    create_warehouse(spark, "lending_test", root)
+    assert spark.table("lending_test.loan_table").count() == 0
+    wh = Warehouse(spark, root)
+    LoadRun(make_batch(spark), wh, TS).run()
+    refresh_catalog(spark, "lending_test")
+    assert spark.table("lending_test.borrower_table").count() == 3
+    assert spark.table("lending_test.loan_payment").count() == 1
