@@ -37,7 +37,7 @@ from pyspark.sql import types as T
 from parlake.model import TABLES, WAREHOUSE, TableDef, conform_to
 from parlake.operators.bind import ROW_ID, bind_rows, conform_rows
 from parlake.session import checkpoint_root
-from parlake.sources.batch import Batch, classified_sources
+from parlake.sources.batch import Batch, classified_sources, read_sources
 
 # Batch key sets up to this many distinct keys are broadcast to probe stored tables.
 BROADCAST_KEY_LIMIT = 2_000_000
@@ -193,7 +193,8 @@ class LoadRun:
 
     def sources(self) -> tuple[DataFrame, DataFrame]:
         if self._sources is None:
-            status, rows = classified_sources(self.batch)
+            read = self._frozen("read", lambda: read_sources(self.batch))
+            status, rows = classified_sources(self.batch, read)
             self._sources = (self._frozen("status", lambda: status), self._frozen("rows", lambda: rows))
         return self._sources
 

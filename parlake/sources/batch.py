@@ -187,17 +187,28 @@ def _header_ok(target, header):
     return F.when(target == "loan_payment", names_ok).otherwise(width_ok)
 
 
-def classified_sources(batch: Batch) -> tuple[DataFrame, DataFrame]:
+def read_sources(batch: Batch) -> DataFrame:
+    """The rows each manifest source is read from (its chosen kind only).
+
+    Columns: path, kind, position, cells, error. This is the expensive step (file
+    decoding, grid explosion); callers that need it more than once write it once.
+    """
+    kinds = _source_kinds(batch)
+    return source_rows(batch).join(kinds.select("path", "kind"), ["path", "kind"], "inner")
+
+
+def classified_sources(batch: Batch, read: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Source statuses and the data rows of sources that load.
 
+    ``read`` may hold the result of :func:`read_sources` already materialised.
+
     Returns ``(status, rows)``. ``status`` has one row per manifest source with
     path, target_table, mime_type, load_seq, reader, kind, load_order, status,
     n_rows, header. ``rows`` has the data rows of loaded sources: source_path,
     target_table, load_seq, load_order, position, header, cells.
     """
     kinds = _source_kinds(batch)
-    rows = source_rows(batch)
-    mine = rows.join(kinds.select("path", "kind"), ["path", "kind"], "inner")
+    mine = read if read is not None else read_sources(batch)
     staged_header = F.lit(None).cast("array<string>")
     for table, names in STAGED_HEADERS.items():
         staged_header = F.when(
