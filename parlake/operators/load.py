@@ -96,21 +96,29 @@ class Warehouse:
         conform_to(rows, TABLES[name]).write.mode("append").parquet(self.table_path(name))
 
 
-def present_keys(batch_keys: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+def compared(c, collation: str | None = None):
+    """A key column as keys are compared: exactly, or under a collation such as UNICODE_CI_AI."""
+    c = F.col(c) if isinstance(c, str) else c
+    return c if collation is None else F.collate(c, collation)
+
+
+def present_keys(batch_keys: DataFrame, stored: DataFrame, key: str, collation: str | None = None) -> DataFrame:
     """The batch's distinct non-NULL keys that occur in ``stored[key]``.
 
     The batch key set is counted; when small enough it is broadcast and the stored
-    table is only scanned. Beyond the limit both sides shuffle on the key.
+    table is only scanned. Beyond the limit both sides shuffle on the key. With a
+    collation, keys are compared under it and returned in its comparison form.
     """
-    keys = batch_keys.select(F.col(key)).where(F.col(key).isNotNull()).distinct()
+    keys = batch_keys.select(compared(key, collation).alias(key)).where(F.col(key).isNotNull()).distinct()
     n = keys.count()
     probe = F.broadcast(keys) if n <= BROADCAST_KEY_LIMIT else keys
-    return stored.select(key).join(probe, key, "left_semi").distinct()
+    return stored.select(compared(key, collation).alias(key)).join(probe, key, "left_semi").distinct()
 
 
-def _flag(df: DataFrame, col: str, found: DataFrame, found_col: str, flag: str) -> DataFrame:
+def _flag(df: DataFrame, col: str, found: DataFrame, found_col: str, flag: str,
+          collation: str | None = None) -> DataFrame:
     f = found.select(F.col(found_col).alias("_k")).withColumn(flag, F.lit(True))
-    return df.join(f, df[col] == f["_k"], "left").drop("_k").withColumn(
+    return df.join(f, compared(df[col], collation) == f["_k"], "left").drop("_k").withColumn(
         flag, F.coalesce(F.col(flag), F.lit(False))
     )
 
@@ -126,6 +134,10 @@ class LoadRun:
     checkpointed DataFrames, and parents "loaded in this run" come from the parent's
     classification. ``run_name`` names the run's folder (default: from ``load_ts``);
     with ``reuse_committed`` a finished run of that name is returned, not repeated.
+
+    Keys compare exactly by default. With ``key_collation="UNICODE_CI_AI"`` they compare
+    ignoring case and accents, in every check and in first-wins; a child row whose
+    parent matches that way stores the parent's spelling of the key.
     """
 
     def __init__(
@@ -138,6 +150,7 @@ class LoadRun:
         stored: dict[str, DataFrame] | None = None,
         run_name: str | None = None,
         reuse_committed: bool = False,
+        key_collation: str | None = None,
     ):
         self.batch = batch
         self.warehouse = warehouse
@@ -151,6 +164,7 @@ class LoadRun:
         self.run_dir = None
         self.run_name = run_name
         self.reuse_committed = reuse_committed
+        self.key_collation = key_collation
         if not dry:
             self.run_dir = self._choose_run_dir()
 
@@ -248,9 +262,10 @@ class LoadRun:
 
     def _classify(self, target: str) -> DataFrame:
         t = TABLES[target]
+        coll = self.key_collation
         df = self.conformed(target)
         key = F.col(t.key)
-        df = _flag(df, t.key, present_keys(df, self.stored(target), t.key), t.key, "_stored")
+        df = _flag(df, t.key, present_keys(df, self.stored(target), t.key, coll), t.key, "_stored", coll)
         checks = []
         if target == "loan_payment":
             checks.append((F.col("date_paid").isNull(), "invalid_date"))
@@ -260,9 +275,16 @@ class LoadRun:
         if t.parent_table:
             parents = self.parent_keys(t)
             pk = TABLES[t.parent_table].key
-            found = present_keys(df.select(F.col(t.parent_key).alias(pk)), parents, pk)
-            df = _flag(df, t.parent_key, found, pk, "_parent")
+            found = present_keys(df.select(F.col(t.parent_key).alias(pk)), parents, pk, coll)
+            df = _flag(df, t.parent_key, found, pk, "_parent", coll)
             checks.append((F.col(t.parent_key).isNotNull() & ~F.col("_parent"), "orphan"))
+            if coll is not None:
+                spelling = parents.where(F.col(pk).isNotNull()).groupBy(
+                    compared(pk, coll).alias("_pk")
+                ).agg(F.min(F.col(pk).cast("string")).alias("_spelling"))
+                df = df.join(spelling, compared(df[t.parent_key], coll) == spelling["_pk"], "left").withColumn(
+                    t.parent_key, F.coalesce(F.col("_spelling"), F.col(t.parent_key))
+                ).drop("_pk", "_spelling")
         checks.append((F.col("_stored"), "already_loaded"))
         reason = F.lit(None).cast("string")
         for cond, name in reversed(checks):
@@ -271,10 +293,10 @@ class LoadRun:
         order = F.struct("load_seq", "source_path", "position")
         winners = (
             df.where(F.col("_reason").isNull())
-            .groupBy(t.key)
+            .groupBy(compared(t.key, coll).alias("_gk"))
             .agg(F.min(order).alias("_first"))
         )
-        df = df.join(winners, t.key, "left")
+        df = df.join(winners, compared(df[t.key], coll) == winners["_gk"], "left").drop("_gk")
         outcome = F.coalesce(
             F.col("_reason"),
             F.when(order == F.col("_first"), F.lit("loaded")).otherwise(F.lit("duplicate_in_batch")),
@@ -293,8 +315,9 @@ class LoadRun:
         """Append the table's loaded rows whose keys it does not hold yet."""
         t = TABLES[target]
         loaded = self.classify(target).where(F.col("outcome") == "loaded").select(*t.columns)
-        already = present_keys(loaded, self.warehouse.read(target), t.key)
-        self.warehouse.append(target, loaded.join(already, t.key, "left_anti"))
+        already = present_keys(loaded, self.warehouse.read(target), t.key, self.key_collation)
+        new = _flag(loaded, t.key, already, t.key, "_held", self.key_collation).where(~F.col("_held"))
+        self.warehouse.append(target, new.drop("_held"))
 
     @property
     def committed(self) -> bool:

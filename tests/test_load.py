@@ -161,3 +161,29 @@ def test_create_warehouse_then_load(spark, tmp_path):
     refresh_catalog(spark, "lending_test")
     assert spark.table("lending_test.borrower_table").count() == 3
     assert spark.table("lending_test.loan_payment").count() == 1
+
+
+def test_case_and_accent_insensitive_keys(spark, tmp_path):
+    """Under UNICODE_CI_AI, b1 is B1: a later twin is a duplicate, and a child keeps B1."""
+    wh = Warehouse(spark, str(tmp_path / "ci"))
+    run = LoadRun(make_batch(spark), wh, TS, key_collation="UNICODE_CI_AI")
+    run.run()
+    assert outcomes(run, "borrower_table")[("b.csv", 6)] == "duplicate_in_batch"
+    ids = sorted(r.borrower_id for r in wh.read("borrower_table").collect())
+    assert ids == ["B1", "B9"]
+    exact = Warehouse(spark, str(tmp_path / "exact"))
+    LoadRun(make_batch(spark), exact, TS).run()
+    assert sorted(r.borrower_id for r in exact.read("borrower_table").collect()) == ["B1", "B9", "b1"]
+
+
+def test_child_stores_parent_spelling(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "ci2"))
+    batch = make_batch(spark)
+    batch.staged["loan_table"] = batch.staged["loan_table"].withColumn(
+        "borrower_id", F.when(F.col("loan_id") == "L9", F.lit("b9")).otherwise(F.col("borrower_id"))
+    )
+    wh.append("borrower_table", spark.createDataFrame([("B9", "S", "Z", "1", dt.datetime(2024, 1, 1))], BORROWER.schema))
+    run = LoadRun(batch, wh, TS, key_collation="UNICODE_CI_AI")
+    run.run()
+    loans = {r.loan_id: r.borrower_id for r in wh.read("loan_table").collect()}
+    assert loans["L9"] == "B9"
