@@ -138,6 +138,13 @@ class LoadRun:
     Keys compare exactly by default. With ``key_collation="UNICODE_CI_AI"`` they compare
     ignoring case and accents, in every check and in first-wins; a child row whose
     parent matches that way stores the parent's spelling of the key.
+
+    With ``sources_in_sequence`` the result equals loading each source on its own, in
+    (load_seq, source_path) order, on the tables the previous source left: a parent
+    counts only if stored or loaded by an earlier source, a key first loaded by an
+    earlier source is ``already_loaded``, and duplicates are found within a source.
+    Each rule is a per-key minimum over source order, so any number of sources load in
+    one pass.
     """
 
     def __init__(
@@ -151,6 +158,7 @@ class LoadRun:
         run_name: str | None = None,
         reuse_committed: bool = False,
         key_collation: str | None = None,
+        sources_in_sequence: bool = False,
     ):
         self.batch = batch
         self.warehouse = warehouse
@@ -165,6 +173,7 @@ class LoadRun:
         self.run_name = run_name
         self.reuse_committed = reuse_committed
         self.key_collation = key_collation
+        self.sources_in_sequence = sources_in_sequence
         if not dry:
             self.run_dir = self._choose_run_dir()
 
@@ -272,11 +281,29 @@ class LoadRun:
             checks.append((key.isNull() | F.col("loan_id").isNull(), "missing_key"))
         else:
             checks.append((key.isNull(), "missing_key"))
+        source_order = F.struct("load_seq", "source_path")
         if t.parent_table:
             parents = self.parent_keys(t)
             pk = TABLES[t.parent_table].key
-            found = present_keys(df.select(F.col(t.parent_key).alias(pk)), parents, pk, coll)
-            df = _flag(df, t.parent_key, found, pk, "_parent", coll)
+            if self.sources_in_sequence:
+                stored_parents = self.stored(t.parent_table).select(pk)
+                found = present_keys(df.select(F.col(t.parent_key).alias(pk)), stored_parents, pk, coll)
+                df = _flag(df, t.parent_key, found, pk, "_parent_stored", coll)
+                loaded_at = (
+                    self.classify(t.parent_table).where(F.col("outcome") == "loaded")
+                    .groupBy(compared(pk, coll).alias("_pk"))
+                    .agg(F.min(source_order).alias("_parent_at"))
+                )
+                df = df.join(loaded_at, compared(df[t.parent_key], coll) == loaded_at["_pk"], "left").drop("_pk")
+                # The parent table may already hold this run's appends; a key this run
+                # loads was not stored before it, so only its source order counts.
+                stored_before = F.col("_parent_stored") & F.col("_parent_at").isNull()
+                df = df.withColumn(
+                    "_parent", stored_before | F.coalesce(F.col("_parent_at") < source_order, F.lit(False)),
+                )
+            else:
+                found = present_keys(df.select(F.col(t.parent_key).alias(pk)), parents, pk, coll)
+                df = _flag(df, t.parent_key, found, pk, "_parent", coll)
             checks.append((F.col(t.parent_key).isNotNull() & ~F.col("_parent"), "orphan"))
             if coll is not None:
                 spelling = parents.where(F.col(pk).isNotNull()).groupBy(
@@ -297,10 +324,11 @@ class LoadRun:
             .agg(F.min(order).alias("_first"))
         )
         df = df.join(winners, compared(df[t.key], coll) == winners["_gk"], "left").drop("_gk")
-        outcome = F.coalesce(
-            F.col("_reason"),
-            F.when(order == F.col("_first"), F.lit("loaded")).otherwise(F.lit("duplicate_in_batch")),
-        )
+        later_source = F.struct(F.col("_first.load_seq"), F.col("_first.source_path")) != source_order
+        first_wins = F.when(order == F.col("_first"), F.lit("loaded")).otherwise(F.lit("duplicate_in_batch"))
+        if self.sources_in_sequence:
+            first_wins = F.when(later_source, F.lit("already_loaded")).otherwise(first_wins)
+        outcome = F.coalesce(F.col("_reason"), first_wins)
         return df.select(
             *ROW_ID,
             F.lit(target).alias("target_table"),

@@ -1,9 +1,10 @@
 """Loading a landing batch as a stream of arriving sources.
 
-Manifest rows arrive as files in a folder, in load order; each trigger takes one
-file and loads the sources it names with :class:`parlake.operators.load.LoadRun`,
-on the warehouse as the previous trigger left it. So a child whose parent arrives in
-a later source is an orphan, and a key seen in an earlier source is already loaded.
+Manifest rows arrive as files in a folder, in load order; each trigger loads the
+sources that have arrived with :class:`parlake.operators.load.LoadRun` in source
+order, on the warehouse as the previous trigger left it. The result equals loading
+the sources one at a time: a child whose parent arrives in a later source is an
+orphan, and a key seen in an earlier source is already loaded.
 
 Exactly once: the stream's checkpoint records which manifest files are done, and a
 trigger that is re-executed after a stop reuses its load run (same folder, frozen
@@ -25,9 +26,16 @@ from parlake.sources.batch import Batch
 MANIFEST_SCHEMA = "path string, mime_type string, target_table string, load_seq int"
 
 
-def manifest_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Manifest rows arriving as Parquet files in ``folder``, one file per trigger."""
-    return spark.readStream.schema(MANIFEST_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
+def manifest_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Manifest rows arriving as Parquet files in ``folder``, oldest first.
+
+    By default a trigger takes every file that has arrived; the load keeps source
+    order inside a trigger, so the result does not depend on how files are grouped.
+    """
+    reader = spark.readStream.schema(MANIFEST_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(folder)
 
 
 def ingest_landing(
@@ -51,7 +59,8 @@ def ingest_landing(
             max_rows=batch.max_rows,
             max_cols=batch.max_cols,
         )
-        run = LoadRun(part, warehouse, load_ts, run_name=f"stream-epoch-{epoch}", reuse_committed=True)
+        run = LoadRun(part, warehouse, load_ts, run_name=f"stream-epoch-{epoch}", reuse_committed=True,
+                      sources_in_sequence=True)
         counts = run.run()
         counts.write.mode("overwrite").parquet(os.path.join(outcomes, f"epoch={epoch}"))
 

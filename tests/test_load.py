@@ -187,3 +187,35 @@ def test_child_stores_parent_spelling(spark, tmp_path):
     run.run()
     loans = {r.loan_id: r.borrower_id for r in wh.read("loan_table").collect()}
     assert loans["L9"] == "B9"
+
+
+def _one_source(batch, path):
+    return Batch(manifest=batch.manifest.where(F.col("path") == path), staged=batch.staged,
+                 landed_files=batch.landed_files, sheet_exports=batch.sheet_exports)
+
+
+def test_sources_in_sequence_equal_one_load_per_source(spark, tmp_path):
+    """One pass in source order gives what loading each source on its own gives."""
+    batch = make_batch(spark)
+    # Made-up reordering: the loans arrive first, so their borrowers are not there yet,
+    # and a second borrower source resends B1.
+    batch.manifest = batch.manifest.withColumn(
+        "load_seq", F.when(F.col("path") == "l.csv", F.lit(0)).otherwise(F.col("load_seq"))
+    ).unionByName(spark.createDataFrame([("b9.csv", "text/csv", "borrower_table", 8)], batch.manifest.schema))
+    batch.staged["borrower_table"] = batch.staged["borrower_table"].unionByName(spark.createDataFrame(
+        [("b9.csv", 2, "B1", "S", "Q", "2", None), ("b9.csv", 3, "B7", "S", "Q", "2", None),
+         ("b9.csv", 4, "B7", "S", "Q", "3", None)], batch.staged["borrower_table"].schema))
+    one = Warehouse(spark, str(tmp_path / "one"))
+    run = LoadRun(batch, one, TS, sources_in_sequence=True)
+    counts = {(r.target_table, r.outcome): r.n_rows for r in run.run().collect()}
+    each = Warehouse(spark, str(tmp_path / "each"))
+    seq = {}
+    for i, r in enumerate(batch.manifest.orderBy("load_seq", "path").collect()):
+        part = LoadRun(_one_source(batch, r.path), each, TS, run_name=f"src-{i}")
+        for c in part.run().collect():
+            seq[(c.target_table, c.outcome)] = seq.get((c.target_table, c.outcome), 0) + c.n_rows
+    assert counts == seq
+    assert counts[("loan_table", "orphan")] == 2
+    assert counts[("borrower_table", "already_loaded")] == 1
+    for t in ("borrower_table", "loan_table", "payment_schedule", "loan_payment"):
+        assert sorted(map(tuple, one.read(t).collect())) == sorted(map(tuple, each.read(t).collect()))
