@@ -113,8 +113,9 @@ def _payment_highs(payments: DataFrame, as_of) -> DataFrame:
 
 def overdue_loans(schedule: DataFrame, payments: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Loans in arrears at ``as_of``: arrears and age of the oldest open instalment."""
+    # Only instalments due by as_of matter here, so their date filter reaches the scan.
     return (
-        loan_positions(schedule, payments, as_of)
+        loan_positions(kept_instalments(schedule, as_of), payments, as_of)
         .where(F.col("arrears") > 0)
         .select("loan_id", "arrears", F.col("days_past_due").cast("int").alias("days_past_due"))
     )
@@ -124,7 +125,7 @@ def _arrears_spans(schedule: DataFrame, payments: DataFrame, as_of) -> DataFrame
     """Spans of days over which a loan's arrears stay the same and above 0."""
     a = as_date(as_of)
     return (
-        daily_ledger(schedule, payments, as_of)
+        daily_ledger(kept_instalments(schedule, as_of), payments, as_of)
         .where((F.col("day") <= a) & (F.col("arrears") > 0))
         .select("loan_id", F.col("day").alias("start"),
                 F.date_sub(F.col("next_day"), 1).alias("end"), "arrears")
@@ -280,7 +281,7 @@ def overpaid_loans(schedule: DataFrame, payments: DataFrame, as_of=DEFAULT_AS_OF
 def payment_gaps(schedule: DataFrame, payments: DataFrame, as_of=DEFAULT_AS_OF, n: int = 60) -> DataFrame:
     """Loans in arrears with no payment in the ``n`` days ending at ``as_of``."""
     a = as_date(as_of)
-    pos = loan_positions(schedule, payments, as_of).where(F.col("arrears") > 0)
+    pos = loan_positions(kept_instalments(schedule, as_of), payments, as_of).where(F.col("arrears") > 0)
     quiet = F.col("last_payment_date").isNull() | (F.col("last_payment_date") <= F.date_sub(a, n))
     return pos.where(quiet).select(
         "loan_id",

@@ -113,14 +113,21 @@ def schedule_vs_loan_terms(loans: DataFrame, schedule: DataFrame) -> DataFrame:
 
 
 def duplicate_payment_suspects(payments: DataFrame) -> DataFrame:
-    """Payments of one loan on one day for the same amount: possible double entries."""
+    """Payments of one loan on one day for the same amount: possible double entries.
+
+    Groups are counted first, which combines map-side; payment ids are collected only
+    for the groups holding two or more payments, so no list is built for the many
+    groups of one.
+    """
+    keys = ["loan_id", "date_paid", "amount_paid"]
+    dated = payments.where(F.col("date_paid").isNotNull() & F.col("amount_paid").isNotNull())
+    suspects = dated.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_payments")).where(F.col("n_payments") >= 2)
     return (
-        payments.where(F.col("date_paid").isNotNull() & F.col("amount_paid").isNotNull())
-        .groupBy("loan_id", "date_paid", "amount_paid")
-        .agg(F.count(F.lit(1)).alias("n_payments"), F.collect_list("payment_id").alias("ids"))
-        .where(F.col("n_payments") >= 2)
-        .select("loan_id", "date_paid", "amount_paid", "n_payments",
-                F.sort_array("ids").alias("payment_ids"))
+        dated.select(*keys, "payment_id")
+        .join(suspects, keys, "inner")
+        .groupBy(*keys, "n_payments")
+        .agg(F.sort_array(F.collect_list("payment_id")).alias("payment_ids"))
+        .select(*keys, "n_payments", "payment_ids")
     )
 
 
