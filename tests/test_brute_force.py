@@ -98,3 +98,62 @@ def test_mixed_dates_match_python(spark, data_dir):
         rows = jobs.parse_mixed_dates(spark, folder).collect()
         assert rows
         assert {r.raw: r.parsed for r in rows} == {r.raw: _parse(r.raw) for r in rows}
+
+
+NUMBER_RE = re.compile(r"^[+-]?\d+(\.\d+)?([eE][+-]?\d+)?$")
+# Column types checked by validate_source: (precision, scale) for decimals, "int" for INT.
+NUMBER_TYPES = {
+    ("loan_rows", "term"): "int", ("loan_rows", "interest_rate"): (5, 2),
+    ("loan_rows", "loan_amount"): (25, 2), ("loan_rows", "downpayment"): (25, 2),
+    ("schedule_rows", "expected_payment_amount"): (15, 2), ("payment_rows", "date_paid"): (15, 4),
+}
+DATE_COLUMNS = {("loan_rows", "date_of_release"), ("loan_rows", "maturity_date"),
+                ("schedule_rows", "expected_payment_date"), ("payment_rows", "amount_paid")}
+
+
+def _number_ok(text, spec):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    s = text.strip()
+    if not NUMBER_RE.match(s):
+        return False
+    d = Decimal(s)
+    if spec == "int":
+        v = d.quantize(Decimal(1), rounding=ROUND_HALF_UP)
+        return -2**31 <= v <= 2**31 - 1
+    p, sc = spec
+    v = d.quantize(Decimal(1).scaleb(-sc), rounding=ROUND_HALF_UP)
+    return abs(v) < Decimal(10) ** (p - sc)
+
+
+def _invalid(table, column, text):
+    if text is None:
+        return False
+    if (table, column) in DATE_COLUMNS:
+        return _parse(text) is None
+    if (table, column) in NUMBER_TYPES:
+        return not _number_ok(text, NUMBER_TYPES[(table, column)])
+    if (table, column) == ("borrower_rows", "created_at"):
+        try:
+            return not re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", text) or \
+                dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S") is None
+        except ValueError:
+            return True
+    return False
+
+
+def test_validate_source_matches_python(spark, data_dir):
+    for folder in (os.path.join(data_dir, "sf0.01"), os.path.join(data_dir, "odd")):
+        t = Tables(spark, folder)
+        want = {}
+        for table in ("borrower_rows", "loan_rows", "schedule_rows", "payment_rows"):
+            df = t.read(table)
+            cols = [c for c in df.columns if c not in ("source_path", "line_no")]
+            rows = df.select(*cols).collect()
+            for c in cols:
+                values = [r[c] for r in rows]
+                want[(table, c)] = (len(values), sum(v is None for v in values),
+                                    sum(_invalid(table, c, v) for v in values))
+        got = {(r.table_name, r.column_name): (r.n_rows, r.n_missing, r.n_invalid)
+               for r in jobs.validate_source(spark, folder).collect()}
+        assert got == want
