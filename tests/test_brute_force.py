@@ -157,3 +157,30 @@ def test_validate_source_matches_python(spark, data_dir):
         got = {(r.table_name, r.column_name): (r.n_rows, r.n_missing, r.n_invalid)
                for r in jobs.validate_source(spark, folder).collect()}
         assert got == want
+
+
+def _fits(kind, text):
+    s = text.strip()
+    if kind == "int":
+        return bool(re.fullmatch(r"[+-]?\d+", s)) and -2**31 <= int(s) <= 2**31 - 1
+    if kind == "decimal":
+        return bool(NUMBER_RE.match(s))
+    return _parse(text) is not None
+
+
+def test_infer_source_types_matches_python(spark, data_dir):
+    for folder in (os.path.join(data_dir, "sf0.01"), os.path.join(data_dir, "odd")):
+        t = Tables(spark, folder)
+        want = {}
+        for table in ("borrower_rows", "loan_rows", "schedule_rows", "payment_rows"):
+            df = t.read(table)
+            cols = [c for c in df.columns if c not in ("source_path", "line_no")]
+            rows = df.select(*cols).collect()
+            for c in cols:
+                values = [r[c] for r in rows if r[c] is not None]
+                kind = next((k for k in ("int", "decimal", "date") if values and all(_fits(k, v) for v in values)),
+                            "string")
+                want[(table, c)] = (len(values), kind)
+        got = {(r.table_name, r.column_name): (r.n_values, r.inferred_type)
+               for r in jobs.infer_source_types(spark, folder).collect()}
+        assert got == want
