@@ -184,3 +184,31 @@ def test_infer_source_types_matches_python(spark, data_dir):
         got = {(r.table_name, r.column_name): (r.n_values, r.inferred_type)
                for r in jobs.infer_source_types(spark, folder).collect()}
         assert got == want
+
+
+def _promoted(exports):
+    """Header promotion written out: Sheet1, first 1000 rows, 26 columns, leftmost name wins."""
+    out = {}
+    for r in exports:
+        if r["range"].split("!")[0] != "Sheet1" or r["values"] is None:
+            continue
+        rows = [cells[:26] for cells in r["values"][:1000]]
+        if not rows:
+            continue
+        header = rows[0]
+        for i, cells in enumerate(rows[1:], start=2):
+            record = {}
+            for j, name in enumerate(header):
+                if name is None or name in record:
+                    continue
+                v = cells[j] if j < len(cells) else None
+                record[name] = v if v != "" else None
+            out[(r["path"], i)] = record
+    return out
+
+
+def test_promote_header_matches_python(spark, data_dir):
+    for folder in (os.path.join(data_dir, "sf0.01"), os.path.join(data_dir, "odd")):
+        exports = Tables(spark, folder).sheet_exports.collect()
+        got = {(r.path, r.position): dict(r.record) for r in jobs.promote_header(spark, folder).collect()}
+        assert got == _promoted(exports) and got
