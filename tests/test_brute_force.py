@@ -212,3 +212,22 @@ def test_promote_header_matches_python(spark, data_dir):
         exports = Tables(spark, folder).sheet_exports.collect()
         got = {(r.path, r.position): dict(r.record) for r in jobs.promote_header(spark, folder).collect()}
         assert got == _promoted(exports) and got
+
+
+def test_first_wins_matches_python(spark, sf001):
+    from parlake.operators.load import batch_keys
+    from parlake.sources.batch import Batch, classified_sources
+
+    _, rows = classified_sources(Batch.from_folder(spark, sf001))
+    keyed = batch_keys(rows).collect()
+    want = {}
+    for r in sorted(keyed, key=lambda r: (r.load_seq, r.source_path, r.position)):
+        if r.record_key is None:
+            continue
+        k = (r.target_table, r.record_key)
+        if k not in want:
+            want[k] = [r.source_path, r.position, 0]
+        want[k][2] += 1
+    got = {(r.target_table, r.record_key): [r.source_path, r.position, r.n_rows]
+           for r in jobs.dedupe_first_wins(spark, sf001).collect()}
+    assert got == want and got
