@@ -6,9 +6,10 @@ ranks them. The lowest rank under each shift is a signature coordinate. Coordina
 banded, and documents that agree on a band are compared.
 
 Documents with equal sets form a class, and only one of each class is compared. Within a
-band's bucket, members first meet the bucket's centre only. Members that stay unconnected meet
-a second centre, and then every member of another component. So a large group of near copies
-costs about two comparisons a member, and no link between two candidates is lost.
+band's bucket, members first meet the bucket's centre only: the one that shares buckets with
+the most others. Those that stay apart meet other members of the largest component there, and
+in the end every member of another component. So a large group of near copies costs a few
+comparisons a member, and no link between two candidates is lost.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ COORDINATES, BANDS = 128, 32
 # Of 128 one-bit coordinates, unequal ones beyond which a similarity of 0.8 is ruled out: 13
 # are expected, and 33 lie six deviations above.
 SKETCH_DISTANCE = 33
+# Rounds in which members meet only their bucket's centre, before all that are left meet.
+CENTRES = 1
 # Shingles whose coordinates are worked out together, so that arrays stay in the CPU's cache.
 CHUNK = 1 << 15
 
@@ -138,20 +141,26 @@ def whole_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
 
 
 def alike(a: str, b: str, percent: int) -> Column:
-    """Whether set sizes and sketches leave a similarity of ``percent`` possible."""
+    """Whether sizes, unshared shingles and sketches leave a similarity of ``percent`` possible."""
     size_a, size_b = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    # Shingles that no other candidate has count for the union only.
+    own = F.col(f"{a}.own") + F.col(f"{b}.own")
+    most, least = (f(size_a - F.col(f"{a}.own"), size_b - F.col(f"{b}.own")) for f in (F.greatest, F.least))
     apart = sum((F.bit_count(F.col(f"{a}.sketch_{i}").bitwiseXOR(F.col(f"{b}.sketch_{i}"))) for i in range(2)), F.lit(0))
-    return (100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b)) & (apart <= SKETCH_DISTANCE)
+    return (100 * least >= percent * (own + most)) & (apart <= SKETCH_DISTANCE)
+
+
+def reaches(a: str, b: str, percent: int) -> Column:
+    """Whether two whole sets reach the similarity."""
+    shared = F.size(F.array_intersect(a, b))
+    return 100 * shared >= percent * (F.size(a) + F.size(b) - shared)
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets reach the similarity."""
     a = sets.select(F.col("node").alias("a"), F.col("set").alias("set_a"))
     b = sets.select(F.col("node").alias("b"), F.col("set").alias("set_b"))
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    return (pairs.join(a, "a").join(b, "b").withColumn("shared", shared)
-            .where(100 * F.col("shared") >= percent * (F.size("set_a") + F.size("set_b") - F.col("shared")))
-            .select("a", "b"))
+    return pairs.join(a, "a").join(b, "b").where(reaches("set_a", "set_b", percent)).select("a", "b")
 
 
 def class_links(docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
@@ -162,29 +171,37 @@ def class_links(docs: DataFrame, classes: DataFrame, width: int, percent: int) -
     in_bucket = cut(members.select("node").distinct().join(classes.drop("bands"), "node"))
     sets = cut(whole_sets(docs, in_bucket.select("node", "doc_id", "digest"), width).dropDuplicates(["node"]))
     facts = in_bucket.select("node", "n_shingles", F.col("sketch")[0].alias("sketch_0"), F.col("sketch")[1].alias("sketch_1"))
+    # A group's original meets more others than its copies do, which makes it the best centre.
+    met = cut(members.join(members.groupBy("bucket").count(), "bucket").groupBy("node").agg(F.sum("count").alias("met")))
+    lone = (sets.select("node", F.explode("set").alias("shingle")).groupBy("shingle")
+            .agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1").groupBy("node").agg(F.count("*").alias("own")))
+    facts = cut(facts.join(met, "node").join(lone, "node", "left").fillna(0, ["own"]))
     links = None
-    components = facts.select("node", F.col("node").alias("component"))
-    for step in ("centre", "second centre", "rest"):
+    components = facts.select("node", F.col("node").alias("component"), F.lit(1).alias("size"))
+    for step in range(CENTRES + 1):
         known = members.join(facts.join(components, "node"), "node")
+        order = [F.col("met")] if step == 0 else [F.xxhash64("node", "bucket", F.lit(step))]
         torn = known.groupBy("bucket").agg(
             F.min("component").alias("first"), F.max("component").alias("last"),
-            F.min(F.struct(F.xxhash64("node", F.lit(step)).alias("order"), *facts.columns, "component")).alias("centre"),
+            F.max(F.struct("size", *order, *[F.col(c).alias(f"centre_{c}") for c in (*facts.columns, "component")])).alias("centre"),
         ).where("first <> last")
-        if step == "rest":
-            left = known.join(torn.select("bucket"), "bucket")
-            candidates = left.alias("x").join(
-                left.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") < F.col("y.component"))
-                & alike("x", "y", percent))
-            candidates = candidates.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+        if step == CENTRES:
+            # Whole sets are compared inside the join, so that pairs without a link are never rows.
+            left = known.join(torn.select("bucket"), "bucket").join(sets, "node")
+            found = left.alias("x").join(left.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & (
+                F.col("x.component") < F.col("y.component")) & alike("x", "y", percent) & reaches("x.set", "y.set", percent)
+            ).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
         else:
-            candidates = known.alias("x").join(torn.select("bucket", "centre.*").alias("y"), (
-                F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component"))
-                & alike("x", "y", percent)).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-        found = confirmed(candidates.distinct(), sets, percent)
+            centres = torn.select("bucket", *[F.col(f"centre.centre_{c}").alias(c) for c in (*facts.columns, "component")])
+            pairs = known.alias("x").join(centres.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & (
+                F.col("x.component") != F.col("y.component")) & alike("x", "y", percent)).select(
+                F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+            found = confirmed(pairs.distinct(), sets, percent)
         links = cut(found if links is None else links.union(found))
         linked = cut(connected_components(links))
-        components = facts.select("node").join(linked, "node", "left").select(
-            "node", F.coalesce("component", "node").alias("component"))
+        sizes = linked.groupBy("component").agg(F.count("*").cast("int").alias("size"))
+        components = facts.select("node").join(linked.join(sizes, "component"), "node", "left").select(
+            "node", F.coalesce("component", "node").alias("component"), F.coalesce("size", F.lit(1)).alias("size"))
     return linked
 
 
