@@ -37,7 +37,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents' tokens into windows of 2048."""
-    return packing.pack_documents(docs, tokenizer_path("byte_bpe_50k.json"), END_OF_TEXT)
+    return packing.pack_documents(docs, tokenizer_path("byte_bpe_50k"), END_OF_TEXT)
 
 
 STAGES = [

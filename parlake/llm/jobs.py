@@ -24,7 +24,7 @@ END_OF_TEXT = 1
 
 
 def tokenizer_path(name: str) -> str:
-    """A tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
+    """A tokenizer file, or the name that several share, in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
@@ -74,7 +74,7 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents' tokens in windows of 2048."""
-    return packing.pack_documents(Tables(spark, folder).documents, tokenizer_path("byte_bpe_50k.json"), END_OF_TEXT)
+    return packing.pack_documents(Tables(spark, folder).documents, tokenizer_path("byte_bpe_50k"), END_OF_TEXT)
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

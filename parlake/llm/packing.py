@@ -9,22 +9,24 @@ capacity, the batch is balanced anew over one window more.
 
 from __future__ import annotations
 
+import base64
 import heapq
-import os
+import re
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from parlake.llm.segments import Segments
-
 # Windows balanced together. More give less padding and take more time.
 WINDOWS = 64
 # Share of a batch's capacity that is filled before it is balanced.
 FILL = 0.97
+# How byte-pair vocabularies of this kind split a text before merging, and their end-of-text string.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"
+LONG_SPACE = re.compile(r"\s{10000}")
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
 
@@ -59,16 +61,31 @@ def fit(sizes: list[int], capacity: int) -> list[list[int]]:
         windows += 1
 
 
-def byte_pair_ids(tokenizer_file: str) -> Segments:
-    """Segments whose values are their token ids under the given tokenizer file."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
+def byte_pair_encoder(vocabulary: str):
+    """A function from a text to its token ids.
+
+    ``vocabulary`` is the path, without its ending, of a file of byte-pair ranks
+    (``.tiktoken``) and of the same vocabulary for the slower tokenizer (``.json``), which
+    takes texts with runs of white space too long for the faster one. An end-of-text string
+    inside a text becomes the token after the last rank.
+    """
+    import tiktoken
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    return Segments(lambda new: [e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)])
+    with open(f"{vocabulary}.tiktoken", "rb") as file:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+    slower = Tokenizer.from_file(f"{vocabulary}.json")
+
+    def encode(text: str) -> list[int]:
+        if LONG_SPACE.search(text):
+            return slower.encode(text, add_special_tokens=False).ids
+        return encoding.encode(text, allowed_special="all")
+
+    return encode
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 2048) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, capacity: int = 2048) -> DataFrame:
     """One row per piece of a document, with its window and its place there.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. A document is its
@@ -83,7 +100,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
         from pyspark import TaskContext
 
         window = TaskContext.get().partitionId() << 33
-        store = byte_pair_ids(tokenizer_file)
+        encode = byte_pair_encoder(vocabulary)
         names = [part.split()[0] for part in PIECES.split(", ")]
         waiting, total = [], 0
 
@@ -101,9 +118,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
         for batch in batches:
             doc_ids, texts = (batch.column(i) for i in range(2))
             for at in range(0, len(texts), 64):
-                some = [t or "" for t in texts.slice(at, 64).to_pylist()]
-                for doc_id, codes in zip(doc_ids.slice(at, 64).to_pylist(), store.add(some)):
-                    ids = np.fromiter(chain(chain.from_iterable(map(store.values.__getitem__, codes)), [end_id]), "<u4")
+                for doc_id, text in zip(doc_ids.slice(at, 64).to_pylist(), texts.slice(at, 64).to_pylist()):
+                    ids = np.array([*encode(text or ""), end_id], "<u4")
                     whole = []
                     for start in range(0, len(ids), capacity):
                         part = ids[start:start + capacity]

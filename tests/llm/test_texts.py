@@ -20,7 +20,7 @@ WORD = re.compile("[^\\x20\\x09-\\x0D]+")
 
 # Made-up documents: odd, empty, null, repeated and clashing ones.
 ODD = [None, "", " \n\t ", "one", "one two three", "a b c d", "A B c d", "é É é ß İ", "x" * 5000, "word " * 3000,
-       "1 " * 4000, "line\nline\n\nline \nother", "日本語 テキスト", "a\x1cb c\xa0d", "<|endoftext|> end<|endoftext|>", "a  b \n c  ",
+       "1 " * 4000, "a" + " " * 30000 + "b", "line\nline\n\nline \nother", "日本語 テキスト", "a\x1cb c\xa0d", "<|endoftext|> end<|endoftext|>", "a  b \n c  ",
        "mail a@b.cd.@x.yz _e@f.gh a@b@c.com x@y", "1.2.3.4 256.1.1.1 1.2.3.4.5 001.02.3.04 1.2.3", "4111 1111 1111 1111 and 4111111111111112",
        "+1 (076) 555-8046 or +12 3 or +1234567890123456", 'token = "254a3ed195c502ef96b5857aa82e5fbcfb6b6856" here',
        "𝒳 me@mail.example.com 𝒳 10.0.0.1"]
@@ -65,7 +65,7 @@ def test_keys_are_learned_from_votes(odd, documents):
     model = pii.fit_spans(documents)
     assert model.reliability["context"][1][0] > model.reliability["context"][1][1]
     rows = {r.doc_id: r.weak for r in pii.find_personal_data(odd, model).collect()}
-    assert [s.kind for s in rows[20]] == ["key"]
+    assert [s.kind for s in rows[21]] == ["key"]
     # A made-up checksum and a plain long word are not personal data.
     clean = odd.sparkSession.createDataFrame([(1, "sha256 checksum 254a3ed195c502ef96b5857aa82e5fbcfb6b6856"), (2, "a" * 40)], "doc_id long, text string")
     assert all(not r.weak for r in pii.find_personal_data(clean, model).collect())
@@ -82,7 +82,7 @@ def test_masking_leaves_clean_texts_alone(odd, documents):
         assert not base_spans(row.text)
         if not any(spans[row.doc_id]):
             assert row == before[row.doc_id]
-    assert {r.doc_id: r.text for r in masked.collect()}[21] == "𝒳 [EMAIL] 𝒳 [IP]"
+    assert {r.doc_id: r.text for r in masked.collect()}[22] == "𝒳 [EMAIL] 𝒳 [IP]"
 
 
 def plain_quality(text):
@@ -97,7 +97,7 @@ def plain_quality(text):
 
 def test_quality_measures_equal_plain_count(odd, documents):
     judged = quality.judge_quality(both(odd, documents), carry=("text", "source")).collect()
-    assert len(judged) == 1024
+    assert len(judged) == 1025
     for row in judged:
         want = plain_quality(row.row.text)
         assert tuple(row[m] for m in quality.MEASURES) == want
@@ -181,7 +181,7 @@ def test_empty_tables(spark):
     for run in (pii.find_personal_data, pii.mask_personal_data, quality.keep_good, quality.judge_quality, near_dedup.near_duplicates,
                 near_dedup.drop_near_duplicates, mixing.mix_sources):
         assert run(empty).count() == 0
-    assert packing.pack_documents(empty, jobs.tokenizer_path("byte_bpe_50k.json"), 1).count() == 0
+    assert packing.pack_documents(empty, jobs.tokenizer_path("byte_bpe_50k"), 1).count() == 0
     assert token_count.count_tokens(empty, jobs.tokenizer_path("word_bpe_49k.json")).count() == 0
 
 
@@ -204,8 +204,8 @@ def test_mix_reaches_target_weights(documents, odd):
 
 
 def test_packed_pieces_rebuild_the_documents(odd, documents):
-    path = jobs.tokenizer_path("byte_bpe_50k.json")
-    tokenizer = Tokenizer.from_file(path)
+    path = jobs.tokenizer_path("byte_bpe_50k")
+    tokenizer = Tokenizer.from_file(jobs.tokenizer_path("byte_bpe_50k.json"))  # the same vocabulary
     table = both(odd, documents).withColumn("doc_id", F.monotonically_increasing_id()).cache()
     ids = {r.doc_id: np.array([*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 1], "<u4") for r in table.collect()}
     pieces = packing.pack_documents(table, path, 1).collect()
