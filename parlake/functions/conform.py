@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 US_DATE = r"^\d{1,2}/\d{1,2}/\d{4}$"
 NAMED_MONTH_DATE = r"^\d{1,2} [A-Za-z]{3} \d{4}$"
-TIME_SUFFIX = r" \d{2}:\d{2}:\d{2}$"
+TIME_SUFFIX = r" ([01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
 
 # A number: optional sign, digits with an optional fraction, optional exponent.
 NUMBER = r"^[+-]?\d+(\.\d+)?([eE][+-]?\d+)?$"
@@ -29,6 +29,11 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def stripped(c) -> Column:
+    """Text without the white space around it: spaces, tabs and line ends."""
+    return F.btrim(_col(c), F.lit(" \t\n\x0b\x0c\r"))
+
+
 def _try_cast(c: Column, to: str) -> Column:
     return c.try_cast(to)
 
@@ -39,7 +44,7 @@ def parse_mixed_date(c) -> Column:
     Forms: yyyy-MM-dd, M/d/yyyy (month first), d MMM yyyy (English month, any case),
     each optionally followed by a space and HH:mm:ss, which is dropped.
     """
-    s = F.regexp_replace(F.trim(_col(c)), TIME_SUFFIX, "")
+    s = F.regexp_replace(stripped(c), TIME_SUFFIX, "")
     named = F.initcap(F.lower(s))
     return (
         F.when(s.rlike(ISO_DATE), F.try_to_date(s, "yyyy-MM-dd"))
@@ -58,7 +63,7 @@ def parse_timestamp_text(c) -> Column:
 
 
 def is_number(c) -> Column:
-    return F.trim(_col(c)).rlike(NUMBER)
+    return stripped(c).rlike(NUMBER)
 
 
 def _bound(precision: int, scale: int) -> str:
@@ -75,18 +80,16 @@ def conform_decimal(c, precision: int, scale: int, mode: str = "null") -> Column
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
-    s = F.trim(_col(c))
+    s = stripped(c)
     target = f"decimal({precision},{scale})"
-    exact = _try_cast(s, "decimal(38,10)")
     valid = s.rlike(NUMBER)
     if mode == "null":
-        return F.when(valid, _try_cast(exact, target))
+        return F.when(valid, _try_cast(s, target))
     lead = F.regexp_extract(s, LEADING_NUMBER, 1)
     text = F.when(valid, s).when(lead != "", lead).otherwise(F.lit("0"))
-    value = _try_cast(text, "decimal(38,10)")
     hi = F.lit(_bound(precision, scale)).cast(target)
     negative = text.startswith("-")
-    fitted = _try_cast(value, target)
+    fitted = _try_cast(text, target)
     return (
         F.when(s.isNull(), F.lit(None).cast(target))
         .when(fitted.isNotNull(), fitted)
@@ -99,13 +102,13 @@ def conform_int(c, mode: str = "null") -> Column:
     """Text to INT, rounding half up to a whole number (12.5 gives 13)."""
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
-    s = F.trim(_col(c))
+    s = stripped(c)
     whole = _try_cast(conform_decimal(s, 38, 0, "null"), "int")
     if mode == "null":
         return whole
     lead = F.regexp_extract(s, LEADING_NUMBER, 1)
     text = F.when(s.rlike(NUMBER), s).when(lead != "", lead).otherwise(F.lit("0"))
-    rounded = _try_cast(_try_cast(text, "decimal(38,10)"), "decimal(38,0)")
+    rounded = _try_cast(text, "decimal(38,0)")
     fitted = _try_cast(rounded, "int")
     return (
         F.when(s.isNull(), F.lit(None).cast("int"))

@@ -335,10 +335,10 @@ def _dry_run(spark, folder):
     return loading.LoadRun(_batch(spark, folder), None, dry=True, stored=_stored(spark, folder))
 
 
-def _real_run(spark, folder, load_ts=loading.DEFAULT_LOAD_TS):
+def _real_run(spark, folder, load_ts=loading.DEFAULT_LOAD_TS, only=None):
     """A load into a fresh warehouse that extends the folder's tables as a snapshot."""
     wh = loading.Warehouse(spark, scratch_path(spark, "warehouse"), base=folder)
-    run = loading.LoadRun(_batch(spark, folder), wh, load_ts)
+    run = loading.LoadRun(_batch(spark, folder), wh, load_ts, only=only)
     run.run()
     return run
 
@@ -364,27 +364,27 @@ def load_warehouse(spark, folder, load_ts=loading.DEFAULT_LOAD_TS):
 
 
 def load_borrowers(spark, folder):
-    return _real_run(spark, folder).table_outcomes("borrower_table")
+    return _real_run(spark, folder, only="borrower_table").table_outcomes("borrower_table")
 
 
 def load_loans(spark, folder):
-    return _real_run(spark, folder).table_outcomes("loan_table")
+    return _real_run(spark, folder, only="loan_table").table_outcomes("loan_table")
 
 
 def load_schedule(spark, folder):
-    return _real_run(spark, folder).table_outcomes("payment_schedule")
+    return _real_run(spark, folder, only="payment_schedule").table_outcomes("payment_schedule")
 
 
 def load_payments(spark, folder):
-    return _real_run(spark, folder).table_outcomes("loan_payment")
+    return _real_run(spark, folder, only="loan_payment").table_outcomes("loan_payment")
 
 
 def reject_report(spark, folder):
-    return _real_run(spark, folder).rejects()
+    return _dry_run(spark, folder).rejects()
 
 
 def reconcile_load(spark, folder):
-    return _real_run(spark, folder).reconcile()
+    return _dry_run(spark, folder).reconcile()
 
 
 def write_jdbc(spark, folder, url=None):

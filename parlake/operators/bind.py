@@ -8,6 +8,8 @@ repaired as it is bound.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,13 +79,15 @@ def conform_rows(bound: DataFrame, target: str, load_ts, mode: str = "null") ->
     a valid timestamp.
     """
     t = TABLES[target]
-    ts = F.lit(load_ts).cast("timestamp")
+    # Written as UTC text, so that the clock zone of the driver's machine plays no part.
+    utc = load_ts.astimezone(dt.timezone.utc).replace(tzinfo=None) if load_ts.tzinfo else load_ts
+    ts, local_ts = F.lit(f"{utc}Z").cast("timestamp"), F.lit(str(utc)).cast("timestamp_ntz")
     txt = {c: conform_text(c, n) for c, n in t.lengths.items() if c in bound.columns}
     if target == "borrower_table":
         cols = [
             txt["borrower_id"].alias("borrower_id"), txt["state"].alias("state"),
             txt["city"].alias("city"), txt["zip_code"].alias("zip_code"),
-            F.coalesce(parse_timestamp_text("created_at"), ts.cast("timestamp_ntz")).alias("created_at"),
+            F.coalesce(parse_timestamp_text("created_at"), local_ts).alias("created_at"),
         ]
     elif target == "loan_table":
         cols = [
@@ -95,14 +99,14 @@ def conform_rows(bound: DataFrame, target: str, load_ts, mode: str = "null") ->
             conform_decimal("downpayment", 25, 2, mode).alias("downpayment"),
             txt["payment_frequency"].alias("payment_frequency"),
             parse_mixed_date("maturity_date").alias("maturity_date"),
-            ts.cast("timestamp_ntz").alias("created_at"),
+            local_ts.alias("created_at"),
         ]
     elif target == "payment_schedule":
         cols = [
             txt["schedule_id"].alias("schedule_id"), txt["loan_id"].alias("loan_id"),
             parse_mixed_date("expected_payment_date").alias("expected_payment_date"),
             conform_decimal("expected_payment_amount", 15, 2, mode).alias("expected_payment_amount"),
-            ts.cast("timestamp_ntz").alias("created_at"),
+            local_ts.alias("created_at"),
         ]
     else:
         cols = [

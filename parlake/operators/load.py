@@ -9,16 +9,15 @@ first, so a loan may refer to a borrower loaded by the same run.
 
 Every check is a set-wise join or aggregation, never a row-at-a-time lookup:
 
-- Key presence checks probe the stored table with the batch's distinct keys. When
-  the batch's key set is small (counted first) it is broadcast, so the stored table
-  is scanned, not shuffled; otherwise both sides shuffle.
+- Key presence checks probe the stored table with the batch's distinct keys. Adaptive
+  execution broadcasts them when they are small.
 - First-wins deduplication takes ``min(load_seq, source_path, position)`` per key
   with a map-side partial aggregate, so a key repeated across a third of the batch
   costs one combined row per task, then joins back.
 
-Runs are rerunnable. A run is identified by its ``load_ts``. Its source statuses,
+Runs are rerunnable. A run is identified by its ``load_ts`` and the batch's content. Its source statuses,
 data rows and each table's classification are written once to the run's folder
-before any append; an interrupted run with the same ``load_ts`` resumes from those
+before any append; an interrupted run of the same batch resumes from those
 frozen decisions, and every append skips keys the table already holds, so no row is
 lost or stored twice and stored rows never change. A finished run is marked
 committed; loading the same batch again starts a fresh run, which finds every key
@@ -28,6 +27,7 @@ already loaded.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,8 +39,6 @@ from parlake.operators.bind import ROW_ID, bind_rows, conform_rows
 from parlake.session import checkpoint_root
 from parlake.sources.batch import Batch, classified_sources, read_sources
 
-# Batch key sets up to this many distinct keys are broadcast to probe stored tables.
-BROADCAST_KEY_LIMIT = 2_000_000
 DEFAULT_LOAD_TS = dt.datetime(2025, 7, 1, 0, 0, 0)
 REASONS = ["invalid_date", "missing_key", "orphan", "already_loaded", "duplicate_in_batch"]
 
@@ -62,6 +60,19 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds Parquet files, also those of a write that stopped part way."""
+    p, fs = _jvm_path(spark, os.path.join(path, "*.parquet"))
+    return bool(fs.globStatus(p))
+
+
+def batch_digest(batch: Batch) -> str:
+    """A digest of all rows of a batch, whatever their order."""
+    tables = [batch.manifest, *batch.staged.values(), batch.landed_files, batch.sheet_exports]
+    sums = [df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first() for df in tables]
+    return hashlib.sha256(repr([tuple(s) for s in sums]).encode()).hexdigest()[:16]
+
+
 class Warehouse:
     """The four warehouse tables as Parquet folders below ``root``.
 
@@ -83,7 +94,7 @@ class Warehouse:
         parts = []
         if self.base is not None:
             parts.append(conform_to(self.spark.read.parquet(os.path.join(self.base, f"{name}.parquet")), t))
-        if path_exists(self.spark, os.path.join(self.table_path(name), "_SUCCESS")):
+        if has_files(self.spark, self.table_path(name)):
             parts.append(conform_to(self.spark.read.parquet(self.table_path(name)), t))
         if not parts:
             return self.spark.createDataFrame([], t.schema)
@@ -105,14 +116,10 @@ def compared(c, collation: str | None = None):
 def present_keys(batch_keys: DataFrame, stored: DataFrame, key: str, collation: str | None = None) -> DataFrame:
     """The batch's distinct non-NULL keys that occur in ``stored[key]``.
 
-    The batch key set is counted; when small enough it is broadcast and the stored
-    table is only scanned. Beyond the limit both sides shuffle on the key. With a
-    collation, keys are compared under it and returned in its comparison form.
+    With a collation, keys are compared under it and returned in its comparison form.
     """
     keys = batch_keys.select(compared(key, collation).alias(key)).where(F.col(key).isNotNull()).distinct()
-    n = keys.count()
-    probe = F.broadcast(keys) if n <= BROADCAST_KEY_LIMIT else keys
-    return stored.select(compared(key, collation).alias(key)).join(probe, key, "left_semi").distinct()
+    return stored.select(compared(key, collation).alias(key)).join(keys, key, "left_semi").distinct()
 
 
 def _flag(df: DataFrame, col: str, found: DataFrame, found_col: str, flag: str,
@@ -145,6 +152,8 @@ class LoadRun:
     earlier source is ``already_loaded``, and duplicates are found within a source.
     Each rule is a per-key minimum over source order, so any number of sources load in
     one pass.
+
+    With ``only``, just that table and its parents are classified and loaded.
     """
 
     def __init__(
@@ -159,7 +168,13 @@ class LoadRun:
         reuse_committed: bool = False,
         key_collation: str | None = None,
         sources_in_sequence: bool = False,
+        only: str | None = None,
     ):
+        self.wanted = set(TABLES)
+        if only:
+            self.wanted = {only}
+            while parent := TABLES[only].parent_table:
+                self.wanted.add(only := parent)
         self.batch = batch
         self.warehouse = warehouse
         self.load_ts = load_ts
@@ -185,7 +200,8 @@ class LoadRun:
 
     def _choose_run_dir(self) -> str:
         stamp = self.load_ts.strftime("%Y%m%dT%H%M%S%f")
-        base = os.path.join(self.warehouse.root, "_load_runs", self.run_name or f"run-{stamp}")
+        name = self.run_name or f"run-{stamp}-{batch_digest(self.batch)}"
+        base = os.path.join(self.warehouse.root, "_load_runs", name)
         if self.reuse_committed:
             return base
         attempt = 0
@@ -202,8 +218,9 @@ class LoadRun:
             checkpoint_root(self.spark)
             return build().checkpoint()
         path = os.path.join(self.run_dir, name)
-        if not path_exists(self.spark, os.path.join(path, "_SUCCESS")):
+        if not path_exists(self.spark, os.path.join(path, "_FROZEN")):
             build().write.mode("overwrite").parquet(path)
+            touch(self.spark, os.path.join(path, "_FROZEN"))
         return self.spark.read.parquet(path)
 
     def stored(self, name: str) -> DataFrame:
@@ -246,7 +263,7 @@ class LoadRun:
         """
         if self._active is None:
             loaded = self.status().where(F.col("status") == "loaded")
-            self._active = {r[0] for r in loaded.select("target_table").distinct().collect()}
+            self._active = self.wanted & {r[0] for r in loaded.select("target_table").distinct().collect()}
         return self._active
 
     def _empty_classification(self, target: str) -> DataFrame:

@@ -15,6 +15,7 @@ import csv
 import datetime as dt
 import io
 import re
+import sys
 import zipfile
 from decimal import Decimal, InvalidOperation
 from xml.etree import ElementTree
@@ -44,6 +45,8 @@ def read_landed_files(spark: SparkSession, path_glob: str) -> DataFrame:
 
 # CSV -------------------------------------------------------------------------------
 
+BARE_CR, CR_STAND_IN = re.compile(r"\r(?!\n)"), "\uffff"
+
 def csv_records(content: bytes) -> list[list[str | None]]:
     """Split UTF-8 CSV text into records of fields; empty fields become None.
 
@@ -53,11 +56,14 @@ def csv_records(content: bytes) -> list[list[str | None]]:
     text = content.decode("utf-8", errors="replace")
     if text.startswith(BOM):
         text = text[1:]
+    # The reader would end a record at a bare CR too: a noncharacter stands in for it.
+    text = BARE_CR.sub(CR_STAND_IN, text)
+    csv.field_size_limit(sys.maxsize)
     records = []
     for fields in csv.reader(io.StringIO(text, newline=""), strict=False):
         if not fields:
             fields = [""]
-        records.append([f if f != "" else None for f in fields])
+        records.append([f.replace(CR_STAND_IN, "\r") if f != "" else None for f in fields])
     return records
 
 
@@ -106,8 +112,9 @@ def _column_number(ref: str) -> int:
 
 
 def _text_of(node) -> str:
-    """Concatenated text of a string item, including rich-text runs."""
-    return "".join(t.text or "" for t in node.iter(f"{MAIN_NS}t"))
+    """Concatenated text of a string item, including rich-text runs but no phonetic guides."""
+    own = [node, *node.iter(f"{MAIN_NS}r")]
+    return "".join(t.text or "" for part in own for t in part.findall(f"{MAIN_NS}t"))
 
 
 def _is_date_format(code: str) -> bool:

@@ -59,7 +59,9 @@ def ingest_landing(
             max_rows=batch.max_rows,
             max_cols=batch.max_cols,
         )
-        run = LoadRun(part, warehouse, load_ts, run_name=f"stream-epoch-{epoch}", reuse_committed=True,
+        # The stream's own id outlives restarts and differs between streams.
+        stream = sources.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        run = LoadRun(part, warehouse, load_ts, run_name=f"stream-{stream}-{epoch}", reuse_committed=True,
                       sources_in_sequence=True)
         counts = run.run()
         counts.write.mode("overwrite").parquet(os.path.join(outcomes, f"epoch={epoch}"))

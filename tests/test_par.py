@@ -1,7 +1,8 @@
 import os
+from collections import Counter
 from decimal import Decimal
 
-import duckdb
+import pytest
 
 from parlake.model import Tables
 from parlake.plans import par
@@ -41,25 +42,36 @@ def test_par_report_has_no_cartesian_or_python(spark):
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan
 
 
-def _duck(sf_dir, sql):
-    con = duckdb.connect()
-    for name in ("loan_table", "payment_schedule", "loan_payment"):
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{os.path.join(sf_dir, name)}.parquet'")
-    return con.execute(sql).fetchall()
+def plain_pairs(t):
+    """Every instalment with each later or undated payment of its loan, by a plain loop."""
+    paid = {}
+    for p in t.loan_payment.collect():
+        paid.setdefault(p.loan_id, []).append(p)
+    loans = {r.loan_id: r for r in t.loan_table.collect()}
+    for s in t.payment_schedule.collect():
+        if s.loan_id not in loans:
+            continue
+        for p in paid.get(s.loan_id, [None]):
+            due, day = s.expected_payment_date, p and p.date_paid
+            if day is None or due is not None and day > due:
+                yield (s.loan_id, loans[s.loan_id].loan_amount, s.schedule_id, due, s.expected_payment_amount,
+                       p and p.payment_id, day, p and p.amount_paid, (day - due).days if day and due else None)
 
 
-def test_par_report_matches_sql(spark, sf001):
-    t = Tables(spark, sf001)
-    out = par.par_report(t.loan_table, t.payment_schedule, t.loan_payment)
-    got = [tuple(r) for r in out.collect()]
-    want = _duck(sf001, par.PAR_REPORT_SQL)
-    assert sorted(got, key=repr) == sorted(want, key=repr)
-    keys = [(r[0], -1 if r[1] is None else r[1]) for r in got]
-    assert keys == sorted(keys)
-
-
-def test_loan_details_matches_sql(spark, sf001):
-    t = Tables(spark, sf001)
+@pytest.mark.parametrize("folder", ["sf0.001"])
+def test_pairs_and_report_equal_a_plain_loop(spark, data_dir, folder):
+    t = Tables(spark, os.path.join(data_dir, folder))
+    pairs = list(plain_pairs(t))
     got = [tuple(r) for r in par.loan_details(t.loan_table, t.payment_schedule, t.loan_payment).collect()]
-    want = _duck(sf001, par.LOAN_DETAILS_SQL)
-    assert sorted(got, key=repr) == sorted(want, key=repr)
+    assert Counter(got) == Counter(pairs)
+    total = {}
+    for loan_id, *_, amount, _, _, _, days in pairs:
+        if days is not None and days > 0:
+            known = total.setdefault(loan_id, [])
+            if amount is not None:
+                known.append(amount)
+    want = Counter((p[0], p[-1], sum(total[p[0]]) if total[p[0]] else None) for p in pairs if p[0] in total)
+    rows = [tuple(r) for r in par.par_report(t.loan_table, t.payment_schedule, t.loan_payment).collect()]
+    assert Counter(rows) == want
+    keys = [(r[0], -1 if r[1] is None else r[1]) for r in rows]
+    assert keys == sorted(keys)
