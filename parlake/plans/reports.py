@@ -154,7 +154,7 @@ def fold_text(text: str | None) -> str | None:
     if text is None:
         return None
     decomposed = unicodedata.normalize("NFD", text)
-    return "".join(c for c in decomposed if unicodedata.category(c) != "Mn").casefold()
+    return "".join(c for c in decomposed if not unicodedata.category(c).startswith("M")).casefold()
 
 
 @F.pandas_udf(T.StringType())

@@ -49,13 +49,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep run state write below it. The setting is read from
-    the session; when it is unset (as in local tests), a fresh folder is chosen once
-    and recorded in the session, so later calls agree.
+    the session; when it is unset and Spark runs in one process (as in local tests), a
+    fresh folder is chosen once and recorded in the session, so later calls agree. On a
+    cluster, executors cannot read a folder of the driver's machine, so the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share")
         base = os.environ.get("TMPDIR", "/tmp")
         root = os.path.join(base, f"parlake-checkpoints-{uuid.uuid4().hex[:12]}")
         spark.conf.set("spark.checkpoint.dir", root)

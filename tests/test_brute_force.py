@@ -54,7 +54,7 @@ def test_dpd_quantiles_within_rank_error(spark, sf001):
 
 
 def _fold(text):
-    return "".join(c for c in unicodedata.normalize("NFD", text) if unicodedata.category(c) != "Mn").casefold()
+    return "".join(c for c in unicodedata.normalize("NFD", text) if not unicodedata.category(c).startswith("M")).casefold()
 
 
 def test_key_collisions_match_python(spark, sf001):
