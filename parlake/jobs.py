@@ -138,6 +138,18 @@ def roll_rates(spark, folder, as_of=DEFAULT_AS_OF):
     return monthly.roll_rates(t.payment_schedule, t.loan_payment, as_of)
 
 
+def loan_bucket_history(spark, folder, as_of=DEFAULT_AS_OF, out=None):
+    """Store the history below ``out`` (by default a new folder) and return the stored table."""
+    t = _t(spark, folder)
+    history = monthly.loan_bucket_history(t.payment_schedule, t.loan_payment, as_of)
+    return sinks.store_by_month(history, out or scratch_path(spark, "loan_bucket_history"))
+
+
+def cure_rates(spark, folder, as_of=DEFAULT_AS_OF):
+    t = _t(spark, folder)
+    return monthly.cure_rates(t.borrower_table, t.loan_table, t.payment_schedule, t.loan_payment, as_of)
+
+
 def vintage_delinquency(spark, folder, as_of=DEFAULT_AS_OF):
     t = _t(spark, folder)
     return monthly.vintage_delinquency(t.loan_table, t.payment_schedule, t.loan_payment, as_of)
@@ -187,6 +199,11 @@ def payments_drilldown(spark, folder):
     return reports.payments_drilldown(t.borrower_table, t.loan_table, t.loan_payment)
 
 
+def rejects_by_source(spark, folder):
+    t = _t(spark, folder)
+    return reports.rejects_by_source(t.run_sources, t.run_rejects)
+
+
 def loans_without_schedule(spark, folder):
     t = _t(spark, folder)
     return reports.loans_without_schedule(t.loan_table, t.payment_schedule, t.loan_payment)

@@ -20,8 +20,9 @@ def top_paying_borrowers(loans: DataFrame, payments: DataFrame, k: int = 10) ->
     k rows per partition ever reach the final ranking.
     """
     owners = loans.where(F.col("borrower_id").isNotNull()).select("loan_id", "borrower_id")
+    # One row per loan meets the owners, so a loan with a large share of payments is no hot key.
     totals = (
-        payments.select("loan_id", "amount_paid")
+        payments.groupBy("loan_id").agg(F.sum("amount_paid").alias("amount_paid"))
         .join(owners, "loan_id", "inner")
         .groupBy("borrower_id")
         .agg(F.coalesce(F.sum("amount_paid"), F.lit(0)).cast(PAID).alias("total_paid"))
@@ -70,17 +71,42 @@ def loans_by_geography(borrowers: DataFrame, loans: DataFrame) -> DataFrame:
 def payments_drilldown(borrowers: DataFrame, loans: DataFrame, payments: DataFrame) -> DataFrame:
     """Payment counts and totals rolled up state > city > ZIP code, with a grand total."""
     j = (
-        payments.select("loan_id", "amount_paid")
+        payments.groupBy("loan_id").agg(F.count(F.lit(1)).alias("n"), F.sum("amount_paid").alias("amount_paid"))
         .join(loans.select("loan_id", "borrower_id"), "loan_id", "left")
         .join(borrowers.select("borrower_id", "state", "city", "zip_code"), "borrower_id", "left")
     )
     return j.rollup("state", "city", "zip_code").agg(
         F.grouping_id().cast("int").alias("grouping_level"),
-        F.count(F.lit(1)).alias("n_payments"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_payments"),
         F.sum("amount_paid").cast(PAID).alias("total_paid"),
     ).select("state", "city", "zip_code", "grouping_level", "n_payments", "total_paid")
 
 
+def rejects_by_source(run_sources: DataFrame, run_rejects: DataFrame) -> DataFrame:
+    """Rejected rows per source and reason, over all load runs and in the source's latest run.
+
+    Rates are shares of the rows read from the source; they are NULL where none were read.
+    Rejects are counted per run before they meet the sources, so a feed that gives much of
+    the log costs one row per run and reason.
+    """
+    runs = run_sources.groupBy("source_path", "load_ts").agg(F.sum("n_read").alias("n_read"))
+    sources = runs.groupBy(F.col("source_path").alias("_path")).agg(
+        F.sum("n_read").alias("all_read"), F.max(F.struct("load_ts", "n_read")).alias("latest")
+    )
+    rejects = run_rejects.groupBy("source_path", "reason", "load_ts").agg(F.count(F.lit(1)).alias("n"))
+    in_latest = F.when(F.col("load_ts") == F.col("latest.load_ts"), F.col("n")).otherwise(0)
+    counted = rejects.join(sources, F.col("source_path").eqNullSafe(F.col("_path")), "left").groupBy("source_path", "reason").agg(
+        F.count("load_ts").alias("n_runs"), F.sum("n").alias("n_rejected"),
+        F.max("all_read").alias("all_read"), F.max("latest.n_read").alias("latest_read"),
+        F.when(F.max("latest").isNotNull(), F.sum(in_latest)).alias("latest_rejected"),
+    )
+    rate = lambda part, whole: F.when(F.col(whole) > 0, F.col(part) / F.col(whole))
+    return counted.select(
+        "source_path", "reason", "n_runs", "n_rejected", rate("n_rejected", "all_read").alias("reject_rate"),
+        "latest_rejected", rate("latest_rejected", "latest_read").alias("latest_rate"),
+    )
+
+
 def loans_without_schedule(loans: DataFrame, schedule: DataFrame, payments: DataFrame) -> DataFrame:
     """Loans with no instalment at all, with what has been paid on them."""
     bare = loans.select("loan_id", "borrower_id", "loan_amount").join(
