@@ -7,6 +7,8 @@ pass others through the plan functions directly.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from parlake.model import Tables
@@ -348,6 +350,19 @@ def infer_source_types(spark, folder):
 
 # Keyed load ---------------------------------------------------------------------------
 
+def create_warehouse(spark, folder, database=None, location=None):
+    """Create the catalog tables, bring the folder's rows in, and describe the columns.
+
+    Names and places not given are new ones. Tables that exist already, and their rows, stay.
+    """
+    location = location or scratch_path(spark, "lending")
+    database = database or os.path.basename(location).replace("-", "_")
+    loading.create_warehouse(spark, database, location)
+    loading.fill_new_tables(spark, database, _stored(spark, folder))
+    loading.create_warehouse(spark, database, location)
+    return loading.describe_warehouse(spark, database)
+
+
 def _dry_run(spark, folder):
     return loading.LoadRun(_batch(spark, folder), None, dry=True, stored=_stored(spark, folder))
 

@@ -534,7 +534,7 @@ def create_warehouse(spark: SparkSession, database: str, location: str) -> DataF
     :class:`Warehouse` rooted at ``location`` appends to; the statement can be rerun.
     Parquet tables take no key constraints, so keys are enforced by the load.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     for t in WAREHOUSE:
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS `{database}`.`{t.name}` ({t.ddl()}) "
@@ -544,6 +544,35 @@ def create_warehouse(spark: SparkSession, database: str, location: str) -> DataF
                                  "database string, table_name string, key string")
 
 
+def fill_new_tables(spark: SparkSession, database: str, tables: dict[str, DataFrame]) -> None:
+    """Store the given rows in the catalog tables that hold none yet."""
+    for t in WAREHOUSE:
+        name = f"`{database}`.`{t.name}`"
+        if spark.table(name).isEmpty():
+            conform_to(tables[t.name], t).write.insertInto(name)
+
+
+def describe_warehouse(spark: SparkSession, database: str) -> DataFrame:
+    """One row per column of the catalog tables: its declaration, and the values it holds."""
+    out = None
+    for t in WAREHOUSE:
+        columns = [
+            F.struct(
+                F.lit(i).alias("position"), F.lit(f.name).alias("column_name"),
+                F.lit(f.dataType.simpleString()).alias("data_type"),
+                F.lit(t.lengths.get(f.name)).cast("int").alias("max_length"),
+                F.lit(f.name == t.key or (t.parent_required and f.name == t.parent_key)).alias("required"),
+                F.lit(t.parent_table if f.name == t.parent_key else None).cast("string").alias("parent_table"),
+                F.col(f.name).alias("n_values"),
+            )
+            for i, f in enumerate(t.schema.fields, start=1)
+        ]
+        counts = spark.table(f"`{database}`.`{t.name}`").agg(*[F.count(c).alias(c) for c in t.columns])
+        df = counts.select(F.lit(t.name).alias("table_name"), F.explode(F.array(*columns)).alias("c")).select("table_name", "c.*")
+        out = df if out is None else out.unionByName(df)
+    return out
+
+
 def refresh_catalog(spark: SparkSession, database: str) -> None:
     """Make catalog tables see files appended since they were last read."""
     for t in WAREHOUSE:

@@ -22,6 +22,7 @@ from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CELL_ROWS = "path string, position bigint, cells array<string>, error string"
 ARROW_CELL_ROWS = pa.schema([
@@ -29,6 +30,7 @@ ARROW_CELL_ROWS = pa.schema([
     ("cells", pa.list_(pa.string())), ("error", pa.string()),
 ])
 
+ROWS_PER_BATCH = 10_000
 BOM = "﻿"
 XLSX_EPOCH = dt.date(1899, 12, 30)
 MAIN_NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
@@ -38,9 +40,12 @@ PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 BUILTIN_DATE_FORMATS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 27, 30, 36, 45, 46, 47, 50, 57}
 
 
-def read_landed_files(spark: SparkSession, path_glob: str) -> DataFrame:
-    """List files under a folder as ``path, modification_time, length, content``."""
-    return spark.read.format("binaryFile").load(path_glob)
+def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files below a folder: ``path`` (relative to it), ``modification_time``, ``length``, ``content``."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    root = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(root).toString()
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return files.withColumn("path", F.expr(f"substring(path, {len(root.rstrip('/')) + 2})"))
 
 
 # CSV -------------------------------------------------------------------------------
@@ -68,21 +73,24 @@ def csv_records(content: bytes) -> list[list[str | None]]:
 
 
 def _decoded(batches, decode):
-    """Arrow batches of files in, Arrow batches of (path, position, cells, error) out."""
+    """Arrow batches of files in, Arrow batches of (path, position, cells, error) out.
+
+    Each file is decoded on its own and leaves in batches of at most ``ROWS_PER_BATCH`` rows.
+    """
     for rb in batches:
-        cols = rb.to_pydict()
-        path, pos, cells, err = [], [], [], []
-        for p, content in zip(cols["path"], cols["content"]):
+        for path, content in zip(rb.column("path"), rb.column("content")):
+            error = None
             try:
-                rows = decode(bytes(content))
+                rows = decode(content.as_py())
             except Exception as exc:  # a file that cannot be decoded is reported, not fatal
-                path.append(p), pos.append(None), cells.append(None), err.append(f"{type(exc).__name__}: {exc}")
-                continue
-            for number, rec in rows:
-                path.append(p), pos.append(number), cells.append(rec), err.append(None)
-        yield pa.RecordBatch.from_pydict(
-            {"path": path, "position": pos, "cells": cells, "error": err}, schema=ARROW_CELL_ROWS
-        )
+                rows, error = [(None, None)], f"{type(exc).__name__}: {exc}"
+            for at in range(0, len(rows), ROWS_PER_BATCH):
+                positions, cells = zip(*rows[at:at + ROWS_PER_BATCH])
+                n = len(positions)
+                yield pa.RecordBatch.from_pydict(
+                    {"path": [path.as_py()] * n, "position": positions, "cells": cells, "error": [error] * n},
+                    schema=ARROW_CELL_ROWS,
+                )
 
 
 def _csv_numbered(content: bytes):
