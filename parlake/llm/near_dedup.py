@@ -236,8 +236,16 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     All columns are returned unchanged. Rows that repeat a ``doc_id`` and its text count as
     one document.
     """
-    kept = near_duplicates(docs, width, percent).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
+    kept = cut(near_duplicates(docs, width, percent).where("kept").select(F.col("doc_id").alias("_kept")).distinct())
     rows = docs.select(F.struct(*docs.columns).alias("_row"), F.col("doc_id").cast("long").alias("_id"),
                        F.xxhash64("text").alias("_text"))
-    return (rows.join(kept, F.col("_id").eqNullSafe(F.col("_kept")), "left_semi")
-            .dropDuplicates(["_id", "_text"]).select("_row.*"))
+    chosen = rows.join(broadcast_if_small(kept), F.col("_id").eqNullSafe(F.col("_kept")), "left_semi")
+    repeated = cut(rows.groupBy("_id", "_text").count().where("count > 1").select(
+        F.col("_id").alias("_same_id"), F.col("_text").alias("_same_text")))
+    if repeated.isEmpty():
+        return chosen.select("_row.*")
+    # Only repeated rows are shuffled with their texts.
+    repeated = broadcast_if_small(repeated)
+    same = F.col("_id").eqNullSafe(F.col("_same_id")) & F.col("_text").eqNullSafe(F.col("_same_text"))
+    return chosen.join(repeated, same, "left_anti").union(
+        chosen.join(repeated, same, "left_semi").dropDuplicates(["_id", "_text"])).select("_row.*")
