@@ -52,23 +52,33 @@ BASE = {
 }
 
 # Candidates that labelers vote on, by kind: pattern, shape, gazetteer, words before.
-KEY = r"(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/=-]{20,}+"
-ACCOUNT = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
+COUNTRY = "(?:AT|BE|CH|CZ|DE|DK|ES|FI|FR|GB|IE|IT|LU|NL|NO|PL|PT|SE)"
+# A country's bank account number: check digits, letters of the bank in some countries, digits.
+ACCOUNT_DIGITS = r"[0-9]{2}\x20?(?:[A-Z]{4}|[A-Z])?(?:\x20?[0-9]){8}"
+# A key may follow '=' and may end in '=' itself (padding). A name that a value is assigned to
+# is no candidate: it belongs to the words before the value. Nor is a bank account number.
+IN_KEY = r"[A-Za-z0-9_+/-]"
+PADDING = r"={1,2}+(?![A-Za-z0-9_+/=-])"
+KEY = (rf"(?<!{IN_KEY})(?![A-Za-z_-]++=[\x22\x27]?[A-Za-z0-9])"
+       rf"(?!{COUNTRY}{ACCOUNT_DIGITS}[A-Z0-9]*+(?![A-Za-z0-9_+/=-]))"
+       rf"(?:{IN_KEY}{{20,}}+(?:{PADDING})?+|(?=[A-Za-z0-9_+/=-]{{20}}){IN_KEY}{{18,19}}+{PADDING})")
+# A number without spaces ends with its run; one in groups may end in a shorter group.
+ACCOUNT = (r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{12,31}+|(?:\x20?[A-Z0-9]{4}){3,7}(?:\x20?[A-Z0-9]{1,3})?)"
+           r"(?![A-Za-z0-9])")
 NATIONAL = (r"(?<![0-9A-Za-z+.(-])(?<!\+[0-9]{1,3}[\x20.-])(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])"
             r"[0-9]{3}[\x20.-][0-9]{4}(?![0-9A-Za-z])")
 PERSON = r"(?<![A-Za-z])(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sr|Sra)\.?\x20\p{Lu}\p{L}++(?:\x20\p{Lu}\p{L}++)?"
 WEAK = {
     "key": (KEY, r"^(?=(?:[^0-9]*+[0-9]){4})(?=(?:[^A-Za-z]*+[A-Za-z]){4})", r"^(?:AKIA|ASIA|ghp_|gho_|sk-|xox[abp]-|AIza)",
-            r"(?i)\b(?:token|secret|passwords?|passwd|api.?key|auth|bearer|credentials?)\b"),
-    "account": (ACCOUNT, r"^[A-Z]{2}[0-9]{2}(?:\x20?[0-9]){8}",
-                r"^(?:AT|BE|CH|CZ|DE|DK|ES|FI|FR|GB|IE|IT|LU|NL|NO|PL|PT|SE)", r"(?i)\b(?:iban|account|bank|konto|compte|cuenta)\b"),
+            r"(?i)(?<![A-Za-z])(?:token|secret|passwords?|passwd|api.?key|auth|bearer|credentials?)(?![A-Za-z])"),
+    "account": (ACCOUNT, rf"^[A-Z]{{2}}{ACCOUNT_DIGITS}",
+                rf"^{COUNTRY}", r"(?i)\b(?:iban|account|bank|konto|compte|cuenta)\b"),
     "national_phone": (NATIONAL, r"^(?:\([0-9]{3}\)\x20|[0-9]{3}[.-])", r"^\(?[2-9]", r"(?i)\b(?:tel|phone|call|fax|mobile|cell)\b"),
     "person": (PERSON, r"\x20\p{Lu}\p{L}+\x20\p{Lu}\p{L}+$", r"^(?:Mr|Mrs|Ms|Dr|Herr|Frau|Mme)\b",
                r"(?i)\b(?:name|dear|contact|patient|born|signed|from)\b"),
 }
-WEAK_PATTERN = "|".join(f"(?:{pattern})" for pattern, *_ in WEAK.values())
 # Words before a candidate that speak against personal data.
-OTHER_USE = r"(?i)\b(?:sha-?(?:1|256|512)?|md5|commit|checksum|isbn|issn|serial|version|integrity|hash)\b"
+OTHER_USE = r"(?i)(?<![A-Za-z])(?:sha-?(?:1|256|512)?|md5|commit|checksum|isbn|issn|serial|version|integrity|hash)(?![A-Za-z0-9])"
 BEFORE = 40
 
 
@@ -83,14 +93,14 @@ def matches(text: Column, pattern: str) -> Column:
         lambda m: F.struct(m["gap"].alias("gap"), m["found"].alias("found")))
 
 
-def spans(text: Column, pattern: str, kind, keep) -> Column:
+def spans(text: Column, pattern: str, kind: str, keep) -> Column:
     """Structs of kind, start and end (code points, end excluded) of the matches to keep."""
     none = F.expr("cast(array() as array<struct<kind:string,start:int,end:int>>)")
 
     def step(acc: Column, m: Column) -> Column:
         start = acc["at"] + F.length(m["gap"])
         end = start + F.length(m["found"])
-        span = F.struct(kind(m).alias("kind"), start.alias("start"), end.alias("end"))
+        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"))
         return F.struct(F.coalesce(end, start).alias("at"), F.when(
             m["found"].isNotNull() & keep(m), F.array_append(acc["spans"], span)).otherwise(acc["spans"]).alias("spans"))
 
@@ -98,22 +108,14 @@ def spans(text: Column, pattern: str, kind, keep) -> Column:
     return F.when(text.rlike(pattern), F.aggregate(matches(text, pattern), start, step, lambda acc: acc["spans"])).otherwise(none)
 
 
-def evidence(m: Column) -> dict[str, Column]:
-    """What the classifier sees of a candidate: its kind, the three votes, length and digits."""
+def evidence(m: Column, kind: str) -> dict[str, Column]:
+    """What the classifier sees of a candidate of one kind: the three votes, length and digits."""
     text, before = m["found"], F.right(m["gap"], F.lit(BEFORE))
-
-    def by_kind(of) -> Column:
-        out = F.lit(None)
-        for name, (pattern, *rules) in reversed(WEAK.items()):
-            out = F.when(text.rlike(f"^(?:{pattern})$"), of(name, rules)).otherwise(out)
-        return out
-
+    _, shape, gazetteer, words = WEAK[kind]
     return {
-        "kind": by_kind(lambda name, rules: F.lit(name)),
-        "shape": by_kind(lambda name, rules: F.when(text.rlike(rules[0]), 1).otherwise(-1)),
-        "gazetteer": by_kind(lambda name, rules: F.when(text.rlike(rules[1]), 1).otherwise(0)),
-        "context": F.when(before.rlike(OTHER_USE), -1).otherwise(
-            by_kind(lambda name, rules: F.when(before.rlike(rules[2]), 1).otherwise(0))),
+        "shape": F.when(text.rlike(shape), 1).otherwise(-1),
+        "gazetteer": F.when(text.rlike(gazetteer), 1).otherwise(0),
+        "context": F.when(before.rlike(OTHER_USE), -1).when(before.rlike(words), 1).otherwise(0),
         "long": (F.length(text) >= 32).cast("int"),
         "numeric": (2 * F.length(digits(text)) >= F.length(text)).cast("int"),
     }
@@ -126,6 +128,7 @@ def of_kind(found: Column | str, kind: str) -> Column:
 
 VOTES = ("shape", "gazetteer", "context")
 TRAITS = (*VOTES, "long", "numeric")
+CANDIDATES = f"array<struct<kind:string,{','.join(f'{trait}:int' for trait in TRAITS)}>>"
 # What a labeler is taken to vote on personal data and on other candidates before any is
 # seen, and how many candidates that belief is worth.
 BELIEF = {-1: (0.1, 0.5), 0: (0.3, 0.4), 1: (0.6, 0.1)}
@@ -142,11 +145,11 @@ class SpanModel:
     weights: dict[str, float]
     reliability: dict[str, dict]
 
-    def accepts(self, m: Column) -> Column:
-        seen = evidence(m)
+    def accepts(self, m: Column, kind: str) -> Column:
+        seen = evidence(m, kind)
         score = F.lit(self.bias)
         for trait, weight in self.weights.items():
-            score = score + F.coalesce(seen[trait], F.lit(0)) * F.lit(weight)
+            score = score + seen[trait] * F.lit(weight)
         return score > CERTAIN
 
 
@@ -156,12 +159,19 @@ def fit_spans(docs: DataFrame) -> SpanModel:
     Only counts of equal evidence reach the driver: at most 4 kinds times 2 x 2 x 3 x 2 x 2
     patterns, whatever the number of documents.
     """
-    found = docs.where(F.col("text").rlike(WEAK_PATTERN)).select(
-        F.explode(matches(F.col("text"), WEAK_PATTERN)).alias("m")).where("m.found is not null")
-    counts = found.select(*[c.alias(n) for n, c in evidence(F.col("m")).items()]).groupBy("kind", *TRAITS).count().collect()
+    text = F.col("text")
+
+    def candidates(kind: str) -> Column:
+        pattern = WEAK[kind][0]
+        found = F.filter(matches(text, pattern), lambda m: m["found"].isNotNull())
+        seen = F.transform(found, lambda m: F.struct(F.lit(kind).alias("kind"), *[c.alias(n) for n, c in evidence(m, kind).items()]))
+        return F.when(text.rlike(pattern), seen).otherwise(F.array().cast(CANDIDATES))
+
+    found = docs.select(F.explode(F.concat(*[candidates(kind) for kind in WEAK])).alias("seen"))
+    counts = found.select("seen.*").groupBy("kind", *TRAITS).count().collect()
     # Every pattern of votes is there with a small weight, so the classifier knows them all.
     every = [(kind, s, g, c, 0, 0, 0.1) for kind, s, g, c in product(WEAK, (-1, 1), (0, 1), (-1, 0, 1))]
-    rows = sorted([tuple(r) for r in counts if r.kind is not None] + every)
+    rows = sorted([tuple(r) for r in counts] + every)
     n = np.array([r[-1] for r in rows], float)
     votes = np.array([r[1:4] for r in rows])
     reliability = {name: dict(BELIEF) for name in VOTES}
@@ -198,35 +208,34 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataF
     """
     model = model or fit_spans(docs)
     text = F.coalesce("text", F.lit(""))
-    base = F.concat(*[spans(text, pattern, lambda m, kind=kind: F.lit(kind), lambda m, ok=ok: ok(m["found"]))
-                      for kind, (pattern, ok) in BASE.items()])
-    weak = spans(text, WEAK_PATTERN, lambda m: evidence(m)["kind"], model.accepts)
-    by_kind = F.concat(*[of_kind("_weak", kind) for kind in WEAK])
-    return (docs.select("doc_id", base.alias("base"), weak.alias("_weak"))
-            .select("doc_id", "base", by_kind.alias("weak")))
+    base = F.concat(*[spans(text, pattern, kind, lambda m, ok=ok: ok(m["found"])) for kind, (pattern, ok) in BASE.items()])
+    weak = F.concat(*[spans(text, rules[0], kind, lambda m, kind=kind: model.accepts(m, kind)) for kind, rules in WEAK.items()])
+    return docs.select("doc_id", base.alias("base"), weak.alias("weak"))
 
 
 def mask_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataFrame:
     """The rows of ``docs`` with each span in ``text`` replaced by its kind, such as ``[EMAIL]``.
 
-    Kinds are masked one after another, so an address inside an email is masked with it. All
-    other columns, and texts without personal data, are unchanged. ``n_chars``, where
-    present, counts the new text's characters.
+    Kinds are masked one after another, so an address inside an email is masked with it, and
+    digits inside a key or an account that look like a card are masked with those. All other
+    columns, and texts without personal data, are unchanged. ``n_chars``, where present,
+    counts the new text's characters.
     """
     model = model or fit_spans(docs)
-    rules = [(pattern, lambda m, ok=ok: ok(m["found"]), lambda m, kind=kind: F.lit(f"[{kind.upper()}]"))
-             for kind, (pattern, ok) in BASE.items()]
-    rules.append((WEAK_PATTERN, model.accepts, lambda m: F.concat(F.lit("["), F.upper(evidence(m)["kind"]), F.lit("]"))))
+    rules = {kind: (pattern, lambda m, ok=ok: ok(m["found"])) for kind, (pattern, ok) in BASE.items()}
+    rules |= {kind: (pattern, lambda m, kind=kind: model.accepts(m, kind)) for kind, (pattern, *_) in WEAK.items()}
+    first = ("email", "key", "account")
 
-    def replaced(text: Column, pattern: str, keep, mask) -> Column:
+    def replaced(text: Column, kind: str) -> Column:
+        pattern, keep = rules[kind]
         # concat_ws leaves out the null match after the last gap.
         parts = F.transform(matches(text, pattern), lambda m: F.concat_ws(
-            "", m["gap"], F.when(m["found"].isNotNull() & keep(m), mask(m)).otherwise(m["found"])))
+            "", m["gap"], F.when(m["found"].isNotNull() & keep(m), F.lit(f"[{kind.upper()}]")).otherwise(m["found"])))
         return F.when(text.rlike(pattern), F.array_join(parts, "")).otherwise(text)
 
     masked = docs.select(F.struct(*docs.columns).alias("_row"), F.col("text").alias("_text"))
-    for rule in rules:
-        masked = masked.withColumn("_text", replaced(F.col("_text"), *rule))
+    for kind in (*first, *(k for k in rules if k not in first)):
+        masked = masked.withColumn("_text", replaced(F.col("_text"), kind))
     changed = ~F.col("_text").eqNullSafe(F.col("_row.text"))
     new = {"text": F.col("_text"), "n_chars": F.when(changed, F.length("_text").cast("long")).otherwise(F.col("_row.n_chars"))
            if "n_chars" in docs.columns else None}

@@ -71,6 +71,23 @@ def test_keys_are_learned_from_votes(odd, documents):
     assert all(not r.weak for r in pii.find_personal_data(clean, model).collect())
 
 
+def test_accounts_without_spaces_and_assigned_keys(spark, documents):
+    """Account numbers of banks' public examples, and a key made up for the test."""
+    key = "254a3ed195c502ef96b5857aa82e5fbcfb6b6856"
+    accounts = ["DE89370400440532013000", "GB82WEST12345698765432", "FR1420041010050500013M02606", "ES9121000418450200051332",
+                "IT60X0542811101000000123456", "AT611904300234573201", "CH9300762011623852957", "DE89 3704 0044 0532 0130 00"]
+    cases = [(f"IBAN {a} BIC", a, "account") for a in accounts] + [
+        (f"{name}={key}&x=1", key, "key") for name in ("token", "access_token", "SERVICE_SECRET_ACCESS_KEY")]
+    table = spark.createDataFrame([(i, text) for i, (text, *_) in enumerate(cases)], "doc_id long, text string")
+    model = pii.fit_spans(documents)
+    found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.weak] for r in pii.find_personal_data(table, model).collect()}
+    masked = {r.doc_id: r.text for r in pii.mask_personal_data(table, model).collect()}
+    for i, (text, secret, kind) in enumerate(cases):
+        at = text.index(secret)
+        assert found[i] == [(kind, at, at + len(secret))]
+        assert masked[i] == text.replace(secret, f"[{kind.upper()}]")
+
+
 def test_masking_leaves_clean_texts_alone(odd, documents):
     model = pii.fit_spans(documents)
     whole = both(odd, documents).withColumn("kept", F.lit(1))
