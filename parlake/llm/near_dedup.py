@@ -92,10 +92,10 @@ def band_hashes(signature: np.ndarray) -> np.ndarray:
 
 
 def describe(docs: DataFrame, width: int) -> DataFrame:
-    """Each document's set size, set digest, band hashes and one-bit sketch, without its text."""
-    schema = "doc_id long, n_shingles long, digest binary, bands array<long>, sketch array<long>"
+    """Each document's text hash, set size, set digest, band hashes and one-bit sketch, without its text."""
+    schema = "doc_id long, text_hash long, n_shingles long, digest binary, bands array<long>, sketch array<long>"
 
-    def batch_of(ids: list, texts: list) -> pa.RecordBatch:
+    def batch_of(ids: pa.Array, texts: list, hashes: pa.Array) -> pa.RecordBatch:
         sets = [shingles(t, width) for t in texts]
         full = [i for i, s in enumerate(sets) if len(s)]
         bands, sketches = [None] * len(sets), [None] * len(sets)
@@ -105,22 +105,22 @@ def describe(docs: DataFrame, width: int) -> DataFrame:
             for i, band, sketch in zip(full, band_hashes(signature), bits):
                 bands[i], sketches[i] = band, sketch
         return pa.RecordBatch.from_arrays([
-            pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+            ids, hashes, pa.array([len(s) for s in sets], pa.int64()),
             pa.array([hashlib.blake2b(s, digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
             pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
-            ["doc_id", "n_shingles", "digest", "bands", "sketch"])
+            ["doc_id", "text_hash", "n_shingles", "digest", "bands", "sketch"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 some = batch.slice(at, 256)
-                yield batch_of(some.column(0).to_pylist(), some.column(1).to_pylist())
+                yield batch_of(some.column(0), some.column(1).to_pylist(), some.column(2))
 
-    return docs.select(docs["doc_id"].cast("long"), "text").mapInArrow(run, schema)
+    return docs.select(docs["doc_id"].cast("long"), "text", F.xxhash64("text").alias("text_hash")).mapInArrow(run, schema)
 
 
 def whole_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """``node`` and its whole shingle ``set`` for the nodes of ``wanted`` (node, doc_id, digest)."""
+    """``node`` and its whole shingle ``set`` for the nodes of ``wanted`` (node, doc_id, text_hash, digest)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,15 +128,18 @@ def whole_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
                 nodes, sets = [], []
                 for row in batch.slice(at, 256).to_pylist():
                     found = shingles(row["text"], width)
-                    # Rows may repeat a doc_id with another text.
+                    # Two texts may have one hash.
                     if hashlib.blake2b(found, digest_size=16).digest() == row["digest"]:
                         nodes.append(row["node"])
                         sets.append(found.view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(nodes, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["node", "set"])
 
-    texts = docs.select(docs["doc_id"].cast("long"), "text").join(
-        broadcast_if_small(wanted), "doc_id").select("node", "digest", "text")
+    # A doc_id may be null, or repeated with another text.
+    wanted = wanted.select("node", "digest", F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+    texts = docs.select(docs["doc_id"].cast("long"), "text", F.xxhash64("text").alias("text_hash")).join(
+        broadcast_if_small(wanted), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
+    ).select("node", "digest", "text")
     return texts.mapInArrow(run, "node long, set array<long>")
 
 
@@ -169,7 +172,7 @@ def class_links(docs: DataFrame, classes: DataFrame, width: int, percent: int) -
     shared = rows.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1").select("bucket")
     members = cut(rows.join(shared, "bucket"))
     in_bucket = cut(members.select("node").distinct().join(classes.drop("bands"), "node"))
-    sets = cut(whole_sets(docs, in_bucket.select("node", "doc_id", "digest"), width).dropDuplicates(["node"]))
+    sets = cut(whole_sets(docs, in_bucket.select("node", "doc_id", "text_hash", "digest"), width).dropDuplicates(["node"]))
     facts = in_bucket.select("node", "n_shingles", F.col("sketch")[0].alias("sketch_0"), F.col("sketch")[1].alias("sketch_1"))
     # A group's original meets more others than its copies do, which makes it the best centre.
     met = cut(members.join(members.groupBy("bucket").count(), "bucket").groupBy("node").agg(F.sum("count").alias("met")))
@@ -205,29 +208,42 @@ def class_links(docs: DataFrame, classes: DataFrame, width: int, percent: int) -
     return linked
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
+def first_document() -> Column:
+    """The smallest ``doc_id`` with its text's hash; a null ``doc_id`` comes last."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
 
-    Two documents are linked when their shingle sets share at least ``percent`` percent of
-    their union. ``component_id`` is the smallest ``doc_id`` that links reach, and ``kept``
-    marks the document that has it. Documents without words, and null texts, are linked
-    with nothing. Rows may repeat a ``doc_id``: each gives a row. A null ``doc_id`` never
-    stands for a group that has another one. Columns besides ``doc_id`` and ``text`` are
-    ignored.
-    """
+
+def grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The columns of :func:`near_duplicates` and the ``text_hash`` of every row."""
     described = cut(describe(docs, width))
     classes = cut(
         described.where("digest is not null").groupBy("digest")
-        .agg(F.min(F.struct("doc_id", "n_shingles", "bands", "sketch")).alias("of"))
-        .select("digest", "of.*").withColumn("node", F.monotonically_increasing_id()))
+        .agg(F.min(F.struct(first_document().alias("first"), "n_shingles", "bands", "sketch")).alias("of"))
+        .select("digest", "of.first.doc_id", "of.first.text_hash", "of.n_shingles", "of.bands", "of.sketch")
+        .withColumn("node", F.monotonically_increasing_id()))
     linked = class_links(docs, classes, width, percent)
-    groups = (classes.select("digest", "doc_id", "node").join(linked, "node", "left")
+    groups = (classes.select("digest", "doc_id", "text_hash", "node").join(linked, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
-    smallest = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = groups.join(smallest, "component").select("digest", "component_id")
-    return described.select("doc_id", "n_shingles", "digest").join(named, "digest", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("digest").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-        .alias("component_id")).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    smallest = groups.groupBy("component").agg(F.min(first_document()).alias("first"))
+    named = groups.join(smallest, "component").select(
+        "digest", F.col("first.doc_id").alias("component_id"), F.col("first.text_hash").alias("kept_hash"))
+    wordless = F.col("digest").isNull()
+    return described.select("doc_id", "text_hash", "n_shingles", "digest").join(named, "digest", "left").select(
+        "doc_id", "text_hash", "n_shingles", F.when(wordless, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        (wordless | F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_hash") == F.col("kept_hash"))).alias("kept"))
+
+
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
+
+    Two documents are linked when their shingle sets share at least ``percent`` percent of
+    their union. ``component_id`` is the smallest ``doc_id`` that links reach, and ``kept``
+    marks the document that has it (one text, where several have it). Documents without
+    words, and null texts, are linked with nothing. Rows may repeat a ``doc_id``: each gives
+    a row. A null ``doc_id`` never stands for a group that has another one. Columns besides
+    ``doc_id`` and ``text`` are ignored.
+    """
+    return grouped(docs, width, percent).drop("text_hash")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -236,10 +252,12 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     All columns are returned unchanged. Rows that repeat a ``doc_id`` and its text count as
     one document.
     """
-    kept = cut(near_duplicates(docs, width, percent).where("kept").select(F.col("doc_id").alias("_kept")).distinct())
+    kept = cut(grouped(docs, width, percent).where("kept").select(
+        F.col("doc_id").alias("_kept"), F.col("text_hash").alias("_kept_text")).distinct())
     rows = docs.select(F.struct(*docs.columns).alias("_row"), F.col("doc_id").cast("long").alias("_id"),
                        F.xxhash64("text").alias("_text"))
-    chosen = rows.join(broadcast_if_small(kept), F.col("_id").eqNullSafe(F.col("_kept")), "left_semi")
+    chosen = rows.join(broadcast_if_small(kept), F.col("_id").eqNullSafe(F.col("_kept")) & (
+        F.col("_text") == F.col("_kept_text")), "left_semi")
     repeated = cut(rows.groupBy("_id", "_text").count().where("count > 1").select(
         F.col("_id").alias("_same_id"), F.col("_text").alias("_same_text")))
     if repeated.isEmpty():

@@ -180,6 +180,18 @@ def test_large_group_of_near_copies(spark):
     assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in got), key=repr) == plain_groups(rows, 5, 80)
 
 
+def test_copies_without_an_id_join_their_group(spark):
+    words = [f"w{i}" for i in range(100)]
+    text, near = " ".join(words), " ".join([*words[:-1], "other"])
+    lone, lone_near = text.replace("w", "v"), near.replace("w", "v")
+    rows = [(None, text), (7, text), (5, text), (3, near), (None, "a text of its own"), (None, lone), (None, lone_near)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = Counter((r.doc_id, r.component_id, r.kept) for r in near_dedup.near_duplicates(table).collect())
+    assert got == {(None, 3, False): 1, (7, 3, False): 1, (5, 3, False): 1, (3, 3, True): 1, (None, None, True): 2, (None, None, False): 1}
+    left = [r.text for r in near_dedup.drop_near_duplicates(table).collect()]
+    assert len(left) == 3 and {near, "a text of its own"} < set(left)
+
+
 def test_dedup_keeps_one_of_each_group(odd):
     kept = near_dedup.drop_near_duplicates(odd.withColumn("kept", F.lit("x")))
     assert kept.columns[-1] == "kept"
