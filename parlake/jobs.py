@@ -367,10 +367,10 @@ def _dry_run(spark, folder):
     return loading.LoadRun(_batch(spark, folder), None, dry=True, stored=_stored(spark, folder))
 
 
-def _real_run(spark, folder, load_ts=loading.DEFAULT_LOAD_TS, only=None):
+def _real_run(spark, folder, load_ts=loading.DEFAULT_LOAD_TS, only=None, batch=None):
     """A load into a fresh warehouse that extends the folder's tables as a snapshot."""
     wh = loading.Warehouse(spark, scratch_path(spark, "warehouse"), base=folder)
-    run = loading.LoadRun(_batch(spark, folder), wh, load_ts, only=only)
+    run = loading.LoadRun(batch or _batch(spark, folder), wh, load_ts, only=only)
     run.run()
     return run
 
@@ -395,6 +395,15 @@ def load_warehouse(spark, folder, load_ts=loading.DEFAULT_LOAD_TS):
     return _real_run(spark, folder, load_ts).outcomes()
 
 
+def load_landing_folder(spark, folder, landing, load_ts=loading.DEFAULT_LOAD_TS):
+    """Load the files below ``landing`` that the manifest lists; status and row counts per source."""
+    run = _real_run(spark, folder, load_ts, batch=batches.Batch.from_files(_t(spark, folder).source_manifest, landing))
+    counts = run.reconcile().select(F.col("source_path").alias("path"), "n_loaded", "n_rejected")
+    return run.status().join(counts, "path", "left").select(
+        "path", "target_table", "status", F.col("n_rows").cast("bigint").alias("n_read"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_loaded", "n_rejected")])
+
+
 def load_borrowers(spark, folder):
     return _real_run(spark, folder, only="borrower_table").table_outcomes("borrower_table")
 

@@ -82,17 +82,17 @@ class Batch:
     def from_files(cls, manifest: DataFrame, folder: str, **kw) -> "Batch":
         """Sources read straight from the files below ``folder``, to which manifest paths are relative.
 
-        Files are CSV text, workbooks, and spreadsheet exports as JSON objects with a
-        ``range`` and ``values`` (an array of rows).
+        Files are CSV text, workbooks, and spreadsheet exports as JSON: an object with a
+        ``range`` and ``values`` (an array of rows), or an array of such objects.
         """
         spark = manifest.sparkSession
         files = landed.read_landed_files(spark, folder)
-        grid = F.from_json(F.col("content").cast("string"), "range string, values array<array<string>>")
+        grids = F.from_json(F.col("content").cast("string"), "array<struct<range:string,values:array<array<string>>>>")
         sheet_paths = manifest.where(F.col("mime_type") == SHEET_MIME).select("path")
         empty = {target: spark.createDataFrame([], ", ".join(["source_path string", "line_no bigint", *(f"{c} string" for c in cols)]))
                  for target, (_, cols) in STAGED.items()}
         return cls(manifest=manifest, staged=empty, landed_files=files,
-                   sheet_exports=files.join(sheet_paths, "path", "left_semi").select("path", grid.alias("g")).select("path", "g.*"), **kw)
+                   sheet_exports=files.join(sheet_paths, "path", "left_semi").select("path", F.explode(grids).alias("g")).select("path", "g.*"), **kw)
 
     @property
     def spark(self) -> SparkSession:

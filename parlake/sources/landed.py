@@ -18,6 +18,7 @@ import re
 import sys
 import zipfile
 from decimal import Decimal, InvalidOperation
+from urllib.parse import unquote, urlsplit
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -41,11 +42,21 @@ BUILTIN_DATE_FORMATS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 27, 30, 36, 45, 46,
 
 
 def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files below a folder: ``path`` (relative to it), ``modification_time``, ``length``, ``content``."""
+    """The files below a folder: ``path`` (relative to it), ``modification_time``, ``length``, ``content``.
+
+    Spark lists files of zero bytes but gives no row for them; here they have one, without a time.
+    """
     root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    root = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(root).toString()
+    root = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(root)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    return files.withColumn("path", F.expr(f"substring(path, {len(root.rstrip('/')) + 2})"))
+    start = len(root.toUri().getPath().rstrip("/")) + 1
+    listed = spark.createDataFrame([(unquote(urlsplit(f).path)[start:],) for f in files.inputFiles()], "path string")
+    files = files.withColumnRenamed("modificationTime", "modification_time").withColumn(
+        "path", F.expr(f"substring(path, {len(root.toString().rstrip('/')) + 2})"))
+    empty = listed.join(files.select("path"), "path", "left_anti").select(
+        "path", F.lit(None).cast("timestamp").alias("modification_time"), F.lit(0).cast("long").alias("length"),
+        F.lit(b"").alias("content"))
+    return files.unionByName(empty)
 
 
 # CSV -------------------------------------------------------------------------------

@@ -17,13 +17,15 @@ def test_batch_from_files(spark, tmp_path):
         ["borrower_id", "loan_id", "released", "term", "rate", "amount", "down", "frequency", "maturity"],
         ["B1", "L1", "2025-06-01", "12", "1.5", "1000", "0", "monthly", "2026-06-01"]]}
     (tmp_path / "loans.json").write_text(json.dumps(grid))
+    (tmp_path / "in" / "no bytes.csv").write_bytes(b"")
     manifest = spark.createDataFrame(
         [("in/new borrowers.csv", batches.CSV_MIME, "borrower_table", 1), ("loans.json", batches.SHEET_MIME, "loan_table", 2),
-         ("gone.csv", batches.CSV_MIME, "loan_table", 3)],
+         ("gone.csv", batches.CSV_MIME, "loan_table", 3), ("in/no bytes.csv", batches.CSV_MIME, "loan_table", 4)],
         "path string, mime_type string, target_table string, load_seq int")
     status, rows = batches.classified_sources(batches.Batch.from_files(manifest, str(tmp_path)))
     assert {(r.path, r.status, r.n_rows) for r in status.collect()} == {
-        ("in/new borrowers.csv", "loaded", 2), ("loans.json", "loaded", 1), ("gone.csv", "missing", 0)}
+        ("in/new borrowers.csv", "loaded", 2), ("loans.json", "loaded", 1), ("gone.csv", "missing", 0),
+        ("in/no bytes.csv", "empty", 0)}
     assert {tuple(r.cells[:2]) for r in rows.collect()} == {("B1", "S"), ("B2", "S"), ("B1", "L1")}
 
 
