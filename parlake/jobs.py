@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from parlake.model import Tables
-from parlake.plans import arrears, monthly, par, reports
+from parlake.plans import allocation, arrears, monthly, par, reports
 from parlake.plans.ledger import DEFAULT_AS_OF
 
 
@@ -39,6 +39,11 @@ def par_days_fifo(spark, folder, as_of=DEFAULT_AS_OF):
     return arrears.par_days_fifo(t.payment_schedule, t.loan_payment, as_of)
 
 
+def payment_allocation(spark, folder, as_of=DEFAULT_AS_OF):
+    t = _t(spark, folder)
+    return allocation.payment_allocation(t.payment_schedule, t.loan_payment, as_of)
+
+
 def overdue_loans(spark, folder, as_of=DEFAULT_AS_OF):
     t = _t(spark, folder)
     return arrears.overdue_loans(t.payment_schedule, t.loan_payment, as_of)

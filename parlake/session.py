@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC for timestamps, adaptive execution for runtime
 # re-planning (partition coalescing and skew-join splitting), and no web UI.
@@ -70,3 +70,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the checkpoint root for one run's intermediate data."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Store rows that several later steps read in the shared folder, and return the stored rows."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
