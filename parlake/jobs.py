@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from parlake.model import Tables
-from parlake.plans import allocation, arrears, monthly, par, reports
+from parlake.plans import allocation, arrears, changes, monthly, par, reports
 from parlake.plans.ledger import DEFAULT_AS_OF
 
 
@@ -252,7 +252,7 @@ from parlake.operators import load as loading
 from parlake.operators import sinks, validate
 from parlake.operators.bind import bind_by_name as _bind_by_name
 from parlake.operators.bind import bind_by_position as _bind_by_position
-from parlake.session import checkpoint_root, scratch_path
+from parlake.session import checkpoint_root, cut_lineage, scratch_path
 from parlake.sources import batch as batches
 from parlake.sources import landed, sheets
 from pyspark.sql import functions as F
@@ -400,6 +400,25 @@ def load_warehouse(spark, folder, load_ts=loading.DEFAULT_LOAD_TS):
     return _real_run(spark, folder, load_ts).outcomes()
 
 
+def undo_load(spark, folder, load_ts=loading.DEFAULT_LOAD_TS):
+    """Load the batch, take the load back, and count each table's rows before, during and after."""
+    wh = loading.Warehouse(spark, scratch_path(spark, "warehouse"), base=folder)
+    # Counted now: the tables change below.
+    before = cut_lineage(loading.table_counts(wh))
+    run = loading.LoadRun(_batch(spark, folder), wh, load_ts)
+    loaded = run.run().where(F.col("outcome") == "loaded").select(F.col("target_table").alias("table_name"), F.col("n_rows").alias("n_loaded"))
+    removed = loading.undo_run(wh, run.name)
+    return (
+        before.withColumnRenamed("n_rows", "n_before").join(loaded, "table_name", "left").join(removed, "table_name")
+        .join(loading.table_counts(wh).withColumnRenamed("n_rows", "n_after"), "table_name")
+        .select("table_name", "n_before", F.coalesce("n_loaded", F.lit(0)).cast("bigint").alias("n_loaded"), "n_removed", "n_after"))
+
+
+def arrears_after_load(spark, folder, load_ts=loading.DEFAULT_LOAD_TS, as_of="2025-06-30"):
+    """Load the batch, then list the loans whose arrears it changed."""
+    return changes.arrears_after_load(_real_run(spark, folder, load_ts), as_of)
+
+
 def load_landing_folder(spark, folder, landing, load_ts=loading.DEFAULT_LOAD_TS):
     """Load the files below ``landing`` that the manifest lists; status and row counts per source."""
     run = _real_run(spark, folder, load_ts, batch=batches.Batch.from_files(_t(spark, folder).source_manifest, landing))

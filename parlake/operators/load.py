@@ -22,6 +22,10 @@ frozen decisions, and every append skips keys the table already holds, so no row
 lost or stored twice and stored rows never change. A finished run is marked
 committed; loading the same batch again starts a fresh run, which finds every key
 already loaded.
+
+Runs can be undone. A run writes its new rows below its own folder first and then moves
+the files into the tables, where each file's name begins with the name of its run. So the
+tables always tell which rows a run appended, and an undo moves exactly those files back.
 """
 
 from __future__ import annotations
@@ -66,6 +70,19 @@ def has_files(spark: SparkSession, path: str) -> bool:
     return bool(fs.globStatus(p))
 
 
+def parquet_files(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """Names of the Parquet files directly in a folder that begin with ``prefix``."""
+    p, fs = _jvm_path(spark, os.path.join(folder, f"{prefix}*.parquet"))
+    return [f.getPath().getName() for f in fs.globStatus(p) or []]
+
+
+def move_file(spark: SparkSession, source: str, target: str) -> None:
+    p, fs = _jvm_path(spark, target)
+    fs.mkdirs(p.getParent())
+    if not fs.rename(_jvm_path(spark, source)[0], p):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def batch_digest(batch: Batch) -> str:
     """A digest of all rows of a batch, whatever their order."""
     tables = [batch.manifest, *batch.staged.values(), batch.landed_files, batch.sheet_exports]
@@ -89,13 +106,17 @@ class Warehouse:
     def table_path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, without_run: str | None = None) -> DataFrame:
+        """A table as stored, or as it would be without the rows that one run appended."""
         t = TABLES[name]
         parts = []
         if self.base is not None:
             parts.append(conform_to(self.spark.read.parquet(os.path.join(self.base, f"{name}.parquet")), t))
         if has_files(self.spark, self.table_path(name)):
-            parts.append(conform_to(self.spark.read.parquet(self.table_path(name)), t))
+            own = self.spark.read.parquet(self.table_path(name))
+            if without_run is not None:
+                own = own.where(~F.startswith(F.col("_metadata.file_name"), F.lit(run_prefix(without_run))))
+            parts.append(conform_to(own, t))
         if not parts:
             return self.spark.createDataFrame([], t.schema)
         out = parts[0]
@@ -106,6 +127,26 @@ class Warehouse:
     def append(self, name: str, rows: DataFrame) -> None:
         conform_to(rows, TABLES[name]).write.mode("append").parquet(self.table_path(name))
 
+    def run_dir(self, run: str) -> str:
+        return os.path.join(self.root, "_load_runs", run)
+
+    def take_in(self, name: str, run: str) -> None:
+        """Move the files that a run wrote for a table into the table; goes on where it stopped."""
+        own = os.path.join(self.run_dir(run), "appended", name)
+        for file in parquet_files(self.spark, own):
+            move_file(self.spark, os.path.join(own, file), os.path.join(self.table_path(name), run_prefix(run) + file))
+
+    def take_out(self, name: str, run: str) -> None:
+        """Move a run's files from the table back to the run's own folder."""
+        own = os.path.join(self.run_dir(run), "appended", name)
+        for file in parquet_files(self.spark, self.table_path(name), run_prefix(run)):
+            move_file(self.spark, os.path.join(self.table_path(name), file), os.path.join(own, file.removeprefix(run_prefix(run))))
+
+
+def run_prefix(run: str) -> str:
+    """How the names of a run's files begin within the tables."""
+    return f"{run}--"
+
 
 def compared(c, collation: str | None = None):
     """A key column as keys are compared: exactly, or under a collation such as UNICODE_CI_AI."""
@@ -201,27 +242,39 @@ class LoadRun:
     def _choose_run_dir(self) -> str:
         stamp = self.load_ts.strftime("%Y%m%dT%H%M%S%f")
         name = self.run_name or f"run-{stamp}-{batch_digest(self.batch)}"
-        base = os.path.join(self.warehouse.root, "_load_runs", name)
+        base = self.warehouse.run_dir(name)
         if self.reuse_committed:
             return base
         attempt = 0
         path = base
-        while path_exists(self.spark, os.path.join(path, "_COMMITTED")):
+        marked = lambda marker: path_exists(self.spark, os.path.join(path, marker))
+        while marked("_COMMITTED") or marked("_UNDO"):
+            if marked("_UNDO") and not marked("_UNDONE"):
+                undo_run(self.warehouse, os.path.basename(path))
             attempt += 1
             path = f"{base}-{attempt}"
         return path
 
+    @property
+    def name(self) -> str:
+        """The run's name, by which it can be undone."""
+        return os.path.basename(self.run_dir)
+
     def _frozen(self, name: str, build) -> DataFrame:
         if self.dry:
             # Nothing is written to the warehouse; a reliable checkpoint still cuts
             # the lineage so later checks do not recompute the sources.
             checkpoint_root(self.spark)
             return build().checkpoint()
+        return self.spark.read.parquet(self._freeze(name, build))
+
+    def _freeze(self, name: str, build) -> str:
+        """Write a result to the run's folder unless an earlier attempt finished it."""
         path = os.path.join(self.run_dir, name)
         if not path_exists(self.spark, os.path.join(path, "_FROZEN")):
             build().write.mode("overwrite").parquet(path)
             touch(self.spark, os.path.join(path, "_FROZEN"))
-        return self.spark.read.parquet(path)
+        return path
 
     def stored(self, name: str) -> DataFrame:
         """A table as stored now (before this run's append of that table)."""
@@ -359,10 +412,15 @@ class LoadRun:
     def apply(self, target: str) -> None:
         """Append the table's loaded rows whose keys it does not hold yet."""
         t = TABLES[target]
-        loaded = self.classify(target).where(F.col("outcome") == "loaded").select(*t.columns)
-        already = present_keys(loaded, self.warehouse.read(target), t.key, self.key_collation)
-        new = _flag(loaded, t.key, already, t.key, "_held", self.key_collation).where(~F.col("_held"))
-        self.warehouse.append(target, new.drop("_held"))
+
+        def new_rows() -> DataFrame:
+            loaded = self.classify(target).where(F.col("outcome") == "loaded").select(*t.columns)
+            already = present_keys(loaded, self.warehouse.read(target), t.key, self.key_collation)
+            new = _flag(loaded, t.key, already, t.key, "_held", self.key_collation).where(~F.col("_held"))
+            return conform_to(new.drop("_held"), t)
+
+        self._freeze(f"appended/{target}", new_rows)
+        self.warehouse.take_in(target, self.name)
 
     @property
     def committed(self) -> bool:
@@ -426,6 +484,30 @@ class LoadRun:
         )
 
 
+def undo_run(warehouse: Warehouse, run: str) -> DataFrame:
+    """Take back what a load run appended; returns the rows removed from each table.
+
+    Children leave before their parents. All other rows stay, later loads' rows included.
+    The run's folder keeps its files and a record that it was undone; the batch can then be
+    loaded again. An undo that stopped part way is finished by calling this again, or by the
+    next load of the same batch. Undoing an undone run removes nothing.
+    """
+    spark, folder = warehouse.spark, warehouse.run_dir(run)
+    if not path_exists(spark, folder):
+        raise ValueError(f"no load run named {run}")
+    done = os.path.join(folder, "_UNDONE")
+    undone_before = path_exists(spark, done)
+    touch(spark, os.path.join(folder, "_UNDO"))
+    counts = []
+    for t in reversed(WAREHOUSE):
+        warehouse.take_out(t.name, run)
+        own = os.path.join(folder, "appended", t.name)
+        removed = 0 if undone_before or not has_files(spark, own) else spark.read.schema(t.schema).parquet(own).count()
+        counts.append((t.name, removed))
+    touch(spark, done)
+    return spark.createDataFrame(counts, "table_name string, n_removed bigint")
+
+
 def table_counts(warehouse: Warehouse) -> DataFrame:
     """Rows per warehouse table."""
     out = None
