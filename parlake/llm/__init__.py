@@ -14,4 +14,7 @@ subpackage.
 - ``url_rules``: URL verdicts from host and path rules.
 - ``token_count``: token counts by simultaneous merges over arrays.
 - ``vector_search``: nearest neighbours by vantage-point trees.
+- ``phrases``: phrases whose words belong together, by Toivonen's sampling.
+- ``toxicity``: toxic documents and sentences by multiple-instance learning.
+- ``lexical_search``: ranked keyword search by bit-sliced Bloom signatures.
 """

@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parlake.llm import (main_text, mixing, near_dedup, packing, pii, quality, token_count, url_rules,
-                         vector_search, warc)
+from parlake.llm import (lexical_search, main_text, mixing, near_dedup, packing, phrases, pii, quality, token_count,
+                         toxicity, url_rules, vector_search, warc)
 from parlake.model import Tables
 from parlake.session import scratch_path
 
@@ -91,3 +91,26 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     return vector_search.nearest(Tables(spark, folder).embeddings, F.col("vec_id") % 20 == 0)
+
+
+def matching_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item's words best."""
+    t = Tables(spark, folder)
+    return lexical_search.search(t.documents, t.benchmark)
+
+
+def distinctive_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.collocations(Tables(spark, folder).documents)
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, and its toxic sentences.
+
+    A quarter of the documents, by a checksum of their id, is held out: their labels are not learned from.
+    """
+    t = Tables(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = toxicity.learn(t.documents, t.labels.where(~held_out))
+    return toxicity.score_documents(t.documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= toxicity.LEAST).cast("int").alias("predicted"), "sentences")
