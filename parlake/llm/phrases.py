@@ -28,7 +28,7 @@ LONGEST = 5
 # The share of documents that proposes phrases, and how often it must hold one.
 SAMPLE, SAMPLE_COUNT = 1 / 64, 3
 BITS = 26  # the bitmaps take 8 MB
-CHUNK = 16 << 20  # bytes of text counted at once
+CHUNK = 6 << 20  # bytes of text counted at once
 
 # A to Z in lower case; the ends of pieces.
 PIECES = bytes(END[0] if chr(b) in ".,;:!?\n\x0b\x0c\r" else b + 32 if chr(b) in "ABCDEFGHIJKLMNOPQRSTUVWXYZ" else b for b in range(256))
