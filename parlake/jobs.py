@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from parlake.model import Tables
-from parlake.plans import allocation, arrears, changes, monthly, par, reports
+from parlake.plans import allocation, arrears, changes, monthly, par, reports, risk
 from parlake.plans.ledger import DEFAULT_AS_OF
 
 
@@ -121,6 +121,11 @@ def dpd_quantiles_approx(spark, folder, as_of=DEFAULT_AS_OF):
     return arrears.dpd_quantiles_approx(t.borrower_table, t.loan_table, t.payment_schedule, t.loan_payment, as_of)
 
 
+def arrears_risk_scores(spark, folder, as_of="2025-02-28"):
+    t = _t(spark, folder)
+    return risk.arrears_risk_scores(t.payment_schedule, t.loan_payment, as_of)
+
+
 # Month-end views --------------------------------------------------------------------
 
 def monthly_overdue(spark, folder, as_of=DEFAULT_AS_OF):
