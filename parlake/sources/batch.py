@@ -140,7 +140,7 @@ def _grid_rows(batch: Batch) -> DataFrame:
 
 
 def _landed_rows(batch: Batch, readers: DataFrame) -> DataFrame:
-    files = batch.landed_files.select("path", "content").join(
+    files = batch.landed_files.select("path", "length", "content").join(
         readers.select("path", "reader"), "path", "inner"
     )
     csv_rows = landed.decode_csv(files.where(F.col("reader") == "csv"))

@@ -4,9 +4,8 @@ Landed files arrive as a binary file listing: ``path, modification_time, length,
 content`` (the shape of ``spark.read.format("binaryFile")``). Spark has no reader
 that takes file bytes from a column, so decoding runs on executors with
 ``mapInArrow``: each task decodes the files of its partition with the Python
-standard library and emits one row per record. Work is spread by file; files are
-not split, as with Spark's own multi-line CSV reading. Nothing passes through the
-driver.
+standard library and emits one row per record. Work is spread by file, and large CSV
+files are read in blocks by several tasks. Nothing passes through the driver.
 """
 
 from __future__ import annotations
@@ -25,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parlake.sources.csv_blocks import decode_in_blocks
+
 CELL_ROWS = "path string, position bigint, cells array<string>, error string"
 ARROW_CELL_ROWS = pa.schema([
     ("path", pa.string()), ("position", pa.int64()),
@@ -32,6 +33,7 @@ ARROW_CELL_ROWS = pa.schema([
 ])
 
 ROWS_PER_BATCH = 10_000
+CSV_BLOCK = 16 << 20
 BOM = "﻿"
 XLSX_EPOCH = dt.date(1899, 12, 30)
 MAIN_NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
@@ -63,24 +65,28 @@ def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
 
 BARE_CR, CR_STAND_IN = re.compile(r"\r(?!\n)"), "\uffff"
 
+def csv_text(content: bytes, start: bool = True) -> str:
+    """UTF-8 CSV text as the reader takes it; the ``start`` of a file may hold a byte-order mark, which is dropped."""
+    text = content.decode("utf-8", errors="replace")
+    if start and text.startswith(BOM):
+        text = text[1:]
+    # The reader would end a record at a bare CR too: a noncharacter stands in for it.
+    return BARE_CR.sub(CR_STAND_IN, text)
+
+
+def csv_cells(fields: list[str]) -> list[str | None]:
+    """A record's fields as cells: empty ones become None."""
+    return [f.replace(CR_STAND_IN, "\r") if f != "" else None for f in fields or [""]]
+
+
 def csv_records(content: bytes) -> list[list[str | None]]:
     """Split UTF-8 CSV text into records of fields; empty fields become None.
 
     Records end at LF or CRLF outside double quotes; quoted fields may hold commas,
     line ends and doubled quotes. A leading byte-order mark is dropped.
     """
-    text = content.decode("utf-8", errors="replace")
-    if text.startswith(BOM):
-        text = text[1:]
-    # The reader would end a record at a bare CR too: a noncharacter stands in for it.
-    text = BARE_CR.sub(CR_STAND_IN, text)
     csv.field_size_limit(sys.maxsize)
-    records = []
-    for fields in csv.reader(io.StringIO(text, newline=""), strict=False):
-        if not fields:
-            fields = [""]
-        records.append([f.replace(CR_STAND_IN, "\r") if f != "" else None for f in fields])
-    return records
+    return [csv_cells(fields) for fields in csv.reader(io.StringIO(csv_text(content), newline=""), strict=False)]
 
 
 def _decoded(batches, decode):
@@ -112,9 +118,17 @@ def _decode_csv_batches(batches):
     return _decoded(batches, _csv_numbered)
 
 
-def decode_csv(files: DataFrame) -> DataFrame:
-    """One row per CSV record of each file: path, position (1-based), cells."""
-    return files.select("path", "content").mapInArrow(_decode_csv_batches, CELL_ROWS)
+def decode_csv(files: DataFrame, block: int = CSV_BLOCK) -> DataFrame:
+    """One row per CSV record of each file: path, position (1-based), cells.
+
+    Files longer than ``block`` bytes are read in blocks, by as many tasks as they have. They are
+    looked for by the listing's ``length``, so no content is read for that.
+    """
+    if "length" not in files.columns or files.where(F.col("length") > block).isEmpty():
+        return files.select("path", "content").mapInArrow(_decode_csv_batches, CELL_ROWS)
+    large = decode_in_blocks(files.where(F.col("length") > block), block, csv_text, csv_cells, ROWS_PER_BATCH)
+    small = files.where(F.col("length") <= block).select("path", "content").mapInArrow(_decode_csv_batches, CELL_ROWS)
+    return small.unionByName(large.withColumn("error", F.lit(None).cast("string")))
 
 
 # XLSX ------------------------------------------------------------------------------
