@@ -146,19 +146,26 @@ def amount_at_risk_daily_by_borrower(
 ) -> DataFrame:
     """Daily arrears summed over each borrower's loans, with the loans in arrears.
 
-    Spans are joined to borrowers before they are expanded to days, so the join moves
-    one row per span, not per day; the daily sum then combines map-side.
+    A loan's arrears enter its borrower's total on the first day of a span and leave it after the
+    last. These changes are summed per borrower and day, their running total gives each borrower's
+    own spans, and only those are expanded to days: the result's rows, however many loans there are.
     """
     owners = loans.where(F.col("borrower_id").isNotNull()).select("loan_id", "borrower_id")
     spans = _arrears_spans(schedule, payments, as_of).join(owners, "loan_id", "inner")
-    return (
-        spans.select("borrower_id", F.explode(F.sequence("start", "end")).alias("day"), "arrears")
-        .groupBy("borrower_id", "day")
-        .agg(
-            F.sum("arrears").cast(BALANCE).alias("amount_at_risk"),
-            F.count(F.lit(1)).alias("n_loans_at_risk"),
-        )
-    )
+    change = lambda day, sign: F.struct(day.alias("day"), (F.col("arrears") * sign).alias("amount"), F.lit(sign).alias("n"))
+    changes = (
+        spans.select("borrower_id", F.explode(F.array(change(F.col("start"), 1), change(F.date_add("end", 1), -1))).alias("c"))
+        .groupBy("borrower_id", F.col("c.day").alias("day"))
+        .agg(F.sum("c.amount").cast("decimal(35,4)").alias("amount"), F.sum("c.n").alias("n"))
+    )
+    by_day = Window.partitionBy("borrower_id").orderBy("day")
+    upto = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # The last change takes a borrower's last loan out, so every span with loans has a next change.
+    totals = changes.select(
+        "borrower_id", F.col("day").alias("start"), F.date_sub(F.lead("day").over(by_day), 1).alias("end"),
+        F.sum("amount").over(upto).cast(BALANCE).alias("amount_at_risk"), F.sum("n").over(upto).alias("n_loans_at_risk"))
+    return totals.where(F.col("n_loans_at_risk") > 0).select(
+        "borrower_id", F.explode(F.sequence("start", "end")).alias("day"), "amount_at_risk", "n_loans_at_risk")
 
 
 def _with_outstanding(pos: DataFrame) -> DataFrame:
