@@ -10,12 +10,14 @@ own day or loan: the state is keyed by day or by loan, both of which stay bounde
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from parlake.model import PAYMENT
-from parlake.plans.ledger import BALANCE, DEFAULT_AS_OF, DUE, PAID, as_date, valid_instalments
+from parlake.plans.ledger import BALANCE, DEFAULT_AS_OF, DUE, PAID, as_date, kept_payments, valid_instalments
 
 
 def payment_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
@@ -83,42 +85,46 @@ def due_days(schedule: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     return daily.withColumn("cum_due", F.sum("due").over(upto).cast("decimal(35,2)"))
 
 
+def _arrears(due: DataFrame, paid: DataFrame | None, as_of) -> DataFrame:
+    """Arrears at ``as_of`` of the loans in ``paid`` (of all loans, as if unpaid, without it); 0 for loans not in arrears."""
+    a = as_date(as_of)
+    joined = due.withColumn("paid_total", F.lit(0).cast(PAID)) if paid is None else due.join(paid, "loan_id")
+    loans = joined.groupBy("loan_id").agg(
+        F.max("cum_due").alias("due_total"),
+        F.max("paid_total").alias("paid_total"),
+        F.min(F.when(F.col("cum_due") > F.col("paid_total"), F.col("day"))).alias("oldest_open"),
+    )
+    arrears = F.greatest(F.col("due_total") - F.col("paid_total"), F.lit(0)).cast(BALANCE)
+    return loans.select("loan_id", arrears.alias("arrears"), F.datediff(a, F.col("oldest_open")).alias("days_past_due"))
+
+
 def arrears_by_loan(
     payments: DataFrame, due: DataFrame, out: str, checkpoint: str, as_of=DEFAULT_AS_OF
 ) -> StreamingQuery:
-    """Start the job keeping the loans in arrears at ``as_of`` in ``out``.
+    """Start the job keeping every loan's arrears at ``as_of`` in ``out``; read them with :func:`latest_arrears`.
 
-    State is one running payment total per loan. Each trigger joins those totals to
-    the fixed due days (computed once; pass them checkpointed) and rewrites the loans
-    in arrears; a loan whose arrears fall to 0 leaves the result.
+    State is one running payment total per loan. Each trigger joins the totals that changed to the
+    fixed due days (computed once; pass them checkpointed) and writes just those loans, to a folder of
+    its own. A trigger that is repeated after a stop writes the same folder again, so nothing counts
+    twice. Loans that have not paid stand in the folder of trigger -1.
     """
-    a = as_date(as_of)
-    paid = (
-        payments.where(F.col("date_paid").isNotNull() & F.col("amount_paid").isNotNull()
-                       & (F.col("date_paid") <= a))
-        .groupBy("loan_id")
-        .agg(F.sum(F.col("amount_paid").cast(PAID)).alias("paid_total"))
-    )
+    paid = kept_payments(payments, as_of).groupBy("loan_id").agg(F.sum(F.col("amount_paid").cast(PAID)).alias("paid_total"))
 
-    def write(batch: DataFrame, _epoch: int) -> None:
-        j = due.join(batch, "loan_id", "left").withColumn(
-            "paid_total", F.coalesce(F.col("paid_total"), F.lit(0))
-        )
-        res = j.groupBy("loan_id").agg(
-            F.max("cum_due").alias("due_total"),
-            F.max("paid_total").alias("paid_total"),
-            F.min(F.when(F.col("cum_due") > F.col("paid_total"), F.col("day"))).alias("oldest_open"),
-        )
-        arrears = (F.col("due_total") - F.col("paid_total")).cast(BALANCE)
-        res.where(arrears > 0).select(
-            "loan_id", arrears.alias("arrears"),
-            F.datediff(a, F.col("oldest_open")).alias("days_past_due"),
-        ).write.mode("overwrite").parquet(out)
+    def write(changed: DataFrame | None, trigger: int) -> None:
+        _arrears(due, changed, as_of).write.mode("overwrite").parquet(os.path.join(out, f"trigger={trigger}"))
 
+    write(None, -1)
     return (
-        paid.writeStream.outputMode("complete")
+        paid.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write)
         .trigger(availableNow=True)
         .start()
     )
+
+
+def latest_arrears(spark: SparkSession, out: str) -> DataFrame:
+    """The loans in arrears: for each loan what the last trigger that changed it wrote."""
+    written = spark.read.parquet(out)
+    latest = written.groupBy("loan_id").agg(F.max_by(F.struct("arrears", "days_past_due"), "trigger").alias("now"))
+    return latest.where(F.col("now.arrears") > 0).select("loan_id", "now.*")
