@@ -65,8 +65,10 @@ class Page(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in VOID:
-            if tag in ("br", "hr", "img"):
+            if tag == "br":
                 self.texts.append((self.open[-1], " "))
+            elif tag == "hr":
+                self.texts.append((-1, ""))
             return
         if tag == "html":
             return  # the root is there already

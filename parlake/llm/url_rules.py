@@ -32,7 +32,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
 
     ``rules`` has ``host``, ``path`` and ``verdict``. Each distinct URL is expanded into
     the pairs of a host suffix and a path prefix whose sizes occur among the rules. The
-    pairs meet the rules on a short hash, and the full digest confirms them.
+    pairs meet the rules on a short hash, and of the rules that share it, the full digest confirms one.
 
     A URL that no rule fits, also a null or empty one, has a null ``rule`` and the
     ``default`` verdict. Of equal rules with different verdicts, ``block`` wins. Repeated
@@ -47,7 +47,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
                     or [F.struct(F.lit(0).alias("labels"), F.lit(0).alias("length"))])
     host, path = split_url(F.col(url))
     others = [c for c in pages.columns if c.lower() not in {"host", "path", "rule", "verdict"}]
-    judged = pages.select(*others, host.alias("host"), path.alias("path"))
+    judged = pages.select(F.struct(*others).alias("page"), host.alias("host"), path.alias("path"))
     expressions = (
         judged.select("host", "path").distinct()
         .withColumn("size", F.explode(sizes))
@@ -55,10 +55,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
         .select("host", "path", F.sha2(F.concat_ws(
             "\n", F.expr("substring_index(host, '.', -size.labels)"), F.expr("substring(path, 1, size.length)")),
             256).alias("digest")))
-    short = lambda df: F.substring(df["digest"], 1, SHORT_HASH)
-    fits = (expressions.join(rules, (short(expressions) == short(rules)) & (expressions["digest"] == rules["digest"]))
-            .groupBy(expressions["host"], expressions["path"])
-            .agg(F.max(F.struct(F.length("rule").alias("length"), F.col("verdict") == "block", "rule", "verdict")).alias("best")))
+    short = F.substring("digest", 1, SHORT_HASH).alias("short")
+    block = F.col("verdict") == "block"
+    confirmed = rules.groupBy("digest").agg(F.max(F.struct(F.length("rule").alias("length"), block.alias("block"), "rule", "verdict")).alias("rule"))
+    sharing = confirmed.groupBy(short).agg(F.collect_list(F.struct("digest", "rule")).alias("sharing"))
+    fits = (expressions.withColumn("short", short).join(sharing, "short")
+            .withColumn("fit", F.explode(F.filter("sharing", lambda r: r["digest"] == F.col("digest"))))
+            .groupBy("host", "path").agg(F.max("fit.rule").alias("best")))
     return judged.join(fits, ["host", "path"], "left").select(
-        *others, "host", "path", F.col("best.rule").alias("rule"),
+        "page.*", "host", "path", F.col("best.rule").alias("rule"),
         F.coalesce("best.verdict", F.lit(default)).alias("verdict"))

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from parlake.llm.common import broadcast_if_small, cut
 
 END = "\r\n\r\n"
-# Captures in one archive file: with pages of 10 kB, about 100 MB before compression.
-CAPTURES_PER_FILE = 10_000
+# An archive file holds at most so many captures, and fewer when pages are so large that they could
+# pass its size before compression; Spark reads files of up to 2 GB.
+CAPTURES_PER_FILE, FILE_BYTES = 10_000, 1 << 30
 
 
 def base32_sha1(data: Column) -> Column:
@@ -44,38 +45,42 @@ def write_warc(pages: DataFrame, folder: str, captured_at: str, min_payload: int
 
     Of rows with equal payloads of at least ``min_payload`` bytes, those with the largest
     ``page_id`` hold the payload and the others refer to it. A null html is an empty
-    payload. Spark's committer writes the files, so a lost executor leaves no partial file.
+    payload. A referring record names the other's URI and date, as any reader expects. Spark's committer writes the files, so a lost executor leaves no partial file.
     """
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn(
         "digest", base32_sha1(F.col("html").cast("binary")))
     stored = (rows.where(F.octet_length("html") >= min_payload).groupBy("digest")
-              .agg(F.max("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    rows = rows.join(broadcast_if_small(cut(stored)), "digest", "left").withColumn("id", F.uuid())
+              .agg(F.max("page_id").alias("first"), F.max_by("url", "page_id").alias("first_url"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    rows = rows.join(broadcast_if_small(cut(stored)), "digest", "left").select(
+        "*", *[F.uuid().alias(name) for name in ("id", "request_id", "metadata_id")])
     revisit = F.col("first").isNotNull() & ~F.col("first").eqNullSafe(F.col("page_id"))
-    uri = F.coalesce(F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20"), F.lit("urn:unknown"))
-    response_id = F.concat(F.lit("<urn:uuid:"), F.col("id"), F.lit(">"))
-    new_id = F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">"))
+    uri_of = lambda url: F.coalesce(F.regexp_replace(url, r"[\x00-\x20\x7F]", "%20"), F.lit("urn:unknown"))
+    uri = uri_of("url")
+    response_id, request_id, metadata_id = [F.concat(F.lit("<urn:uuid:"), F.col(name), F.lit(">")) for name in ("id", "request_id", "metadata_id")]
     common = {"WARC-Date": F.lit(captured_at), "WARC-Target-URI": uri}
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
                     F.octet_length("html").cast("string"), F.lit(END))
     response = record(F.when(revisit, "revisit").otherwise("response"), common | {
         "WARC-Record-ID": response_id, "WARC-Payload-Digest": F.concat(F.lit("sha1:"), F.col("digest")),
         "WARC-Profile": F.when(revisit, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
+        "WARC-Refers-To-Target-URI": F.when(revisit, uri_of("first_url")), "WARC-Refers-To-Date": F.when(revisit, F.lit(captured_at)),
         "Content-Type": F.lit("application/http; msgtype=response"),
     }, F.when(revisit, http).otherwise(F.concat(http, "html")))
     request = record("request", common | {
-        "WARC-Record-ID": new_id, "WARC-Concurrent-To": response_id,
+        "WARC-Record-ID": request_id, "WARC-Concurrent-To": response_id,
         "Content-Type": F.lit("application/http; msgtype=request"),
     }, F.concat(F.lit("GET "), uri, F.lit(f" HTTP/1.1{END}")))
     fields = F.concat_ws("\r\n", F.concat(F.lit("page-id: "), F.col("page_id").cast("string")),
                          F.concat(F.lit("payload-length: "), F.octet_length("html").cast("string")),
                          F.when(revisit, F.concat(F.lit("refers-to-page: "), F.col("first").cast("string"))))
     metadata = record("metadata", common | {
-        "WARC-Record-ID": new_id, "WARC-Concurrent-To": response_id,
+        "WARC-Record-ID": metadata_id, "WARC-Concurrent-To": response_id,
         "Content-Type": F.lit("application/warc-fields"),
     }, fields)
+    largest = pages.agg(F.max(F.octet_length("html"))).first()[0] or 0
+    captures = max(1, min(CAPTURES_PER_FILE, FILE_BYTES // (largest + 1)))
     rows.select(F.concat_ws(END, request, response, metadata).alias("value")).write.mode("errorifexists").options(
-        lineSep=END, compression="gzip", maxRecordsPerFile=CAPTURES_PER_FILE).text(folder)
+        lineSep=END, compression="gzip", maxRecordsPerFile=captures).text(folder)
 
 
 RECORDS = ("id string, type string, capture string, uri string, digest string, payload_length long, "

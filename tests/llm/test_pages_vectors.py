@@ -44,6 +44,27 @@ def test_archives_return_every_page(spark, pages):
             assert c.response.type == "revisit" and int(c.metadata.fields["refers-to-page"]) == first
 
 
+def test_records_can_be_told_apart_and_resolved(spark, pages):
+    """Every record has an id of its own, and revisits say where and when their payload was stored."""
+    folder = scratch_path(spark, "archives")
+    warc.write_warc(pages, folder, "2026-01-01T00:00:00Z")
+    headers = [h for f in spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder).collect() for h, _ in warc.parse_records(f.content)]
+    assert len({h["warc-record-id"] for h in headers}) == len(headers) == 3 * pages.count()
+    revisits = [h for h in headers if h["warc-type"] == "revisit"]
+    assert {"http://a.net/x%20y", "https://b.org/fr/1"} & {h["warc-target-uri"] for h in revisits}
+    stored = {h["warc-payload-digest"]: h["warc-target-uri"] for h in headers if h["warc-type"] == "response"}
+    for h in revisits:
+        assert h["warc-refers-to-target-uri"] == stored[h["warc-payload-digest"]] and h["warc-refers-to-date"] == "2026-01-01T00:00:00Z"
+
+
+def test_large_pages_get_smaller_files(spark, monkeypatch):
+    monkeypatch.setattr(warc, "FILE_BYTES", 3000)
+    folder = scratch_path(spark, "archives")
+    table = spark.createDataFrame([(i, "http://a.net", "x" * 1000 + str(i)) for i in range(10)], "page_id long, url string, html string")
+    warc.write_warc(table.coalesce(1), folder, "2026-01-01T00:00:00Z")
+    assert len(spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder).inputFiles()) == 5
+
+
 def plain_article(page):
     """The texts of the sample pages' article element, block by block."""
     inside = re.search(r"(?s)<article>(.*)</article>", page).group(1)
@@ -89,6 +110,8 @@ def above(parents, i):
 def test_odd_pages(trees):
     assert main_text.article(None, trees) == "" == main_text.article("", trees)
     main_text.article("<b>" * 3000 + "deep" + "</div>" * 10, trees)
+    assert main_text.article("<article><h1>Title</h1><p>one two three four five</p>six seven<hr>eight a<img src='x'>b nine</article>", trees) == (
+        "Title\none two three four five\nsix seven\neight ab nine")
     main_text.article("<p>unclosed <!-- comment <a href='x", trees)
     assert main_text.article("<article><h1>A &amp; B</h1><p>one\n  two<p>three &eacute;</article><script>x</script>", trees) == "A & B\none two\nthree é"
 
@@ -105,7 +128,7 @@ def plain_verdict(url, rules, default="allow"):
 def test_url_rules_equal_plain_search(spark, pages):
     rules = [*jobs.URL_RULES, ("a.net", "/x", "allow"), ("example.com", "/d", "allow")]
     table = spark.createDataFrame(rules, "host string, path string, verdict string")
-    urls = pages.withColumn("verdict", F.lit("clash"))
+    urls = pages.withColumn("verdict", F.lit("clash")).withColumn("best", F.lit("clash")).withColumn("digest", F.lit("clash"))
     got = url_rules.judge_urls(urls, table).collect()
     assert len(got) == pages.count()
     for r in got:
@@ -113,6 +136,15 @@ def test_url_rules_equal_plain_search(spark, pages):
     assert {r.verdict for r in url_rules.judge_urls(pages, table.limit(0)).collect()} == {"allow"}
 
 
+def test_rules_that_share_a_short_hash(spark, pages, monkeypatch):
+    """With one hex digit, most of these rules share theirs with another; only the full digest tells them apart."""
+    monkeypatch.setattr(url_rules, "SHORT_HASH", 1)
+    rules = [*jobs.URL_RULES, *[(f"{c}.example.net", "/", "block") for c in "abcdefghijklmnopqrst"]]
+    got = url_rules.judge_urls(pages, spark.createDataFrame(rules, "host string, path string, verdict string"))
+    for r in got.collect():
+        assert (r.host, r.path, r.rule, r.verdict) == plain_verdict(r.url, rules)
+
+
 def brute(vectors, k):
     ids = np.array(sorted(vectors))
     x = np.array([vectors[i] for i in ids.tolist()], float)
