@@ -6,8 +6,10 @@ one word shorter within them were. A border phrase that proves frequent may have
 that were not counted. In that case another pass counts every phrase whose parts are frequent or not
 known yet, which leaves nothing open. So the counts do not depend on the sample, only the effort does.
 
-Proposed and frequent phrases are looked up in a bitmap of hashes, whose size does not grow with the
-data. Phrases that share a hash with another are merely counted needlessly.
+These passes count phrases by a hash of 64 bits, which keeps the shuffle small. Phrases that share a
+hash can only look more frequent than they are, so none is lost, and a last pass counts those that look
+frequent by their words. Between passes, phrases are looked up in a bitmap of hashes, whose size does not
+grow with the data.
 """
 
 from __future__ import annotations
@@ -33,8 +35,8 @@ CHUNK = 6 << 20  # bytes of text counted at once
 # A to Z in lower case; the ends of pieces.
 PIECES = bytes(END[0] if chr(b) in ".,;:!?\n\x0b\x0c\r" else b + 32 if chr(b) in "ABCDEFGHIJKLMNOPQRSTUVWXYZ" else b for b in range(256))
 
-COUNTS = "lang string, words int, phrase binary, slot long, n long"
-SCHEMA = pa.schema([("lang", pa.string()), ("words", pa.int32()), ("phrase", pa.binary()), ("slot", pa.int64()), ("n", pa.int64())])
+HASHED = pa.schema([("hash", pa.int64()), ("n", pa.int64())])
+NAMED = pa.schema([("lang", pa.string()), ("words", pa.int32()), ("phrase", pa.binary()), ("n", pa.int64())])
 
 
 def _mix(h: np.ndarray) -> np.ndarray:
@@ -52,40 +54,27 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - BITS)).astype(np.int64)
 
 
-def count_chunk(lang: str, text: bytes, likely: np.ndarray | None, counted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases in a text, and of all its words as a phrase of no words.
+def phrases_in(lang: str, words: pa.Array, text: np.ndarray, likely: np.ndarray | None, counted: np.ndarray | None) -> Iterator[tuple]:
+    """The phrases to count in a text of word numbers: their length, a place where each occurs, how often, and hashes.
 
     Without ``counted``: words, and phrases whose two parts are ``likely``. With it, the bitmap by which
     an earlier pass chose what to count: phrases it left out whose two parts are likely or were left out too.
     """
-    words, text = numbered_words(text.translate(PIECES))
     seed = np.uint64(crc32(lang.encode()) << 32)
     word_hash = _mix(np.fromiter((crc32(w) for w in words.to_pylist()), np.uint64, len(words)) ^ seed)
-
-    def rows(n, phrase, slots, times):
-        return pa.RecordBatch.from_arrays(
-            [pa.array([lang] * len(times), pa.string()), pa.array(np.full(len(times), n, np.int32)), phrase, pa.array(slots), pa.array(times)], schema=SCHEMA)
-
     hashes, codes, reached = word_hash[text], text, text > 0
     # What the earlier pass counted: all words, then phrases by its own bitmap.
     before = reached if counted is not None else None
-    if before is None:
-        yield rows(0, pa.array([b""]), np.zeros(1, np.int64), np.array([np.count_nonzero(reached)]))
     for n in range(1, LONGEST + 1):
         at = np.flatnonzero(reached)
         if not len(at):
             return
-        found = pa.array(codes[at]).dictionary_encode()
-        number = found.indices.to_numpy()
+        number = pa.array(codes[at]).dictionary_encode().indices.to_numpy()
         times = np.bincount(number)
-        starts = np.zeros(len(times), np.int64)
-        starts[number] = at  # any place where the phrase occurs
-        if before is not None:
-            new = ~before[starts]
-            starts, times = starts[new], times[new]
-        if len(starts):
-            parts = [words.take(pa.array(text[starts + i])) for i in range(n)]
-            yield rows(n, pc.binary_join_element_wise(*parts, b" "), _slots(hashes[starts]), times)
+        places = np.zeros(len(times), np.int64)
+        places[number] = at
+        new = slice(None) if before is None else ~before[places]
+        yield n, places[new], times[new], hashes[places[new]]
         slots = _slots(hashes)
         is_open = reached & (_in(likely, slots) if before is None else _in(likely, slots) | ~before)
         if before is not None:
@@ -99,9 +88,28 @@ def count_chunk(lang: str, text: bytes, likely: np.ndarray | None, counted: np.n
         hashes = _mix(hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + word_hash[text[n:]])
 
 
-def _counts(docs: DataFrame, likely=None, counted=None) -> DataFrame:
-    """Phrase counts over all rows of ``docs`` (lang, text as UTF-8)."""
-    bitmaps = docs.sparkSession.sparkContext.broadcast((likely, counted))
+def count_hashes(lang: str, text: bytes, likely, counted) -> Iterator[pa.RecordBatch]:
+    """Counts of a text's phrases by hash."""
+    words, text = numbered_words(text.translate(PIECES))
+    for _, _, times, hashes in phrases_in(lang, words, text, likely, counted):
+        yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(times)], schema=HASHED)
+
+
+def count_names(lang: str, text: bytes, frequent, _) -> Iterator[pa.RecordBatch]:
+    """Counts of a text's ``frequent`` phrases by their words, and of all words as the phrase of no words."""
+    words, text = numbered_words(text.translate(PIECES))
+    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(([lang], [0], [b""], [np.count_nonzero(text)]), NAMED.types)], schema=NAMED)
+    for n, places, times, hashes in phrases_in(lang, words, text, frequent, None):
+        own = _in(frequent, _slots(hashes))
+        places, times = places[own], times[own]
+        if len(places):
+            phrase = pc.binary_join_element_wise(*[words.take(pa.array(text[places + i])) for i in range(n)], b" ")
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(places)), pa.array(np.full(len(places), n, np.int32)), phrase, pa.array(times)], schema=NAMED)
+
+
+def _counts(docs: DataFrame, count_chunk, *bitmaps) -> DataFrame:
+    """The counts that ``count_chunk`` gives, over all rows of ``docs`` (lang, text as UTF-8)."""
+    shared = docs.sparkSession.sparkContext.broadcast(bitmaps)
 
     def count(batches):
         waiting: dict[str, list[bytes]] = {}
@@ -109,7 +117,7 @@ def _counts(docs: DataFrame, likely=None, counted=None) -> DataFrame:
 
         def flush():
             for lang, texts in waiting.items():
-                yield from count_chunk(lang, END.join(texts), *bitmaps.value)
+                yield from count_chunk(lang, END.join(texts), *shared.value)
             waiting.clear()
 
         for batch in batches:
@@ -122,13 +130,16 @@ def _counts(docs: DataFrame, likely=None, counted=None) -> DataFrame:
                     held = 0
         yield from flush()
 
-    return docs.mapInArrow(count, COUNTS).groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"), F.first("slot").alias("slot"))
+    if count_chunk is count_hashes:
+        return docs.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    return docs.mapInArrow(count, "lang string, words int, phrase binary, n long").groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
 
 
-def _bitmap(phrases: DataFrame) -> np.ndarray:
-    """The slots of the given phrases as a bitmap, put together from pieces of 4 kB."""
-    slot = F.col("slot") + 1
-    pieces = phrases.groupBy(F.bitmap_bucket_number(slot).alias("piece")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+def _bitmap(counts: DataFrame, least: int) -> np.ndarray:
+    """The slots of hashes counted at least so often as a bitmap, put together from pieces of 4 kB."""
+    slot = F.shiftrightunsigned("hash", 64 - BITS) + 1
+    pieces = counts.where(F.col("n") >= least).groupBy(F.bitmap_bucket_number(slot).alias("piece")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
     bitmap = np.zeros(1 << (BITS - 3), np.uint8)
     for row in pieces.toLocalIterator():
         bits = np.frombuffer(row.bits, np.uint8)
@@ -143,12 +154,11 @@ def frequent_phrases(docs: DataFrame, least: int = 100) -> DataFrame:
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text")).where("text is not null")
     sampled = F.pmod(F.xxhash64("text"), F.lit(round(1 / SAMPLE))) == 0
-    proposed = _bitmap(_counts(texts.where(sampled)).where(F.col("n") >= SAMPLE_COUNT))
-    enough = (F.col("n") >= least) | (F.col("words") == 0)
-    found = cut(_counts(texts, proposed).where(enough))
-    frequent = _bitmap(found.where(F.col("n") >= least))
+    proposed = _bitmap(_counts(texts.where(sampled), count_hashes, None, None), SAMPLE_COUNT)
+    frequent = _bitmap(_counts(texts, count_hashes, proposed, None), least)
     if (frequent & ~proposed).any():
-        found = found.unionByName(cut(_counts(texts, frequent, proposed).where(enough)))
+        frequent |= _bitmap(_counts(texts, count_hashes, frequent, proposed), least)
+    found = cut(_counts(texts, count_names, frequent, None).where((F.col("n") >= least) | (F.col("words") == 0)))
     return found.select("lang", "words", F.col("phrase").cast("string").alias("phrase"), "n")
 
 
