@@ -187,4 +187,4 @@ def collocations(docs: DataFrame, least: int = 100, k: int = 2000) -> DataFrame:
         .groupBy("lang", "phrase").agg(F.min(F.struct(score.alias("score"), "k", "a", "l", "r", F.col("total").alias("n"))).alias("best"))
         .select("lang", "phrase", "best.*"))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    return best.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= k).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
