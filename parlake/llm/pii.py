@@ -81,6 +81,9 @@ WEAK = {
 OTHER_USE = r"(?i)(?<![A-Za-z])(?:sha-?(?:1|256|512)?|md5|commit|checksum|isbn|issn|serial|version|integrity|hash)(?![A-Za-z0-9])"
 BEFORE = 40
 
+SPANS = "array<struct<kind:string,start:int,end:int>>"
+BLOCK = 256  # matches whose places are added up together
+
 
 def matches(text: Column, pattern: str) -> Column:
     """The matches of a pattern, with the text between them.
@@ -94,8 +97,12 @@ def matches(text: Column, pattern: str) -> Column:
 
 
 def spans(text: Column, pattern: str, kind: str, keep) -> Column:
-    """Structs of kind, start and end (code points, end excluded) of the matches to keep."""
-    none = F.expr("cast(array() as array<struct<kind:string,start:int,end:int>>)")
+    """Structs of kind, start and end (code points, end excluded) of the matches to keep.
+
+    Places are added up within blocks of matches, then the blocks are shifted to their own
+    places. Appending to one array of all spans would copy it at each match.
+    """
+    none = F.array().cast(SPANS)
 
     def step(acc: Column, m: Column) -> Column:
         start = acc["at"] + F.length(m["gap"])
@@ -104,8 +111,23 @@ def spans(text: Column, pattern: str, kind: str, keep) -> Column:
         return F.struct(F.coalesce(end, start).alias("at"), F.when(
             m["found"].isNotNull() & keep(m), F.array_append(acc["spans"], span)).otherwise(acc["spans"]).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(matches(text, pattern), start, step, lambda acc: acc["spans"])).otherwise(none)
+    def add_block(acc: Column, block: Column) -> Column:
+        placed = F.struct(acc["at"].alias("at"), block["spans"].alias("spans"))
+        return F.struct((acc["at"] + block["at"]).alias("at"), F.array_append(acc["blocks"], placed).alias("blocks"))
+
+    def shifted(block: Column) -> Column:
+        return F.transform(block["spans"], lambda s: F.struct(
+            s["kind"].alias("kind"), (s["start"] + block["at"]).alias("start"), (s["end"] + block["at"]).alias("end")))
+
+    def place(found: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(found), F.lit(BLOCK))
+        blocks = F.transform(firsts, lambda first: F.aggregate(
+            F.slice(found, first, BLOCK), F.struct(F.lit(0).alias("at"), none.alias("spans")), step))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<struct<at:int,spans:{SPANS}>>").alias("blocks"))
+        return F.aggregate(blocks, start, add_block, lambda acc: F.flatten(F.transform(acc["blocks"], shifted)))
+
+    # As an element of an array, the matches are found once and not again for each block.
+    return F.when(text.rlike(pattern), F.get(F.transform(F.array(matches(text, pattern)), place), F.lit(0))).otherwise(none)
 
 
 def evidence(m: Column, kind: str) -> dict[str, Column]:

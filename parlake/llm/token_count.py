@@ -3,6 +3,8 @@
 The distinct words of a batch lie one after another in one array of symbols. In each round,
 every word finds its pair of lowest rank and joins all places where that pair stands, from
 left to right. What survives when no word has a known pair left is its number of tokens.
+Very long words would take many rounds. They keep lists of where each rank stands, so that a
+round only touches the places it joins and their neighbours.
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +22,17 @@ from pyspark.sql import functions as F
 from parlake.llm.segments import Segments
 
 NO_RANK = np.iinfo(np.int64).max
+LONG_WORD = 1000  # symbols
+
+
+def every_other(follows: np.ndarray) -> np.ndarray:
+    """Which places to join, if a pair cannot be joined that overlaps a joined one on its left.
+
+    ``follows`` says of each place whether it overlaps the one before it, as pairs do in "aaaa".
+    """
+    run = np.flatnonzero(~follows)
+    place = np.arange(len(follows)) - np.repeat(run, np.diff(np.append(run, len(follows))))
+    return place % 2 == 0
 
 
 class MergeTable:
@@ -37,29 +51,73 @@ class MergeTable:
         ends = [*word[:-1], word[-1] + self.word_end]
         return [self.vocab[c] for c in ends if c in self.vocab]
 
+    def find(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each pair stands in the table, and its rank (``NO_RANK``: not in the table)."""
+        key = left << 32 | right
+        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+        return at, np.where(self.keys[at] == key, self.ranks[at], NO_RANK)
+
+    def count_long(self, word: list[int]) -> int:
+        """The number of tokens of one long word."""
+        n = len(word)
+        ids = np.array([*word, -1], np.int64)  # the last symbol has no pair
+        before, after = np.arange(-1, n), np.arange(1, n + 2)
+        rank, joined = np.full(n + 1, NO_RANK), np.zeros(n + 1, np.int64)
+        places: dict[int, list[np.ndarray]] = {}
+        waiting: list[int] = []
+
+        def look_up(changed: np.ndarray) -> None:
+            at, rank[changed] = self.find(ids[changed], ids[after[changed]])
+            joined[changed] = self.joined[at]
+            changed = changed[rank[changed] != NO_RANK]
+            changed = changed[np.argsort(rank[changed], kind="stable")]
+            ranks, firsts = np.unique(rank[changed], return_index=True)
+            for r, some in zip(ranks.tolist(), np.split(changed, firsts[1:])):
+                if r not in places:
+                    places[r] = []
+                    heappush(waiting, r)
+                places[r].append(some)
+
+        look_up(np.arange(n))
+        while waiting:
+            lowest = heappop(waiting)
+            where = np.unique(np.concatenate(places.pop(lowest)))
+            where = where[rank[where] == lowest]
+            if not len(where):
+                continue
+            where = where[every_other(np.append(False, after[where[:-1]] == where[1:]))]
+            gone = after[where]
+            ids[where] = joined[where]
+            rank[gone] = NO_RANK
+            after[where] = after[gone]
+            before[after[where]] = where
+            n -= len(where)
+            left = before[where]
+            look_up(np.union1d(where, left[left >= 0]))
+        return n
+
     def count(self, words: list[str]) -> np.ndarray:
         """The number of tokens of each word."""
         counts = np.zeros(len(words), np.int64)
         split = [self.symbols(w) if w else [] for w in words]
+        for i, word in enumerate(split):
+            if len(word) > LONG_WORD:
+                counts[i], split[i] = self.count_long(word), []
         ids = np.array([s for word in split for s in word], np.int64)
         owner = np.repeat(np.arange(len(words)), [len(word) for word in split])
         while len(ids):
             # Rank of each symbol's pair with the next one of the same word.
-            key = ids[:-1] << 32 | ids[1:]
-            at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-            known = (self.keys[at] == key) & (owner[:-1] == owner[1:])
-            rank = np.append(np.where(known, self.ranks[at], NO_RANK), NO_RANK)
+            at, rank = self.find(ids[:-1], ids[1:])
+            rank = np.append(np.where(owner[:-1] == owner[1:], rank, NO_RANK), NO_RANK)
             starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
             lengths = np.diff(np.append(starts, len(ids)))
             lowest = np.minimum.reduceat(rank, starts)
             done = lowest == NO_RANK
             counts[owner[starts[done]]] = lengths[done]
             chosen = (rank == np.repeat(lowest, lengths)) & (rank != NO_RANK)
-            # In a run such as "aaaa", pairs overlap: every other one from the left counts.
             where = np.flatnonzero(chosen)
-            run = np.flatnonzero(np.append(True, np.diff(where) != 1)) if len(where) else where
-            place = np.arange(len(where)) - np.repeat(run, np.diff(np.append(run, len(where))))
-            where = where[place % 2 == 0]
+            if len(where):
+                where = where[every_other(np.append(False, np.diff(where) == 1))]
             ids[where] = self.joined[at[where]]
             keep = ~np.repeat(done, lengths)
             keep[where + 1] = False

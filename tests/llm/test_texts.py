@@ -61,6 +61,14 @@ def test_fixed_patterns_equal_plain_search(odd, documents):
         assert [tuple(s) for s in row.base] == base_spans(texts[row.doc_id])
 
 
+def test_text_with_very_many_matches(spark):
+    text = "x@y.z and " + "10.0.0.1 é 300.1.1.1 " * 50_000
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    row = pii.find_personal_data(docs, pii.SpanModel(-9.0, {}, {})).first()
+    assert [tuple(s) for s in row.base] == base_spans(text)
+    assert len(row.base) == 50_001 and not row.weak
+
+
 def test_keys_are_learned_from_votes(odd, documents):
     model = pii.fit_spans(documents)
     assert model.reliability["context"][1][0] > model.reliability["context"][1][1]
@@ -263,6 +271,16 @@ def test_token_counts_equal_the_tokenizer(odd, documents):
         assert (r.n_tokens, r.n_bytes, r.over_limit) == (want, len(texts[r.doc_id].encode()), want > 2048)
 
 
+def test_very_long_words_equal_the_tokenizer():
+    file = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    rnd = np.random.default_rng(5)
+    words = ["".join(rnd.choice(list(letters), size)) for letters, size in (
+        ("abcdefghijklmnopqrstuvwxyz", 1500), ("ab", 3001), ("aaab", 20_000), ("etaoinéß", 50_000), ("a", 4097), ("日本語", 2000), ("abcdefghijklmnopqrstuvwxyz", 300_000))]
+    store = token_count.segment_counts(file)
+    counted = [sum(store.values[c] for c in store.add([w])[0]) for w in words]
+    assert counted == [len(Tokenizer.from_file(file).encode(w, add_special_tokens=False).ids) for w in words]
+
+
 def test_personal_data_report(spark, sf001):
     documents = {r.doc_id: r.text for r in Tables(spark, sf001).documents.collect()}
     for r in jobs.personal_data(spark, sf001).collect():
