@@ -31,6 +31,7 @@ LONGEST = 5
 SAMPLE, SAMPLE_COUNT = 1 / 64, 3
 BITS = 26  # the bitmaps take 8 MB
 CHUNK = 6 << 20  # bytes of text counted at once
+SHARES = 64  # in which a language's phrases are ranked first
 
 # A to Z in lower case; the ends of pieces.
 PIECES = bytes(END[0] if chr(b) in ".,;:!?\n\x0b\x0c\r" else b + 32 if chr(b) in "ABCDEFGHIJKLMNOPQRSTUVWXYZ" else b for b in range(256))
@@ -186,5 +187,9 @@ def collocations(docs: DataFrame, least: int = 100, k: int = 2000) -> DataFrame:
         cuts.join(side("left", "l"), ["lang", "left"]).join(side("right", "r"), ["lang", "right"]).join(totals, "lang")
         .groupBy("lang", "phrase").agg(F.min(F.struct(score.alias("score"), "k", "a", "l", "r", F.col("total").alias("n"))).alias("best"))
         .select("lang", "phrase", "best.*"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return best.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= k).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
+    # The first of each share of a language's phrases, then the first of those: no task ranks a whole language.
+    share = F.pmod(F.xxhash64("phrase"), F.lit(SHARES))
+    first = best.withColumn("place", F.row_number().over(Window.partitionBy("lang", share).orderBy(*order))).where(F.col("place") <= k)
+    ranked = first.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long"))
+    return ranked.where(F.col("rank") <= k).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
