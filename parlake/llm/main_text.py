@@ -37,6 +37,10 @@ BAD_WORDS = {
     "cookie", "cookies", "disqus", "footer", "form", "gdpr", "header", "login", "masthead", "menu", "modal", "nav", "navbar",
     "navigation", "newsletter", "notice", "notification", "pagination", "popup", "promo", "promoted", "related", "replies",
     "reply", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+# Words of the list above that an article may also be about, and words that name a part of one:
+# "search-intro" introduces a search, where "search-box" is a form.
+SUBJECT_WORDS = {"alert", "form", "login", "menu", "navigation", "notice", "notification", "search", "share", "sharing", "signup", "social", "subscribe"}
+PART_WORDS = {"abstract", "chapter", "conclusion", "guide", "history", "intro", "introduction", "lead", "notes", "overview", "section", "summary"}
 WORDS = re.compile(r"[a-z]+")
 SPACE = re.compile(r"\s+")
 FEATURES = 16
@@ -117,7 +121,7 @@ def describe(page: Page) -> np.ndarray:
     for i in range(n):
         p, words, tag = parents[i], page.words[i], page.tags[i]
         good[i] = len(words & GOOD_WORDS) + (tag in ("article", "main"))
-        bad[i] = len(words & BAD_WORDS)
+        bad[i] = len(words & BAD_WORDS - SUBJECT_WORDS if words & PART_WORDS else words & BAD_WORDS)
         aside[i] = int(tag in ASIDE_TAGS)
         in_link[i] = tag == "a"
         if p >= 0:
@@ -231,7 +235,18 @@ def sample_page(seed: int) -> tuple[str, list[bool]]:
     def wrapped(times: int) -> str:
         return tag("div", False, lambda: wrapped(times - 1), named("page wrapper container row") if rnd.random() < 0.5 else "") if times else page()
 
+    def cells() -> str:
+        """The page as a table without names: a menu above or beside the article, a footer below."""
+        menu = lambda: tag("td", False, lambda: links() if rnd.random() < 0.3 else " ".join(
+            tag("a", False, say(1, 3), ' href="/"') for _ in range(rnd.randint(2, 9))))
+        row = lambda *inside: tag("tr", False, lambda: "".join(cell() for cell in inside))
+        main, foot = lambda: tag("td", True, article), lambda: tag("td", False, lambda: say(3, 20))
+        beside = rnd.random() < 0.6
+        return (row(menu, main) if beside else row(menu) + row(main)) + (row(foot) if rnd.random() < 0.8 else "")
+
     head = tag("head", False, lambda: tag("title", False, say(1, 9)))
+    if seed % 8 == 7:
+        return head + tag("body", False, lambda: tag("table", False, cells)), labels
     return head + tag("body", False, lambda: wrapped(rnd.choice((0, 0, 0, 1, 2, 3)))), labels
 
 

@@ -116,6 +116,30 @@ def test_odd_pages(trees):
     assert main_text.article("<article><h1>A &amp; B</h1><p>one\n  two<p>three &eacute;</article><script>x</script>", trees) == "A & B\none two\nthree é"
 
 
+BEES = ["Bees in the city", "Many people keep bees on roofs, where there are fewer poisons than in the fields around the towns.",
+        "A hive gives up to thirty kilos of honey in good years, and almost none in wet ones."]
+
+
+@pytest.mark.parametrize("layout", [
+    "<table><tr><td><a href='/'>Home</a> <a href='/n'>News</a> <a href='/c'>Contact us</a></td><td>{}</td></tr>"
+    "<tr><td colspan=2>Copyright 2020 Bee Press. All rights reserved.</td></tr></table>",
+    "<table width='100%'><tr><td><a href='/'>Home</a> | <a href='/n'>News</a> | <a href='/a'>Archive</a></td></tr>"
+    "<tr><td>{}</td></tr><tr><td>Copyright 2020 Bee Press</td></tr></table>",
+    "<nav><a href='/'>Home</a></nav><main><section class='search-intro'>{}</section></main><form class='search-box'><label>Search</label></form>",
+])
+def test_layouts_written_by_hand(trees, layout):
+    """Made-up pages whose layouts differ from those learned from."""
+    title, *paragraphs = BEES
+    inside = f"<h1>{title}</h1>" + "".join(f"<p>{p}</p>" for p in paragraphs)
+    assert main_text.article(f"<html><body>{layout.format(inside)}</body></html>", trees) == "\n".join(BEES)
+
+
+def test_introduction_named_like_a_form(trees):
+    title, first, second = BEES
+    page = f"<main><h1>{title}</h1><section class='search-intro'><p>{first}</p></section><p>{second}</p></main>"
+    assert main_text.article(page, trees) == "\n".join(BEES)
+
+
 def plain_verdict(url, rules, default="allow"):
     rest = (url or "").partition("://")[2] if "://" in (url or "") else ""
     host = re.match(r"[^/?#]*", rest).group()
