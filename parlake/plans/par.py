@@ -7,13 +7,10 @@ pairs. The quirks are kept on purpose: an instalment counts once per later payme
 punctual borrower looks late once a later month's payment follows an earlier due date,
 never-paid loans are absent, and ``amount_paid`` plays no part.
 
-Plan shape. The pair join is quadratic within a loan, so it runs once, only for loans
-that appear in the report. Each loan's total is found without the pairs: payments are
-counted per loan and day, instalment amounts summed per loan and due day, and one
-window per loan (at most one row per calendar day, however many rows the loan has)
-gives the number of payments dated after each due day. The pair join is an inner
-equi-join on ``loan_id`` with the lateness test as a join condition, so adaptive
-execution can split a loan that dominates the payments across tasks.
+Plan shape. The pairs are many times more rows than the tables, so the report never shuffles
+or sorts them one by one. Instalments and payments are counted per loan and day; each loan then
+carries its days as arrays, loans are put in order, and the pairs are written out last. Only
+:func:`loan_details`, which shows both sides of every pair, joins the rows themselves.
 """
 
 from __future__ import annotations
@@ -24,6 +21,10 @@ from pyspark.sql import functions as F
 AMOUNT_TOTAL = "decimal(25,2)"
 
 
+# A loan with at most LOAN_PAIRS pairs is put in order as one row; the pairs of others in rows of at most ROW_PAIRS.
+LOAN_PAIRS, ROW_PAIRS = 20_000, 1_000
+
+
 def _instalments(loans: DataFrame, schedule: DataFrame, with_amount: bool) -> DataFrame:
     cols = ["loan_id", "loan_amount"] if with_amount else ["loan_id"]
     inst = schedule.select(
@@ -69,51 +70,69 @@ def loan_details(loans: DataFrame, schedule: DataFrame, payments: DataFrame) ->
     return paired.select(*cols).unionByName(unpaid.select(*cols))
 
 
-def late_pair_totals(loans: DataFrame, schedule: DataFrame, payments: DataFrame) -> DataFrame:
-    """Per loan: whether it has a late pair, and the sum of amounts over its late pairs.
+def late_days(loans: DataFrame, schedule: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each loan that has a late pair, with its total over late pairs and its days.
 
     An instalment due on day D forms one late pair with each payment dated after D, so
     the total is the sum over due days of (amount due that day) x (payments after D).
+    Columns: loan_id, total_amount_at_risk, dues and pays (arrays of day and n, the number of
+    instalments or payments of that day; day is NULL for those without a date).
     """
-    inst = _instalments(loans, schedule, with_amount=False)
     dues = (
-        inst.where(F.col("expected_payment_date").isNotNull())
+        schedule.join(loans.select("loan_id"), "loan_id", "left_semi")
         .groupBy("loan_id", F.col("expected_payment_date").alias("day"))
-        .agg(F.sum("expected_payment_amount").alias("amount"))
-        .select("loan_id", "day", F.lit(1).alias("kind"), "amount",
-                F.lit(None).cast("bigint").alias("n"))
+        .agg(F.sum("expected_payment_amount").alias("amount"), F.count(F.lit(1)).alias("n"))
+        .select("loan_id", "day", F.lit(1).alias("kind"), "amount", "n")
     )
     pays = (
-        payments.where(F.col("date_paid").isNotNull())
-        .groupBy("loan_id", F.col("date_paid").alias("day"))
+        payments.groupBy("loan_id", F.col("date_paid").alias("day"))
         .agg(F.count(F.lit(1)).alias("n"))
-        .select("loan_id", "day", F.lit(0).alias("kind"),
-                F.lit(None).cast(AMOUNT_TOTAL).alias("amount"), "n")
-    )
-    by_loan = Window.partitionBy("loan_id")
-    upto = by_loan.orderBy("day", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    events = dues.unionByName(pays).withColumn(
-        "later",
-        F.coalesce(F.sum("n").over(by_loan), F.lit(0)) - F.coalesce(F.sum("n").over(upto), F.lit(0)),
+        .select("loan_id", "day", F.lit(0).alias("kind"), F.lit(None).cast(AMOUNT_TOTAL).alias("amount"), "n")
     )
-    late = (F.col("kind") == 1) & (F.col("later") > 0)
-    return events.groupBy("loan_id").agg(
-        F.sum(F.when(late, F.col("amount") * F.col("later"))).cast(AMOUNT_TOTAL).alias(
-            "total_amount_at_risk"
-        ),
+    # From the last day back to the current one; at equal days, instalments come before payments.
+    after = Window.partitionBy("loan_id").orderBy(F.col("day").desc(), F.col("kind").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    later = F.coalesce(F.sum(F.when(F.col("kind") == 0, F.col("n"))).over(after), F.lit(0))
+    late = (F.col("kind") == 1) & F.col("day").isNotNull() & (F.col("later") > 0)
+    day = F.struct("day", "n")
+    return dues.unionByName(pays).withColumn("later", later).groupBy("loan_id").agg(
+        F.sum(F.when(late, F.col("amount") * F.col("later"))).cast(AMOUNT_TOTAL).alias("total_amount_at_risk"),
         F.max(late).alias("has_late"),
-    )
+        F.collect_list(F.when(F.col("kind") == 1, day)).alias("dues"),
+        F.collect_list(F.when(F.col("kind") == 0, day)).alias("pays"),
+    ).where("has_late").drop("has_late")
 
 
-def par_report(loans: DataFrame, schedule: DataFrame, payments: DataFrame) -> DataFrame:
+def par_report(
+    loans: DataFrame, schedule: DataFrame, payments: DataFrame, loan_pairs: int = LOAN_PAIRS, row_pairs: int = ROW_PAIRS
+) -> DataFrame:
     """Late pairs of every loan that has one, with the loan's total amount at risk.
 
-    Sorted by loan_id, then par_days with NULLs first; repeated rows are kept.
+    Sorted by loan_id, then par_days with NULLs first; repeated rows are kept. A loan's pairs are
+    put in order within its row. Those of a loan with very many are spread over rows of equal
+    par_days instead, so that no row and no task has to hold them all.
     """
-    totals = late_pair_totals(loans, schedule, payments).where("has_late").drop("has_late")
-    inst = _instalments(loans, schedule, with_amount=False).join(totals, "loan_id", "inner")
-    return (
-        _pairs(inst, payments)
-        .select("loan_id", "par_days", "total_amount_at_risk")
-        .orderBy(F.col("loan_id").asc(), F.col("par_days").asc_nulls_first())
-    )
+    none = F.lit(None).cast("int")
+    count = lambda days: F.aggregate(days, F.lit(0).cast("bigint"), lambda total, d: total + d["n"])
+    large = count("dues") * count("pays") > loan_pairs
+    spread = F.flatten(F.transform("dues", lambda d: F.transform(
+        F.filter("pays", lambda p: p["day"].isNull() | (p["day"] > d["day"])),
+        lambda p: F.struct(F.datediff(p["day"], d["day"]).alias("par_days"), (d["n"] * p["n"]).alias("n")))))
+    each = lambda days: F.flatten(F.transform(days, lambda d: F.array_repeat(d["day"], d["n"].cast("int"))))
+    rows = late_days(loans, schedule, payments).select(
+        "loan_id", "total_amount_at_risk",
+        F.when(~large, each("dues")).alias("due_days"), F.when(~large, each("pays")).alias("pay_days"),
+        F.when(large, spread).otherwise(F.array(F.struct(none.alias("par_days"), F.lit(1).cast("bigint").alias("n")))).alias("spread"))
+    rows = rows.select("loan_id", "total_amount_at_risk", "due_days", "pay_days", F.inline("spread")).withColumn(
+        "done", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n") - 1, F.lit(row_pairs).cast("bigint"))))
+    in_order = rows.orderBy(F.col("loan_id").asc(), F.col("par_days").asc_nulls_first())
+    # Without NULLs, an array of numbers is sorted several times faster; those of undated payments go first.
+    dated = F.filter("pay_days", lambda p: p.isNotNull())
+    pairs = F.flatten(F.transform(F.filter("due_days", lambda d: d.isNotNull()), lambda d: F.transform(
+        F.filter("dated", lambda p: p > d), lambda p: F.coalesce(F.datediff(p, d), F.lit(0)))))
+    undated = F.array_repeat(none, (F.size("due_days") * (F.size("pay_days") - F.size("dated"))).cast("int"))
+    repeated = F.array_repeat("par_days", F.least(F.col("n") - F.col("done"), F.lit(row_pairs)).cast("int"))
+    return in_order.withColumn("dated", dated).select(
+        "loan_id", "total_amount_at_risk",
+        F.when(F.col("due_days").isNull(), repeated).otherwise(F.concat(undated, F.sort_array(pairs))).alias("days")
+    ).select("loan_id", F.explode("days").alias("par_days"), "total_amount_at_risk")

@@ -75,3 +75,21 @@ def test_pairs_and_report_equal_a_plain_loop(spark, data_dir, folder):
     assert Counter(rows) == want
     keys = [(r[0], -1 if r[1] is None else r[1]) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_a_loan_with_many_payments_is_dealt_over_parts(spark):
+    """Loans spread over many rows give the same report, in the same order, as whole loans."""
+    _, loans, schedule, payments = golden_tables(spark)
+    rows = lambda df: [tuple(r) for r in df.collect()]
+    assert rows(par.par_report(loans, schedule, payments, loan_pairs=0, row_pairs=1)) == rows(par.par_report(loans, schedule, payments))
+
+
+def test_report_sorts_loans_not_pairs(spark):
+    """A loan with 40 x 40 pairs reaches the sort as one row (all rows are made up for the test)."""
+    loans = spark.createDataFrame([("L", 1)], "loan_id string, loan_amount int")
+    schedule = spark.range(40).selectExpr("'L' loan_id", "string(id) schedule_id", "date'2024-01-01' expected_payment_date", "decimal(1) expected_payment_amount")
+    payments = spark.range(40).selectExpr("'L' loan_id", "string(id) payment_id", "date'2024-01-02' date_paid", "decimal(1) amount_paid")
+    report = par.par_report(loans, schedule, payments)
+    assert [tuple(r) for r in report.collect()] == [("L", 1, Decimal(1600))] * 1600
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode(days") < plan.index("Sort [") and "Join Inner" not in plan
