@@ -10,7 +10,8 @@ never-paid loans are absent, and ``amount_paid`` plays no part.
 Plan shape. The pairs are many times more rows than the tables, so the report never shuffles
 or sorts them one by one. Instalments and payments are counted per loan and day; each loan then
 carries its days as arrays, loans are put in order, and the pairs are written out last. Only
-:func:`loan_details`, which shows both sides of every pair, joins the rows themselves.
+:func:`loan_details`, which shows both sides of every pair, joins the rows themselves. There, a
+loan with very many payments is dealt over several tasks.
 """
 
 from __future__ import annotations
@@ -21,32 +22,34 @@ from pyspark.sql import functions as F
 AMOUNT_TOTAL = "decimal(25,2)"
 
 
+# A loan with more payments than this is joined in parts of about this size.
+PART_PAYMENTS = 50_000
+
 # A loan with at most LOAN_PAIRS pairs is put in order as one row; the pairs of others in rows of at most ROW_PAIRS.
 LOAN_PAIRS, ROW_PAIRS = 20_000, 1_000
 
 
-def _instalments(loans: DataFrame, schedule: DataFrame, with_amount: bool) -> DataFrame:
-    cols = ["loan_id", "loan_amount"] if with_amount else ["loan_id"]
-    inst = schedule.select(
-        "loan_id", "schedule_id", "expected_payment_date", "expected_payment_amount"
-    ).where(F.col("loan_id").isNotNull())
-    return inst.join(loans.select(*cols), "loan_id", "inner" if with_amount else "left_semi")
-
+def _pairs(inst: DataFrame, payments: DataFrame, part_payments: int) -> DataFrame:
+    """Instalments paired with payments paid after the due date or undated.
 
-def _pairs(inst: DataFrame, payments: DataFrame) -> DataFrame:
-    """Instalments paired with payments paid after the due date or undated."""
-    pay = payments.select(
-        F.col("loan_id").alias("p_loan_id"), "payment_id", "date_paid", "amount_paid"
-    )
-    cond = (inst["loan_id"] == pay["p_loan_id"]) & (
-        pay["date_paid"].isNull() | (pay["date_paid"] > inst["expected_payment_date"])
-    )
-    return inst.join(pay, cond, "inner").drop("p_loan_id").withColumn(
-        "par_days", F.datediff("date_paid", "expected_payment_date")
-    )
-
-
-def loan_details(loans: DataFrame, schedule: DataFrame, payments: DataFrame) -> DataFrame:
+    Loans with very many payments are few, so their number of parts is broadcast. Their payments are
+    dealt over the parts by payment_id, and their instalments go to every part.
+    """
+    parts = payments.groupBy("loan_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > part_payments).select(
+        "loan_id", F.ceil(F.col("n") / part_payments).cast("int").alias("parts"))
+    parts = F.broadcast(parts)
+    inst = inst.join(parts, "loan_id", "left").withColumn(
+        "part", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))).drop("parts")
+    pay = payments.select("loan_id", "payment_id", "date_paid", "amount_paid").join(parts, "loan_id", "left").withColumn(
+        "part", F.coalesce(F.pmod(F.hash("payment_id"), "parts"), F.lit(0))).drop("parts")
+    return inst.join(pay, ["loan_id", "part"]).where(
+        F.col("date_paid").isNull() | (F.col("date_paid") > F.col("expected_payment_date"))
+    ).withColumn("par_days", F.datediff("date_paid", "expected_payment_date"))
+
+
+def loan_details(
+    loans: DataFrame, schedule: DataFrame, payments: DataFrame, part_payments: int = PART_PAYMENTS
+) -> DataFrame:
     """Every instalment paired with each late or undated payment of its loan.
 
     An instalment whose loan has no payment at all keeps one row with NULL payment
@@ -54,8 +57,10 @@ def loan_details(loans: DataFrame, schedule: DataFrame, payments: DataFrame) ->
     payment keys are made distinct before the anti-join, which combines map-side, so a
     loan holding many payments sends one row per task into that join.
     """
-    inst = _instalments(loans, schedule, with_amount=True)
-    paired = _pairs(inst, payments)
+    inst = schedule.select(
+        "loan_id", "schedule_id", "expected_payment_date", "expected_payment_amount"
+    ).where(F.col("loan_id").isNotNull()).join(loans.select("loan_id", "loan_amount"), "loan_id")
+    paired = _pairs(inst, payments, part_payments)
     unpaid = inst.join(payments.select("loan_id").distinct(), "loan_id", "left_anti").select(
         *inst.columns,
         F.lit(None).cast("string").alias("payment_id"),

@@ -78,9 +78,11 @@ def test_pairs_and_report_equal_a_plain_loop(spark, data_dir, folder):
 
 
 def test_a_loan_with_many_payments_is_dealt_over_parts(spark):
-    """Loans spread over many rows give the same report, in the same order, as whole loans."""
+    """Parts and rows of two give the same pairs, and the same report in the same order, as whole loans."""
     _, loans, schedule, payments = golden_tables(spark)
     rows = lambda df: [tuple(r) for r in df.collect()]
+    whole = par.loan_details(loans, schedule, payments)
+    assert Counter(rows(par.loan_details(loans, schedule, payments, part_payments=1))) == Counter(rows(whole))
     assert rows(par.par_report(loans, schedule, payments, loan_pairs=0, row_pairs=1)) == rows(par.par_report(loans, schedule, payments))
 
 
