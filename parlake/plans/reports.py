@@ -193,8 +193,10 @@ def key_collisions_ci(
 ) -> DataFrame:
     """Stored keys that are distinct as given but equal ignoring case and accents.
 
-    Keys are folded by a vectorised helper; grouping by the folded text is an ordinary
-    shuffle aggregation, and only keys of colliding groups are joined back.
+    Keys of ASCII letters only fold to lower case; a vectorised helper folds the others. Nearly all
+    keys stand alone, so a first pass counts short hashes of the folded keys, and only keys whose
+    hash occurs again are compared as text. The hashes are shuffled before they are counted:
+    combining them earlier would fill memory and save nothing.
     """
     frames = {"borrower_table": borrowers, "loan_table": loans,
               "payment_schedule": schedule, "loan_payment": payments}
@@ -202,7 +204,12 @@ def key_collisions_ci(
     for t in WAREHOUSE:
         k = frames[t.name].select(F.lit(t.name).alias("table_name"), F.col(t.key).alias("key_value"))
         keys = k if keys is None else keys.unionByName(k)
-    keys = keys.where(F.col("key_value").isNotNull()).distinct().withColumn("folded", fold_key("key_value"))
+    ascii_only = F.octet_length("key_value") == F.char_length("key_value")
+    keys = keys.where(ascii_only).withColumn("folded", F.lower("key_value")).unionByName(
+        keys.where(~ascii_only).withColumn("folded", fold_key("key_value"))
+    ).withColumn("hash", F.xxhash64("table_name", "folded"))
+    repeated = keys.select("hash").repartition("hash").groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    keys = keys.join(repeated.select("hash").hint("shuffle_hash"), "hash").drop("hash").distinct()
     groups = (
         keys.groupBy("table_name", "folded")
         .agg(F.count(F.lit(1)).alias("group_size"), F.min("key_value").alias("group_key"))
