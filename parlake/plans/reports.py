@@ -158,9 +158,13 @@ def duplicate_payment_suspects(payments: DataFrame) -> DataFrame:
 
 
 def payments_before_release(loans: DataFrame, payments: DataFrame) -> DataFrame:
-    """Payments dated before their loan was released."""
-    j = payments.select("payment_id", "loan_id", "date_paid").join(
-        loans.select("loan_id", "date_of_release"), "loan_id", "inner"
+    """Payments dated before their loan was released.
+
+    Loans are looked up in a hash table, so payments are not sorted; a loan may hold very many.
+    """
+    j = payments.select("payment_id", "loan_id", "date_paid").where(F.col("date_paid").isNotNull()).join(
+        loans.select("loan_id", "date_of_release").where(F.col("date_of_release").isNotNull()).hint("shuffle_hash"),
+        "loan_id", "inner",
     )
     return j.where(F.col("date_paid") < F.col("date_of_release")).select(
         "payment_id", "loan_id", "date_paid", "date_of_release",

@@ -2,6 +2,7 @@
 
 from parlake.model import WAREHOUSE
 from parlake.plans import reports
+from tests.golden import golden_tables
 
 
 def plan_of(df):
@@ -18,3 +19,9 @@ def test_keys_are_compared_as_text_only_where_hashes_repeat(spark):
         ("borrower_table", "E1", "E1", 3), ("borrower_table", "e1", "E1", 3), ("borrower_table", "É1", "E1", 3),
         ("loan_table", "STRASSE", "STRASSE", 2), ("loan_table", "straße", "STRASSE", 2)]
     assert "ShuffledHashJoin" in plan_of(out)
+
+
+def test_payments_are_not_sorted_to_find_their_release_date(spark):
+    _, loans, _, payments = golden_tables(spark)
+    plan = plan_of(reports.payments_before_release(loans, payments))
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan.replace("SortMerge", "Sort")
