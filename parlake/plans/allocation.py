@@ -6,10 +6,9 @@ each moves the running paid total from one point to another, backwards for a rev
 What a payment settles of an instalment is the part of its move inside that span.
 
 Scale. A loan may hold a large share of all payments, so no step sorts the payments of
-one loan together. Daily totals place each day on the loan's scale; after that, a loan's
-payments are ordered within their day. The spans that a move touches are found by one
-ordered pass over end points and boundaries, first for days, then for the payments of
-days that touch several spans, so payments and instalments are never paired to be compared.
+one loan together. Daily totals place each day on the loan's scale, and with it the spans
+that the day's payments can touch, usually one or two. Those travel with the day as one row
+to the payments, which are shuffled once, ordered within their day, and meet no other span.
 """
 
 from __future__ import annotations
@@ -18,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parlake.plans.ledger import BALANCE, DEFAULT_AS_OF, kept_payments, valid_instalments
-from parlake.session import cut_lineage
 
 TOTAL = "decimal(35,4)"
 
@@ -32,55 +30,29 @@ def _overlap(low, high, from_, to) -> Column:
 
 
 def instalment_spans(schedule: DataFrame) -> DataFrame:
-    """Each loan's valid instalments, numbered from 1, with the span (low, high) each covers."""
+    """One row per loan: its valid instalments with the span (low, high) each covers, and where the last one ends."""
     upto = _running("loan_id", order=["expected_payment_date", "schedule_id", "expected_payment_amount"])
     amount = F.col("expected_payment_amount").cast(TOTAL)
     high = F.sum(amount).over(upto).cast(TOTAL)
-    return valid_instalments(schedule).select(
-        "loan_id", F.row_number().over(upto).alias("n"), "schedule_id", "expected_payment_date",
-        (high - amount).cast(TOTAL).alias("low"), high.alias("high"))
-
-
-def payment_moves(payments: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Each kept payment with its place in its day (seq) and the paid total before and after it."""
-    kept = kept_payments(payments, as_of).select(
-        "loan_id", "date_paid", "payment_id", F.col("amount_paid").cast(TOTAL).alias("amount"))
-    days = kept.groupBy("loan_id", "date_paid").agg(F.sum("amount").cast(TOTAL).alias("day_total"))
-    opening = days.select(
-        "loan_id", "date_paid",
-        (F.sum("day_total").over(_running("loan_id", order=["date_paid"])) - F.col("day_total")).cast(TOTAL).alias("opening"))
-    in_day = _running("loan_id", "date_paid", order=["payment_id", "amount"])
-    after = (F.col("opening") + F.sum("amount").over(in_day)).cast(TOTAL)
-    return kept.join(opening, ["loan_id", "date_paid"]).select(
-        "loan_id", "date_paid", "payment_id", "amount", F.row_number().over(in_day).alias("seq"),
-        (after - F.col("amount")).cast(TOTAL).alias("before"), after.alias("after"))
+    spans = valid_instalments(schedule).select(
+        "loan_id", F.struct("schedule_id", "expected_payment_date", (high - amount).cast(TOTAL).alias("low"), high.alias("high")).alias("span"))
+    return spans.groupBy("loan_id").agg(F.max("span.high").alias("scheduled"), F.collect_list("span").alias("spans"))
 
 
-def _touched(moves: DataFrame, spans: DataFrame, group: list[str], row: list[str]) -> DataFrame:
-    """The first and last span that each move (``row``; low, high) of a group may touch.
+def paid_days(payments: DataFrame, spans: DataFrame) -> DataFrame:
+    """Each loan's days with payments: the paid total before the day, and the spans that it can touch.
 
-    ``spans`` has n and high. One pass in order of value counts the spans that end before each
-    point; a span ending exactly at a move's low end lies before it, one ending at its high end does not.
-    Columns: group, row, first_n, last_n, and scheduled: where the group's last span ends (NULL without spans).
+    Whatever the order within a day, the paid total stays between what its reversals alone and its other payments alone lead to.
     """
-    none = F.lit(None)
-    points = moves.select(*group, *row, F.explode(F.array(
-        F.struct(F.col("high").alias("value"), F.lit(0).alias("kind")),
-        F.struct(F.col("low").alias("value"), F.lit(2).alias("kind")))).alias("p")
-    ).select(*group, *row, "p.*", none.cast("int").alias("n"))
-    ends = spans.select(*group, *[none.cast(moves.schema[c].dataType).alias(c) for c in row],
-                        F.col("high").alias("value"), F.lit(1).alias("kind"), "n")
-    whole = Window.partitionBy(*group)
-    passed = F.max("n").over(_running(*group, order=["value", "kind"]))
-    at = F.when(F.max("n").over(whole).isNotNull(), F.least(
-        F.coalesce(passed + 1, F.min("n").over(whole)), F.max("n").over(whole)))
-    return (
-        points.unionByName(ends)
-        .select("*", at.alias("at"), F.max(F.when(F.col("kind") == 1, F.col("value"))).over(whole).alias("scheduled"))
-        .where("kind <> 1").groupBy(*group, *row)
-        .agg(F.max(F.when(F.col("kind") == 2, F.col("at"))).alias("first_n"),
-             F.max(F.when(F.col("kind") == 0, F.col("at"))).alias("last_n"), F.max("scheduled").alias("scheduled"))
-    )
+    up, down = (F.sum(f(F.col("amount"), F.lit(0))).cast(TOTAL) for f in (F.greatest, F.least))
+    days = payments.groupBy("loan_id", "date_paid").agg(up.alias("up"), down.alias("down"))
+    change = F.col("up") + F.col("down")
+    opening = (F.sum(change).over(_running("loan_id", order=["date_paid"])) - change).cast(TOTAL)
+    reach = days.withColumn("opening", opening).select(
+        "loan_id", "date_paid", "opening", (F.col("opening") + F.col("down")).cast(TOTAL).alias("low"), (F.col("opening") + F.col("up")).cast(TOTAL).alias("high"))
+    return reach.join(spans, "loan_id", "left").select(
+        "loan_id", "date_paid", "opening", "scheduled",
+        F.filter("spans", lambda s: (s["high"] > F.col("low")) & (s["low"] < F.col("high"))).alias("spans"))
 
 
 def payment_allocation(schedule: DataFrame, payments: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -89,39 +61,29 @@ def payment_allocation(schedule: DataFrame, payments: DataFrame, as_of=DEFAULT_A
     ``allocated`` is negative for a reversal; ``days_late`` is negative for early money. What a
     payment moves below zero or beyond the whole schedule makes one row without an instalment.
     """
-    spans = instalment_spans(schedule)
-    moves = payment_moves(payments, as_of).select(
-        "*", F.least("before", "after").alias("low"), F.greatest("before", "after").alias("high")
-    ).where("amount <> 0")
-    moves = cut_lineage(moves)
-    days = moves.groupBy("loan_id", "date_paid").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-    by_day = cut_lineage(_touched(days, spans, ["loan_id"], ["date_paid"]))
-    # The spans each day touches: all that its payments can settle.
-    open_spans = by_day.select("loan_id", "date_paid", F.explode(F.expr("sequence(first_n, greatest(first_n, last_n))")).alias("n")).join(
-        spans, ["loan_id", "n"])
-    day = ["loan_id", "date_paid"]
-    busy = by_day.where("last_n > first_n").select(*day)
-    within = _touched(moves.join(busy, day, "left_semi"), open_spans.join(busy, day, "left_semi"), day, ["seq"]).select(
-        *day, "seq", F.col("first_n").alias("own_first"), F.col("last_n").alias("own_last"))
-    placed = moves.join(by_day, day).join(within, [*day, "seq"], "left")
+    kept = kept_payments(payments, as_of).where("amount_paid <> 0").select(
+        "loan_id", "date_paid", "payment_id", F.col("amount_paid").alias("amount"))
+    in_day = _running("loan_id", "date_paid", order=["payment_id", "amount"])
+    after = (F.col("opening") + F.col("moved")).cast(TOTAL)
+    before = (after - F.col("amount")).cast(TOTAL)
+    moves = kept.withColumn("moved", F.sum("amount").over(in_day)).join(
+        paid_days(kept, instalment_spans(schedule)), ["loan_id", "date_paid"]
+    ).select("*", F.least(before, after).alias("low"), F.greatest(before, after).alias("high"))
     inside = F.when(F.col("scheduled").isNull(), F.lit(0)).otherwise(
         _overlap(F.col("low"), F.col("high"), F.lit(0).cast(TOTAL), F.col("scheduled")))
-    sign = F.signum("amount").cast("int")
-    first, last = F.coalesce("own_first", "first_n"), F.coalesce("own_last", "last_n")
-    numbers = F.when(first.isNotNull(), F.sequence(first, F.greatest(first, last)))
-    # Number 0 stands for the part outside all spans.
-    parts = placed.select(
-        *day, "payment_id", "low", "high", sign.alias("sign"),
-        (F.col("high") - F.col("low") - inside).alias("outside"),
-        F.explode(F.concat(F.array(F.lit(0)), F.coalesce(numbers, F.array().cast("array<int>")))).alias("n"),
-    ).where("n > 0 or outside <> 0")
-    spanned = open_spans.select(*day, "n", "schedule_id", "expected_payment_date", F.col("low").alias("span_low"), F.col("high").alias("span_high"))
-    settled = F.when(F.col("n") == 0, F.col("outside")).otherwise(
-        _overlap(F.col("low"), F.col("high"), F.col("span_low"), F.col("span_high")))
-    return parts.join(spanned, [*day, "n"], "left").where(settled > 0).select(
-        "loan_id", "payment_id", "schedule_id", "date_paid", "expected_payment_date",
-        (settled * F.col("sign")).cast(BALANCE).alias("allocated"),
-        F.datediff("date_paid", "expected_payment_date").alias("days_late"))
+    # A span without a due date stands for the part outside all spans.
+    beyond = F.array(F.struct(
+        F.lit(None).cast("string").alias("schedule_id"), F.lit(None).cast("date").alias("expected_payment_date"),
+        F.lit(0).cast(TOTAL).alias("low"), F.lit(0).cast(TOTAL).alias("high")))
+    parts = moves.select(
+        "loan_id", "payment_id", "date_paid", "amount", "low", "high", (F.col("high") - F.col("low") - inside).alias("outside"),
+        F.explode(F.when(F.col("spans").isNull(), beyond).otherwise(F.concat(beyond, "spans"))).alias("span"))
+    settled = F.when(F.col("span.expected_payment_date").isNull(), F.col("outside")).otherwise(
+        _overlap(F.col("low"), F.col("high"), F.col("span.low"), F.col("span.high")))
+    return parts.where(settled > 0).select(
+        "loan_id", "payment_id", "span.schedule_id", "date_paid", "span.expected_payment_date",
+        (settled * F.signum("amount").cast("int")).cast(BALANCE).alias("allocated"),
+        F.datediff("date_paid", "span.expected_payment_date").alias("days_late"))
 
 
 # The same parts by comparing every payment with every instalment of its loan.

@@ -6,6 +6,7 @@ from decimal import Decimal
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from parlake.model import Tables
 from parlake.plans.allocation import payment_allocation
 
 DAY = dt.date(2025, 1, 1)
@@ -60,3 +61,10 @@ def test_equals_walking_over_cents(spark, schedule, payments):
     schedule = [(loan, f"S{i:02}", day, cents) for i, (loan, day, cents) in enumerate(schedule)]
     payments = [(loan, f"P{i:02}", day, cents) for i, (loan, day, cents) in enumerate(payments)]
     assert allocate(spark, schedule, payments) == by_cents(schedule, payments)
+
+
+def test_payments_are_shuffled_once(spark, sf0001):
+    """Apart from the payments themselves, only their days, the spans and what each day can touch travel."""
+    t = Tables(spark, sf0001)
+    plan = payment_allocation(t.payment_schedule, t.loan_payment)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 5 and "Scan ExistingRDD" not in plan
