@@ -6,20 +6,23 @@ dated after ``as_of`` are dropped before anything else, and the latest date that
 from lies 90 days back, so no score draws on what was not known by then.
 
 Scale. Instalments and payments are summed per loan and day first. Each loan then carries its days
-as one array, at most as long as the calendar, from which its standing at every date is read.
+as one array, at most as long as the calendar, from which its standing at every date is read,
+for a batch of loans at once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parlake.plans.ledger import as_date, daily_ledger, kept_payments, valid_instalments
+from parlake.plans.ledger import daily_ledger, kept_payments, valid_instalments
 from parlake.session import cut_lineage
 
 HORIZON = 90
@@ -37,39 +40,92 @@ def loan_days(schedule: DataFrame, payments: DataFrame, as_of) -> DataFrame:
     return days.groupBy("loan_id").agg(F.sort_array(F.collect_list("d")).alias("days")).where(F.exists("days", lambda d: d["due"] > 0))
 
 
-def standing(loans: DataFrame, date: Column) -> DataFrame:
-    """Each loan at a date: days past due, whether it is to be scored, and the model's features.
+class Standing:
+    """How a batch of loans, each with its days in order, stood at any date; one value per loan.
 
     Amounts are compared in cents, so that running totals held as doubles settle instalments exactly.
     """
-    upto = lambda days, since=None: F.filter(days, lambda d: (d["day"] <= F.col("date")) & (F.lit(True) if since is None else d["day"] > F.date_sub("date", since)))
-    total = lambda days, field: F.aggregate(days, F.lit(0.0), lambda s, d: s + d[field])
-    share = lambda part, whole: F.coalesce(F.least(F.try_divide(part, whole), F.lit(3.0)), F.lit(1.0))
-    past, days = F.col("past"), F.col("days")
-    at = loans.withColumn("date", date).withColumn("past", upto(days)).where(F.exists("past", lambda d: d["due"] > 0)).select(
-        "loan_id", "date", "days", "past",
-        F.round(total(past, "due"), 2).alias("due"), F.round(total(past, "paid"), 4).alias("paid"),
-        F.element_at("days", -1)["cum_due"].alias("scheduled"),
-        F.filter("past", lambda d: d["paid"] != 0).alias("pays"))
-    at = at.withColumn("arrears", F.greatest(F.round(F.col("due") - F.col("paid"), 4), F.lit(0.0))).withColumn(
-        "first_open", F.try_element_at(F.filter("days", lambda d: (d["due"] > 0) & (F.round(d["cum_due"] - F.col("paid"), 4) > 0)), F.lit(1))["day"])
-    recent = lambda field, n: total(upto(F.col("past"), n), field)
-    first_due = F.filter("past", lambda d: d["due"] > 0)
-    return at.select(
-        "loan_id", "date",
-        F.when(F.col("arrears") > 0, F.datediff("date", "first_open")).otherwise(0).alias("days_past_due"),
-        (F.round(F.col("scheduled") - F.col("paid"), 4) > 0).alias("open"),
-        F.coalesce(F.datediff("date", "first_open"), F.lit(-999)).alias("first_open_age"),
-        F.coalesce(F.datediff("date", F.try_element_at("pays", F.lit(-1))["day"]), F.lit(999)).alias("since_payment"),
-        F.coalesce(F.try_divide(F.datediff(F.try_element_at("pays", F.lit(-1))["day"], F.try_element_at("pays", F.lit(1))["day"]), F.size("pays") - 1), F.lit(999.0)).alias("usual_gap"),
-        share(F.col("arrears") * F.size(first_due), F.col("due")).alias("arrears_share"),
-        share(recent("paid", 30), recent("due", 30)).alias("paid_share_30"),
-        share(recent("paid", 90), recent("due", 90)).alias("paid_share_90"),
-        share(F.size(F.filter(first_due, lambda d: d["cum_paid"] < d["cum_due"])), F.size(first_due)).alias("late_share"),
-        share(total(F.filter("days", lambda d: (d["day"] > F.col("date")) & (d["day"] <= F.date_add("date", HORIZON - SERIOUS))), "due") * F.size(first_due), F.col("due")).alias("due_ahead_share"),
-        F.datediff("date", first_due[0]["day"]).alias("age"),
-        share(F.col("scheduled") - F.col("paid"), F.col("scheduled")).alias("left_share"),
-    )
+
+    def __init__(self, days: pa.ListArray):
+        flat, self.n = days.flatten(), len(days)
+        self.loan = np.repeat(np.arange(self.n), days.value_lengths().to_numpy())
+        self.day = flat.field("day").cast(pa.int32()).to_numpy().astype(np.int64)
+        self.due, self.paid, self.cum_due, self.cum_paid = (flat.field(c).to_numpy(zero_copy_only=False) for c in ("due", "paid", "cum_due", "cum_paid"))
+        self.is_due = self.due > 0
+        self.scheduled = self.at(self.last(self.day > -10**9), self.cum_due, 0.0)
+
+    def total(self, which: np.ndarray, amounts: np.ndarray | None = None) -> np.ndarray:
+        """Per loan, the amounts (without them, the number) of the days in ``which``."""
+        return np.bincount(self.loan[which], None if amounts is None else amounts[which], self.n)
+
+    def last(self, which: np.ndarray) -> np.ndarray:
+        """Per loan, the place of its last day in ``which``, or -1."""
+        places, found = np.flatnonzero(which), np.full(self.n, -1)
+        np.maximum.at(found, self.loan[places], places)
+        return found
+
+    def first(self, which: np.ndarray) -> np.ndarray:
+        places = np.flatnonzero(which)
+        loans, at = np.unique(self.loan[places], return_index=True)
+        found = np.full(self.n, -1)
+        found[loans] = places[at]
+        return found
+
+    @staticmethod
+    def at(places: np.ndarray, values: np.ndarray, missing) -> np.ndarray:
+        return np.where(places >= 0, values[places], missing) if len(values) else np.full(len(places), missing)
+
+    def arrears(self, date: int) -> tuple[np.ndarray, ...]:
+        """Due and paid in total, arrears, place of the first open instalment's day, and days past due."""
+        past = self.day <= date
+        due, paid = np.round(self.total(past, self.due), 2), np.round(self.total(past, self.paid), 4)
+        arrears = np.maximum(np.round(due - paid, 4), 0)
+        first_open = self.first(self.is_due & (np.round(self.cum_due - paid[self.loan], 4) > 0))
+        return due, paid, arrears, first_open, np.where(arrears > 0, date - self.at(first_open, self.day, date), 0)
+
+    def features(self, date: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """Which loans are to be scored at a date, and the model's features of all."""
+        def share(part, whole):
+            return np.minimum(np.divide(part, whole, out=np.full(self.n, 3.0), where=whole != 0), 3.0)
+
+        past = self.day <= date
+        due, paid, arrears, first_open, days_past_due = self.arrears(date)
+        fell_due, pays = past & self.is_due, past & (self.paid != 0)
+        n_due, n_pays = self.total(fell_due), self.total(pays)
+        last_pay = self.at(self.last(pays), self.day, 0)
+        gaps = np.divide(last_pay - self.at(self.first(pays), self.day, 0), n_pays - 1, out=np.full(self.n, 999.0), where=n_pays > 1)
+        recent = lambda amounts, n: self.total(past & (self.day > date - n), amounts)
+        ahead = (self.day > date) & (self.day <= date + HORIZON - SERIOUS)
+        left = self.scheduled - paid
+        return (n_due > 0) & (np.round(left, 4) > 0) & (days_past_due <= SERIOUS), {
+            "days_past_due": days_past_due,
+            "first_open_age": np.where(first_open >= 0, date - self.at(first_open, self.day, 0), -999),
+            "since_payment": np.where(n_pays > 0, date - last_pay, 999),
+            "usual_gap": gaps,
+            "arrears_share": share(arrears * n_due, due),
+            "paid_share_30": share(recent(self.paid, 30), recent(self.due, 30)),
+            "paid_share_90": share(recent(self.paid, 90), recent(self.due, 90)),
+            "late_share": share(self.total(fell_due & (self.cum_paid < self.cum_due)), n_due),
+            "due_ahead_share": share(self.total(ahead, self.due) * n_due, due),
+            "age": date - self.at(self.first(fell_due), self.day, date),
+            "left_share": share(left, self.scheduled),
+        }
+
+
+def at_risk(loans: DataFrame, dates: list[dt.date], known: bool) -> DataFrame:
+    """The loans to be scored at each date with the model's features and, where ``known``, whether they slipped (1 or 0)."""
+    numbers = [(d - dt.date(1970, 1, 1)).days for d in dates]
+
+    def read(batches):
+        for batch in batches:
+            loans = Standing(batch.column("days"))
+            for date in numbers:
+                scored, features = loans.features(date)
+                slipped = loans.arrears(date + HORIZON)[-1] > SERIOUS if known else np.zeros(loans.n)
+                columns = [pa.array(c[scored].astype(float)) for c in (slipped, *features.values())]
+                yield pa.RecordBatch.from_arrays([batch.column("loan_id").filter(pa.array(scored)), *columns], ["loan_id", "slipped", *features])
+
+    return loans.mapInArrow(read, ", ".join(["loan_id string", "slipped double", *(f"{f} double" for f in FEATURES)]))
 
 
 def arrears_risk_scores(schedule: DataFrame, payments: DataFrame, as_of) -> DataFrame:
@@ -80,17 +136,13 @@ def arrears_risk_scores(schedule: DataFrame, payments: DataFrame, as_of) -> Data
     as_of = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
     known = kept_payments(payments, as_of)
     loans = cut_lineage(loan_days(valid_instalments(schedule), known, as_of))
-    back = F.explode(F.array(*[F.date_sub(as_date(as_of), HORIZON + STEP * i) for i in range(DATES)]))
-    at_risk = lambda date: standing(loans, date).where(F.col("open") & (F.col("days_past_due") <= SERIOUS))
-    outcome = standing(loans.select("*", back.alias("then")), F.date_add("then", HORIZON)).select(
-        "loan_id", F.date_sub("date", HORIZON).alias("date"), (F.col("days_past_due") > SERIOUS).cast("double").alias("slipped"))
-    past = at_risk(back).join(outcome, ["loan_id", "date"])
+    back = [as_of - dt.timedelta(days=HORIZON + STEP * i) for i in range(DATES)]
+    examples = cut_lineage(at_risk(loans, back, known=True).drop("loan_id"))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    examples = cut_lineage(past.select("slipped", *FEATURES))
-    now = at_risk(as_date(as_of)).select("loan_id", F.col("days_past_due").cast("int").alias("days_past_due"), *[F.col(f).alias(f"x_{f}") for f in FEATURES])
+    now = at_risk(loans, [as_of], known=False).withColumn("days", F.col("days_past_due").cast("int"))
     share, n_kinds = examples.agg(F.avg("slipped"), F.count_distinct("slipped")).first()
     if n_kinds < 2:
-        return now.select("loan_id", "days_past_due", F.lit(share or 0.0).alias("score"))
+        return now.select("loan_id", F.col("days").alias("days_past_due"), F.lit(share or 0.0).alias("score"))
     model = GBTClassifier(labelCol="slipped", maxIter=20, maxDepth=4, stepSize=0.2, seed=0).fit(assembler.transform(examples))
-    scored = model.transform(assembler.setInputCols([f"x_{f}" for f in FEATURES]).transform(now))
-    return scored.select("loan_id", "days_past_due", vector_to_array("probability")[1].alias("score"))
+    scored = model.transform(assembler.transform(now))
+    return scored.select("loan_id", F.col("days").alias("days_past_due"), vector_to_array("probability")[1].alias("score"))

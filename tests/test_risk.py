@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from parlake import jobs
 from parlake.model import Tables
 from parlake.plans.arrears import overdue_loans
-from parlake.plans.risk import arrears_risk_scores
+from parlake.plans.risk import arrears_risk_scores, at_risk, loan_days
 
 AS_OF, LATER = "2025-02-28", "2025-05-29"
 
@@ -48,3 +48,16 @@ def test_without_outcomes_to_learn_from(spark):
                                      "loan_id string, payment_id string, amount_paid decimal(15,4), date_paid date")
     assert [tuple(r) for r in arrears_risk_scores(schedule, payments, AS_OF).collect()] == [("A", 18, 0.0)]
     assert arrears_risk_scores(schedule.limit(0), payments.limit(0), AS_OF).count() == 0
+
+
+def test_standing_at_several_dates(spark):
+    """One made-up loan of three instalments, of which the first is paid late and the others never."""
+    due = [dt.date(2025, 1, 1), dt.date(2025, 2, 1), dt.date(2025, 3, 1)]
+    schedule = spark.createDataFrame([("A", str(i), d, Decimal(10)) for i, d in enumerate(due)],
+                                     "loan_id string, schedule_id string, expected_payment_date date, expected_payment_amount decimal(15,2)")
+    payments = spark.createDataFrame([("A", "1", Decimal(10), dt.date(2025, 1, 21))], "loan_id string, payment_id string, amount_paid decimal(15,4), date_paid date")
+    dates = [dt.date(2024, 12, 31), dt.date(2025, 1, 11), dt.date(2025, 2, 11), dt.date(2025, 4, 11)]
+    rows = at_risk(loan_days(schedule, payments, "2025-12-31"), dates, known=True).collect()
+    # Nothing is due at the first date, and the loan is over 30 days late at the last.
+    assert [tuple(r) for r in rows] == [
+        ("A", 1.0, 10, 10, 999, 999, 1, 0, 0, 1, 2, 10, 1), ("A", 1.0, 10, 10, 21, 999, 1, 1, 0.5, 1, 1, 41, pytest.approx(2 / 3))]
