@@ -11,13 +11,15 @@ own day or loan: the state is keyed by day or by loan, both of which stay bounde
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from parlake.model import PAYMENT
-from parlake.plans.ledger import BALANCE, DEFAULT_AS_OF, DUE, PAID, as_date, kept_payments, valid_instalments
+from parlake.plans import ledger
+from parlake.plans.ledger import DEFAULT_AS_OF, PAID, due_days, tasks_for
 
 
 def payment_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
@@ -73,29 +75,21 @@ def late_payments(payments: DataFrame, out: str, checkpoint: str, n: int = 30) -
     )
 
 
-def due_days(schedule: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Per loan and due day through ``as_of``: the running total of instalments due."""
-    a = as_date(as_of)
-    daily = (
-        valid_instalments(schedule).where(F.col("expected_payment_date") <= a)
-        .groupBy("loan_id", F.col("expected_payment_date").alias("day"))
-        .agg(F.sum(F.col("expected_payment_amount").cast(DUE)).alias("due"))
-    )
-    upto = Window.partitionBy("loan_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return daily.withColumn("cum_due", F.sum("due").over(upto).cast("decimal(35,2)"))
+def stored_due_days(schedule: DataFrame, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Store each loan's due days (:func:`parlake.plans.ledger.due_days`) in ``folder``, in buckets by loan.
+
+    A join by loan then reads each bucket in place and shuffles only the other side. Spark keeps
+    buckets for tables of its catalog only, so the folder becomes one, under a name of its own.
+    """
+    spark, name = schedule.sparkSession, f"due_days_{uuid.uuid4().hex}"
+    n = tasks_for(spark, schedule.count())
+    due_days(schedule, as_of).repartition(n, "loan_id").write.bucketBy(n, "loan_id").sortBy("loan_id").option("path", folder).saveAsTable(name)
+    return spark.table(name)
 
 
 def _arrears(due: DataFrame, paid: DataFrame | None, as_of) -> DataFrame:
     """Arrears at ``as_of`` of the loans in ``paid`` (of all loans, as if unpaid, without it); 0 for loans not in arrears."""
-    a = as_date(as_of)
-    joined = due.withColumn("paid_total", F.lit(0).cast(PAID)) if paid is None else due.join(paid, "loan_id")
-    loans = joined.groupBy("loan_id").agg(
-        F.max("cum_due").alias("due_total"),
-        F.max("paid_total").alias("paid_total"),
-        F.min(F.when(F.col("cum_due") > F.col("paid_total"), F.col("day"))).alias("oldest_open"),
-    )
-    arrears = F.greatest(F.col("due_total") - F.col("paid_total"), F.lit(0)).cast(BALANCE)
-    return loans.select("loan_id", arrears.alias("arrears"), F.datediff(a, F.col("oldest_open")).alias("days_past_due"))
+    return ledger.arrears_of(due.withColumn("paid_total", F.lit(0).cast(PAID)) if paid is None else due.join(paid, "loan_id"), as_of)
 
 
 def arrears_by_loan(
@@ -104,11 +98,11 @@ def arrears_by_loan(
     """Start the job keeping every loan's arrears at ``as_of`` in ``out``; read them with :func:`latest_arrears`.
 
     State is one running payment total per loan. Each trigger joins the totals that changed to the
-    fixed due days (computed once; pass them checkpointed) and writes just those loans, to a folder of
+    fixed due days (pass :func:`stored_due_days`, so that no trigger shuffles them) and writes just those loans, to a folder of
     its own. A trigger that is repeated after a stop writes the same folder again, so nothing counts
     twice. Loans that have not paid stand in the folder of trigger -1.
     """
-    paid = kept_payments(payments, as_of).groupBy("loan_id").agg(F.sum(F.col("amount_paid").cast(PAID)).alias("paid_total"))
+    paid = ledger.paid_totals(payments, as_of)
 
     def write(changed: DataFrame | None, trigger: int) -> None:
         _arrears(due, changed, as_of).write.mode("overwrite").parquet(os.path.join(out, f"trigger={trigger}"))

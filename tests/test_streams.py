@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parlake.model import Tables
+from parlake.plans import ledger
 from parlake.plans.arrears import overdue_loans
 from parlake.streaming import collections
 
@@ -60,6 +61,20 @@ def test_arrears_by_loan_after_a_failed_trigger(spark, sf0001, tmp_path, arrival
     assert sorted(map(tuple, collections.latest_arrears(spark, out).collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_stored_due_days_stay_in_place_when_joined(spark, sf0001, tmp_path):
+    """Only the payment totals move when a trigger joins them to the due days."""
+    t = Tables(spark, sf0001)
+    due = collections.stored_due_days(t.payment_schedule, str(tmp_path / "due"))
+    paid = ledger.paid_totals(t.loan_payment, "2025-05-31").checkpoint()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = collections._arrears(due, paid, "2025-05-31")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("Exchange") == 1
+
+
 def test_late_payments_after_a_restart(spark, tmp_path, arrivals):
     folder, arrive = arrivals
     out, checkpoint = str(tmp_path / "late"), str(tmp_path / "checkpoint")
