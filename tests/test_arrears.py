@@ -1,7 +1,9 @@
 import datetime as dt
 from decimal import Decimal
 
-from parlake.plans import arrears, monthly, reports
+from pyspark.sql import functions as F
+
+from parlake.plans import arrears, ledger, monthly, reports
 from tests.golden import golden_tables
 
 AS_OF = "2022-03-15"
@@ -23,6 +25,19 @@ def test_par_days_fifo_golden(spark):
     }
 
 
+def test_par_days_fifo_deals_loans_by_row_count(spark, monkeypatch):
+    """More rows make more tasks, not larger ones."""
+    schedule = spark.range(400).select(
+        F.concat(F.lit("L"), F.col("id") % 100).alias("loan_id"), F.concat(F.lit("S"), "id").alias("schedule_id"),
+        F.lit("2022-02-10").cast("date").alias("expected_payment_date"), F.lit(10).cast("decimal(18,2)").alias("expected_payment_amount"))
+    payments = spark.range(100).select(
+        F.concat(F.lit("L"), "id").alias("loan_id"), F.lit("2022-02-12").cast("date").alias("date_paid"), F.lit(20).cast("decimal(18,4)").alias("amount_paid"))
+    monkeypatch.setattr(ledger, "TASK_ROWS", 25)
+    days = arrears.par_days_fifo(schedule, payments, AS_OF).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(r.par_days for r in days) == [2] * 200 + [33] * 200
+    assert len({r.task for r in days}) > 10
+
+
 def test_amount_at_risk_daily_golden(spark):
     _, _, schedule, payments = golden_tables(spark)
     rows = arrears.amount_at_risk_daily(schedule, payments, AS_OF).collect()
