@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -58,6 +59,27 @@ def test_overdue_loans_golden(spark):
     assert rows == [("L3", Decimal("15000.0000"), 33), ("L4", Decimal("2000.0000"), 33)]
 
 
+def test_overdue_loans_shuffles_by_loan_only(spark):
+    """Payments move as one total per loan, and instalments once, not once by day and again by loan."""
+    _, _, schedule, payments = golden_tables(spark)
+    plan = arrears.overdue_loans(schedule, payments, AS_OF)._jdf.queryExecution().executedPlan().toString()
+    keys = {re.sub(r"#\d+", "", k) for k in re.findall(r"hashpartitioning\((.*?), \d+\)", plan)}
+    assert keys == {"loan_id"}
+
+
+def test_overdue_loans_with_shared_due_days_and_reversals(spark):
+    day = lambda c: F.col(c).cast("date").alias(c)
+    schedule = spark.createDataFrame(
+        [("A", "1", "2022-02-10", 10), ("A", "2", "2022-02-10", 20), ("A", "3", "2022-03-10", 30), ("B", "4", "2022-02-10", 5)],
+        "loan_id string, schedule_id string, expected_payment_date string, expected_payment_amount int",
+    ).withColumn("expected_payment_date", day("expected_payment_date"))
+    payments = spark.createDataFrame(
+        [("A", "2022-02-11", 15), ("B", "2022-02-11", 5), ("C", "2022-02-11", 3), ("C", "2022-02-12", -7)],
+        "loan_id string, date_paid string, amount_paid int").withColumn("date_paid", day("date_paid"))
+    rows = sorted(tuple(r) for r in arrears.overdue_loans(schedule, payments, AS_OF).collect())
+    assert rows == [("A", Decimal("45.0000"), 33), ("C", Decimal("4.0000"), None)]
+
+
 def test_monthly_payments_golden(spark):
     _, _, _, payments = golden_tables(spark)
     rows = sorted((r.month, r.n_payments, int(r.total_paid)) for r in monthly.monthly_payments(payments).collect())
