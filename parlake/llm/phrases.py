@@ -6,20 +6,22 @@ one word shorter within them were. A border phrase that proves frequent may have
 that were not counted. In that case another pass counts every phrase whose parts are frequent or not
 known yet, which leaves nothing open. So the counts do not depend on the sample, only the effort does.
 
-These passes count phrases by a hash of 64 bits, which keeps the shuffle small. Phrases that share a
-hash can only look more frequent than they are, so none is lost, and a last pass counts those that look
-frequent by their words. Between passes, phrases are looked up in a bitmap of hashes, whose size does not
-grow with the data.
+Phrases are counted by a key of 80 bits, which keeps the shuffle small: among a billion phrases, the chance
+that one of ten million frequent ones shares its key is about one in a hundred million. The words of frequent
+phrases are then read from the texts, first from a small share of them. Most phrases are found there, and larger
+shares only give the words still missing, so a phrase is not handed over by every task that meets it. Between
+passes, phrases are looked up in a bitmap of hashes, whose size does not grow with the data.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from zlib import crc32
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pandas.util import hash_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,12 +34,16 @@ SAMPLE, SAMPLE_COUNT = 1 / 64, 3
 BITS = 26  # the bitmaps take 8 MB
 CHUNK = 6 << 20  # bytes of text counted at once
 SHARES = 64  # in which a language's phrases are ranked first
+# The texts, in 64 shares, that are searched one range after the other for the words of frequent phrases.
+SEARCHED = [(0, 1), (1, 8), (8, 64)]
 
 # A to Z in lower case; the ends of pieces.
 PIECES = bytes(END[0] if chr(b) in ".,;:!?\n\x0b\x0c\r" else b + 32 if chr(b) in "ABCDEFGHIJKLMNOPQRSTUVWXYZ" else b for b in range(256))
 
-HASHED = pa.schema([("hash", pa.int64()), ("n", pa.int64())])
-NAMED = pa.schema([("lang", pa.string()), ("words", pa.int32()), ("phrase", pa.binary()), ("n", pa.int64())])
+# A phrase's key is its hash and further bits of another one.
+KEY = ["hash", "more"]
+COUNTED = pa.schema([("hash", pa.int64()), ("more", pa.int16()), ("n", pa.int64())])
+NAMED = pa.schema([("hash", pa.int64()), ("more", pa.int16()), ("lang", pa.string()), ("words", pa.int32()), ("phrase", pa.binary())])
 
 
 def _mix(h: np.ndarray) -> np.ndarray:
@@ -56,14 +62,19 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
 
 
 def phrases_in(lang: str, words: pa.Array, text: np.ndarray, likely: np.ndarray | None, counted: np.ndarray | None) -> Iterator[tuple]:
-    """The phrases to count in a text of word numbers: their length, a place where each occurs, how often, and hashes.
+    """The phrases to count in a text of word numbers: their length, a place where each occurs, how often, and both parts of their keys.
 
-    Without ``counted``: words, and phrases whose two parts are ``likely``. With it, the bitmap by which
-    an earlier pass chose what to count: phrases it left out whose two parts are likely or were left out too.
+    Without ``counted``: the phrase of no words, which counts all words, then words, and phrases whose two
+    parts are ``likely``. With it, the bitmap by which an earlier pass chose what to count: phrases it left
+    out whose two parts are likely or were left out too.
     """
-    seed = np.uint64(crc32(lang.encode()) << 32)
-    word_hash = _mix(np.fromiter((crc32(w) for w in words.to_pylist()), np.uint64, len(words)) ^ seed)
-    hashes, codes, reached = word_hash[text], text, text > 0
+    names = np.array([lang.encode(), *words.to_pylist()], object)
+    first, second = (hash_array(names, hash_key=key, categorize=False) for key in ("phrases by hash.", "and further bits"))
+    word_hash, word_more = _mix(first[1:] ^ _mix(first[:1])), (second[1:] ^ _mix(second[:1])) >> np.uint64(32)
+    word_more = word_more.astype(np.uint32)
+    if counted is None:
+        yield 0, np.zeros(1, np.int64), np.array([np.count_nonzero(text)]), first[:1], (second[:1] >> np.uint64(48)).astype(np.uint16)
+    hashes, more, codes, reached = word_hash[text], word_more[text], text, text > 0
     # What the earlier pass counted: all words, then phrases by its own bitmap.
     before = reached if counted is not None else None
     for n in range(1, LONGEST + 1):
@@ -74,8 +85,8 @@ def phrases_in(lang: str, words: pa.Array, text: np.ndarray, likely: np.ndarray
         times = np.bincount(number)
         places = np.zeros(len(times), np.int64)
         places[number] = at
-        new = slice(None) if before is None else ~before[places]
-        yield n, places[new], times[new], hashes[places[new]]
+        new = places if before is None else places[~before[places]]
+        yield n, new, times if before is None else times[~before[places]], hashes[new], (more[new] >> np.uint32(16)).astype(np.uint16)
         slots = _slots(hashes)
         is_open = reached & (_in(likely, slots) if before is None else _in(likely, slots) | ~before)
         if before is not None:
@@ -87,38 +98,39 @@ def phrases_in(lang: str, words: pa.Array, text: np.ndarray, likely: np.ndarray
         known[at] = number
         codes = known[:-1] * len(words) + text[n:]
         hashes = _mix(hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + word_hash[text[n:]])
+        more = more[:-1] * np.uint32(0x9E3779B1) + word_more[text[n:]]
 
 
-def count_hashes(lang: str, text: bytes, likely, counted) -> Iterator[pa.RecordBatch]:
-    """Counts of a text's phrases by hash."""
+def count_phrases(lang: str, text: bytes, likely, counted) -> Iterator[pa.RecordBatch]:
+    """Counts of a text's phrases by key."""
     words, text = numbered_words(text.translate(PIECES))
-    for _, _, times, hashes in phrases_in(lang, words, text, likely, counted):
-        yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(times)], schema=HASHED)
+    for _, _, times, hashes, more in phrases_in(lang, words, text, likely, counted):
+        yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(more.view(np.int16)), pa.array(times)], schema=COUNTED)
 
 
-def count_names(lang: str, text: bytes, frequent, _) -> Iterator[pa.RecordBatch]:
-    """Counts of a text's ``frequent`` phrases by their words, and of all words as the phrase of no words."""
+def name_phrases(lang: str, text: bytes, frequent, missing) -> Iterator[pa.RecordBatch]:
+    """The words of those of a text's ``frequent`` phrases that are ``missing``, once each."""
     words, text = numbered_words(text.translate(PIECES))
-    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(([lang], [0], [b""], [np.count_nonzero(text)]), NAMED.types)], schema=NAMED)
-    for n, places, times, hashes in phrases_in(lang, words, text, frequent, None):
-        own = _in(frequent, _slots(hashes))
-        places, times = places[own], times[own]
+    for n, places, _, hashes, more in phrases_in(lang, words, text, frequent, None):
+        own = _in(missing, _slots(hashes))
+        places = places[own]
         if len(places):
-            phrase = pc.binary_join_element_wise(*[words.take(pa.array(text[places + i])) for i in range(n)], b" ")
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(places)), pa.array(np.full(len(places), n, np.int32)), phrase, pa.array(times)], schema=NAMED)
+            phrase = pc.binary_join_element_wise(*[words.take(pa.array(text[places + i])) for i in range(n)], b" ") if n else pa.array([b""])
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[own].view(np.int64)), pa.array(more[own].view(np.int16)), pa.array([lang] * len(places)),
+                                              pa.array(np.full(len(places), n, np.int32)), phrase], schema=NAMED)
 
 
-def _counts(docs: DataFrame, count_chunk, *bitmaps) -> DataFrame:
-    """The counts that ``count_chunk`` gives, over all rows of ``docs`` (lang, text as UTF-8)."""
+def _in_chunks(docs: DataFrame, handle, columns: str, *bitmaps) -> DataFrame:
+    """The rows that ``handle`` makes of all texts of ``docs`` (lang, text as UTF-8), a chunk of a language at a time."""
     shared = docs.sparkSession.sparkContext.broadcast(bitmaps)
 
-    def count(batches):
+    def chunks(batches):
         waiting: dict[str, list[bytes]] = {}
         held = 0
 
         def flush():
             for lang, texts in waiting.items():
-                yield from count_chunk(lang, END.join(texts), *shared.value)
+                yield from handle(lang, END.join(texts), *shared.value)
             waiting.clear()
 
         for batch in batches:
@@ -131,15 +143,19 @@ def _counts(docs: DataFrame, count_chunk, *bitmaps) -> DataFrame:
                     held = 0
         yield from flush()
 
-    if count_chunk is count_hashes:
-        return docs.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-    return docs.mapInArrow(count, "lang string, words int, phrase binary, n long").groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
+    return docs.mapInArrow(chunks, columns)
 
 
-def _bitmap(counts: DataFrame, least: int) -> np.ndarray:
-    """The slots of hashes counted at least so often as a bitmap, put together from pieces of 4 kB."""
+def _counts(docs: DataFrame, least: int, *bitmaps) -> DataFrame:
+    """The keys of phrases counted at least so often, and their counts."""
+    counts = _in_chunks(docs, count_phrases, "hash long, more short, n long", *bitmaps)
+    return counts.groupBy(*KEY).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+
+
+def _bitmap(counts: DataFrame) -> np.ndarray:
+    """The slots of the hashes as a bitmap, put together from pieces of 4 kB."""
     slot = F.shiftrightunsigned("hash", 64 - BITS) + 1
-    pieces = counts.where(F.col("n") >= least).groupBy(F.bitmap_bucket_number(slot).alias("piece")).agg(
+    pieces = counts.groupBy(F.bitmap_bucket_number(slot).alias("piece")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
     bitmap = np.zeros(1 << (BITS - 3), np.uint8)
     for row in pieces.toLocalIterator():
@@ -148,6 +164,20 @@ def _bitmap(counts: DataFrame, least: int) -> np.ndarray:
     return bitmap
 
 
+def _named(texts: DataFrame, counts: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """The counted phrases with their language and words, which are read from the texts."""
+    share = F.pmod(F.xxhash64("text"), F.lit(SEARCHED[-1][1]))
+    named = []
+    for start, end in SEARCHED:
+        missing = _bitmap(counts)
+        if named and not missing.any():
+            break
+        found = _in_chunks(texts.where((share >= start) & (share < end)), name_phrases, "hash long, more short, lang string, words int, phrase binary", frequent, missing)
+        named.append(cut(counts.join(found.dropDuplicates(KEY), KEY)))
+        counts = counts.join(named[-1], KEY, "left_anti")
+    return reduce(DataFrame.unionByName, named)
+
+
 def frequent_phrases(docs: DataFrame, least: int = 100) -> DataFrame:
     """Words and phrases of up to five words that occur at least ``least`` times in a language.
 
@@ -155,12 +185,13 @@ def frequent_phrases(docs: DataFrame, least: int = 100) -> DataFrame:
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text")).where("text is not null")
     sampled = F.pmod(F.xxhash64("text"), F.lit(round(1 / SAMPLE))) == 0
-    proposed = _bitmap(_counts(texts.where(sampled), count_hashes, None, None), SAMPLE_COUNT)
-    frequent = _bitmap(_counts(texts, count_hashes, proposed, None), least)
+    proposed = _bitmap(_counts(texts.where(sampled), SAMPLE_COUNT, None, None))
+    counts = cut(_counts(texts, least, proposed, None))
+    frequent = _bitmap(counts)
     if (frequent & ~proposed).any():
-        frequent |= _bitmap(_counts(texts, count_hashes, frequent, proposed), least)
-    found = cut(_counts(texts, count_names, frequent, None).where((F.col("n") >= least) | (F.col("words") == 0)))
-    return found.select("lang", "words", F.col("phrase").cast("string").alias("phrase"), "n")
+        others = cut(_counts(texts, least, frequent, proposed))
+        counts, frequent = counts.unionByName(others), frequent | _bitmap(others)
+    return _named(texts, counts, frequent).select("lang", "words", F.col("phrase").cast("string").alias("phrase"), "n")
 
 
 def collocations(docs: DataFrame, least: int = 100, k: int = 2000) -> DataFrame:

@@ -65,6 +65,30 @@ def test_collocations_do_not_depend_on_the_sample(spark, sf0001, monkeypatch, sh
     assert got and got == plain_collocations([(r.lang, r.text) for r in docs.collect()], 20, 2000)
 
 
+def test_words_that_share_a_checksum(spark):
+    """Made-up texts: both names have the same CRC-32."""
+    docs = spark.createDataFrame([("plumless tea",)] * 3 + [("buckeroo tea",)] * 2, "text string").selectExpr("text", "'en' AS lang")
+    assert {(r.phrase, r.a, r.l, r.r) for r in phrases.collocations(docs, 2).collect()} == {("plumless tea", 3, 3, 5), ("buckeroo tea", 2, 2, 5)}
+
+
+def test_phrases_are_not_named_by_every_task(spark, monkeypatch):
+    """Made-up texts: each of 64 tasks reads all 15 frequent phrases, in texts of its own."""
+    made, in_chunks = [], phrases._in_chunks
+
+    def counted(docs, handle, columns, *bitmaps):
+        rows = in_chunks(docs, handle, columns, *bitmaps)
+        if "phrase" in columns:
+            made.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(phrases, "_in_chunks", counted)
+    docs = spark.range(0, 640, 1, 64).selectExpr("'en' AS lang", "concat('one two three four five. ', id) AS text")
+    found = {(r.phrase, r.n) for r in phrases.frequent_phrases(docs).collect()}
+    words = "one two three four five".split()
+    assert found == {("", 3840)} | {(" ".join(words[i:j]), 640) for i in range(5) for j in range(i + 1, 6)}
+    assert 16 <= sum(made) < 16 * 64 / 2
+
+
 def plain_search(docs, items, k=20):
     held = [(i, Counter(TERM.findall((t or "").translate(LOWER)))) for i, t in docs]
     held = [(i, c) for i, c in held if c]
